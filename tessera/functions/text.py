@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 # form feed and carriage return (Java regular-expression syntax).
 ASCII_SPACE_CLASS = "[ \\t\\n\\x0B\\f\\r]"
 
-_EMPTY = F.array().cast("array<string>")
+
+def _empty() -> Column:
+    return F.array().cast("array<string>")
 
 
 def _split_dropping_trailing(text: Column, sep_class: str) -> Column:
@@ -21,8 +23,8 @@ def _split_dropping_trailing(text: Column, sep_class: str) -> Column:
     drop trailing ones; '' gives [''], separators only give [], null gives []."""
     stripped = F.regexp_replace(text, f"{sep_class}+\\z", "")
     return (
-        F.when(text.isNull(), _EMPTY)
-        .when((stripped == "") & (text != ""), _EMPTY)
+        F.when(text.isNull(), _empty())
+        .when((stripped == "") & (text != ""), _empty())
         .otherwise(F.split(stripped, sep_class, -1))
     )
 
@@ -59,4 +61,4 @@ def tokens_sql(text_sql: str) -> str:
 def drop_null_elements(words: Column | str) -> Column:
     """A token list with null elements removed; a null list becomes []."""
     c = F.col(words) if isinstance(words, str) else words
-    return F.coalesce(F.filter(c, lambda x: x.isNotNull()), _EMPTY)
+    return F.coalesce(F.filter(c, lambda x: x.isNotNull()), _empty())

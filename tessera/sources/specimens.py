@@ -86,6 +86,6 @@ def reject_lines(df: DataFrame) -> DataFrame:
     return with_parsed(df).filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
-def specimen_key(df: DataFrame) -> Column:
+def specimen_key() -> Column:
     """The split key of a measurement line: ``file_name:line_no``."""
     return F.concat(F.col("file_name"), F.lit(":"), F.col("line_no").cast("string"))
