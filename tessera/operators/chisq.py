@@ -36,34 +36,41 @@ def stack_slots(df: DataFrame, features: Sequence[str], label: str, keep: Sequen
     )
 
 
-def chisq_from_cells(cells: DataFrame, label_totals: dict, n: int) -> DataFrame:
-    """Scores per slot from observed cells ``slot, value, label, o``.
+def per_value_cells(cells: DataFrame) -> DataFrame:
+    """``slot, value, vt, obs`` from observed cells ``slot, value, label, o``:
+    the value's row total and its observed (label, count) pairs, at most one
+    pair per class."""
+    return cells.groupBy("slot", "value").agg(
+        F.sum("o").alias("vt"),
+        F.collect_list(F.struct(F.col("label").alias("l"), F.col("o").alias("o"))).alias("obs"),
+    )
 
-    ``label_totals`` maps each label to its number of rows and ``n`` is the
-    number of rows; both are the same for every slot.
-    """
+
+def _label_map(label_totals: dict):
+    return F.create_map(*[x for k, v in label_totals.items() for x in (F.lit(k), F.lit(int(v)))])
+
+
+def scores_from_values(per_value: DataFrame, label_totals: dict, n: int) -> DataFrame:
+    """``slot, n_values, statistic, dof, p_value`` from :func:`per_value_cells`
+    rows. ``label_totals`` maps each label to its number of rows and ``n`` is
+    the number of rows; both are the same for every slot."""
     n_labels = len(label_totals)
     if n_labels == 0 or n == 0:
-        return cells.limit(0).select(
+        return per_value.limit(0).select(
             "slot", F.lit(0).alias("n_values"), F.lit(0.0).alias("statistic"),
             F.lit(0).alias("dof"), F.lit(1.0).alias("p_value"))
-    lt = F.create_map(*[x for k, v in label_totals.items() for x in (F.lit(k), F.lit(int(v)))])
+    lt = _label_map(label_totals)
     nn = F.lit(float(n))
-    per_value = cells.groupBy("slot", "value").agg(
-        F.sum("o").alias("vt"),
-        F.collect_list(F.struct(F.col("label").alias("l"), F.col("o").alias("o"))).alias("obs"),
-    )
+
+    def expected(x):
+        return F.col("vt") * lt[x["l"]] / nn
+
     observed = F.aggregate(
-        "obs",
-        F.lit(0.0),
-        lambda acc, x: acc
-        + F.pow(x["o"] - F.col("vt") * lt[x["l"]] / nn, 2) / (F.col("vt") * lt[x["l"]] / nn),
+        "obs", F.lit(0.0), lambda acc, x: acc + F.pow(x["o"] - expected(x), 2) / expected(x)
     )
     seen_labels = F.aggregate("obs", F.lit(0).cast("long"), lambda acc, x: acc + lt[x["l"]])
     unobserved = F.col("vt") * (F.lit(int(n)) - seen_labels) / nn
-    stats = per_value.select(
-        "slot", (observed + unobserved).alias("part")
-    ).groupBy("slot").agg(
+    stats = per_value.select("slot", (observed + unobserved).alias("part")).groupBy("slot").agg(
         F.count(F.lit(1)).cast("int").alias("n_values"), F.sum("part").alias("statistic")
     )
     dof = ((F.col("n_values") - 1) * F.lit(n_labels - 1)).cast("int")
@@ -75,6 +82,33 @@ def chisq_from_cells(cells: DataFrame, label_totals: dict, n: int) -> DataFrame:
     ).withColumn("p_value", chi2_upper_tail(F.col("statistic"), F.col("dof")))
 
 
+def chisq_from_cells(cells: DataFrame, label_totals: dict, n: int) -> DataFrame:
+    """Scores per slot from observed cells ``slot, value, label, o``."""
+    return scores_from_values(per_value_cells(cells), label_totals, n)
+
+
+def zero_value_rows(seen: DataFrame, label_totals: dict, n: int) -> DataFrame:
+    """The implicit value-0 category of count features.
+
+    ``seen`` holds ``slot, label, s`` = rows with a non-zero value per slot
+    and label. The rows with value 0 are the rest of each label's rows, so
+    their counts follow from the label totals without listing them.
+    """
+    lt = _label_map(label_totals)
+    per_slot = seen.groupBy("slot").agg(
+        F.map_from_entries(F.collect_list(F.struct("label", "s"))).alias("_s"),
+        F.sum("s").alias("_nz"),
+    )
+    obs = F.filter(
+        F.transform(F.map_keys(lt), lambda k: F.struct(
+            k.alias("l"), (lt[k] - F.coalesce(F.col("_s")[k], F.lit(0))).alias("o"))),
+        lambda x: x["o"] > 0,
+    )
+    return per_slot.select(
+        "slot", F.lit(0.0).alias("value"), (F.lit(int(n)) - F.col("_nz")).alias("vt"), obs.alias("obs")
+    ).filter(F.col("vt") > 0)
+
+
 def label_totals_of(df: DataFrame, label: str) -> tuple[dict, int]:
     rows = df.groupBy(label).agg(F.count(F.lit(1)).alias("c")).collect()
     totals = {r[label]: int(r["c"]) for r in rows}

@@ -257,3 +257,150 @@ def topic_tfidf_logreg(spark: SparkSession, source_dir: str, out_dir: str | None
     out = spark.read.parquet(f"{base}/predictions")
     _report(out, "topic", "predicted_topic", f"{base}/accuracy")
     return out
+
+
+# --- term statistics ---------------------------------------------------------------------
+
+
+def approx_top_terms_posts(spark: SparkSession, source_dir: str, k: int = 100) -> DataFrame:
+    """The ``k`` most frequent tokens of current posts with their counts.
+
+    Counts are exact, which meets any approximation bound: each partition
+    combines its own tokens before the shuffle, so the network carries at most
+    one row per distinct term and partition, and the top ``k`` is a
+    distributed take-ordered.
+    """
+    toks = tokenize_posts(spark, source_dir).select(F.explode("tokens").alias("term"))
+    counts = toks.groupBy("term").agg(F.count(F.lit(1)).alias("approx_count"))
+    return counts.orderBy(F.col("approx_count").desc(), F.col("term").asc()).limit(k)
+
+
+def term_chisq_topics(
+    spark: SparkSession, source_dir: str, n_candidates: int = 1000, keep: int = 50
+) -> DataFrame:
+    """Rank the most frequent terms by chi-square dependence on the topic.
+
+    Candidates are the ``n_candidates`` terms with the largest total count
+    among terms in at least 2 documents. A term's count in a document (0
+    included) is its category. The ``keep`` strongest by p-value, ties by
+    candidate order, are returned with their rank.
+    """
+    from tessera.operators.chisq import (
+        label_totals_of,
+        per_value_cells,
+        scores_from_values,
+        zero_value_rows,
+    )
+    from tessera.operators.text_features import term_stats
+
+    docs = _labelled_docs(spark, source_dir).select(
+        "post_id", "topic", tokens("body").alias("tokens")).persist()
+    totals, n = label_totals_of(docs, "topic")
+    stats = term_stats(docs, "tokens")
+    cands = (
+        stats.filter(F.col("doc_freq") >= 2)
+        .orderBy(F.col("total").desc(), F.col("term").asc())
+        .limit(n_candidates)
+        .collect()
+    )
+    cand_rows = [(r["term"], i, int(r["doc_freq"])) for i, r in enumerate(cands)]
+    cand_df = spark.createDataFrame(cand_rows, "term string, cand_order int, doc_freq bigint")
+    per_doc = (
+        docs.select("post_id", "topic", F.explode("tokens").alias("term"))
+        .join(F.broadcast(cand_df.select("term")), "term", "left_semi")
+        .groupBy("post_id", "topic", "term")
+        .agg(F.count(F.lit(1)).cast("double").alias("value"))
+    )
+    cells = per_doc.groupBy(F.col("term").alias("slot"), "value", F.col("topic").alias("label")).agg(
+        F.count(F.lit(1)).alias("o"))
+    cells = cells.persist()
+    seen = cells.groupBy("slot", "label").agg(F.sum("o").alias("s"))
+    per_value = per_value_cells(cells).unionByName(zero_value_rows(seen, totals, n))
+    scores = scores_from_values(per_value, totals, n).withColumnRenamed("slot", "term")
+    ranked = (
+        scores.join(F.broadcast(cand_df), "term")
+        .orderBy(F.col("p_value").asc(), F.col("cand_order").asc())
+        .limit(keep)
+    )
+    from pyspark.sql import Window
+
+    order = Window.orderBy(F.col("p_value").asc(), F.col("cand_order").asc())
+    out = ranked.select(
+        "term", "doc_freq", "statistic", "dof", "p_value",
+        F.row_number().over(order).cast("int").alias("rank"),
+    )
+    result = spark.createDataFrame(out.collect(), out.schema)
+    cells.unpersist()
+    docs.unpersist()
+    return result
+
+
+# --- word-vector topic model ----------------------------------------------------------------
+
+
+def topic_word2vec_logreg(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Topics of held-out posts from the mean word vector of their
+    space-split words (vectors fitted on training posts only) with a
+    multinomial logistic model without intercept or penalty."""
+    from tessera.operators.word2vec import fit_word2vec, vectors_frame
+
+    base = run_dir(spark, "topic_word2vec_logreg", out_dir)
+    docs = seeded_split(_labelled_docs(spark, source_dir), F.col("post_id"), (0.6, 0.4), SPLIT_SEED)
+    docs = docs.select("post_id", "topic", space_words("body").alias("words"), "part").persist()
+    train = docs.filter(F.col("part") == "train")
+    test = docs.filter(F.col("part") == "test")
+    w2v = fit_word2vec(spark, train, "words", seed=42)
+    w2v.write().save(f"{base}/word2vec")
+    vectors_frame(w2v).write.parquet(f"{base}/word_vectors")
+    embed = w2v.setInputCol("words").setOutputCol("features")
+    index = fit_topic_index(train)
+    train_x = index.transform(embed.transform(train)).persist()
+    lr = logistic_regression(
+        "features", "topic_index", family="multinomial", fit_intercept=False, max_iter=100, tol=1e-6
+    ).fit(train_x)
+    train_x.unpersist()
+    decode = IndexToString(inputCol="prediction", outputCol="predicted_topic", labels=index.labels)
+    model = PipelineModel([embed, lr, decode])
+    model.write().save(f"{base}/model")
+    model.transform(test).select("post_id", "topic", "predicted_topic").write.parquet(
+        f"{base}/predictions")
+    docs.unpersist()
+    out = spark.read.parquet(f"{base}/predictions")
+    _report(out, "topic", "predicted_topic", f"{base}/accuracy")
+    return out
+
+
+# --- saved-model scoring ---------------------------------------------------------------------
+
+
+def train_topic_model(spark: SparkSession, posts: DataFrame, model_path: str) -> None:
+    """Fit the TF-IDF tree on every current, labelled post of ``posts`` and
+    save it, ready to map ``body`` to ``predicted_topic``."""
+    docs = current_posts(posts).filter(F.col("topic").isNotNull()).select(
+        "post_id", "topic", "body").persist()
+    fit_topic_tree(spark, docs, docs).write().save(model_path)
+    docs.unpersist()
+
+
+def score_with_saved_model(model_path: str, docs: DataFrame) -> DataFrame:
+    """``post_id, predicted_topic`` from a saved topic model; nothing is
+    refitted, so a body always gets the same prediction."""
+    model = PipelineModel.load(model_path)
+    return model.transform(docs.select("post_id", "body")).select("post_id", "predicted_topic")
+
+
+def score_posts_saved_model(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None, cutoff: str = "2026-10-01"
+) -> DataFrame:
+    """Train on posts that arrived before ``cutoff`` and save the model; then,
+    as a separate step that only loads it, score current posts that arrived
+    on or after ``cutoff`` and write the predictions."""
+    base = run_dir(spark, "score_posts_saved_model", out_dir)
+    cut = F.to_timestamp(F.lit(cutoff))
+    posts = _posts(spark, source_dir)
+    train_topic_model(spark, posts.filter(F.col("ingested_at") < cut), f"{base}/model")
+    later = current_posts(posts).filter(F.col("ingested_at") >= cut)
+    score_with_saved_model(f"{base}/model", later).write.parquet(f"{base}/predictions")
+    return spark.read.parquet(f"{base}/predictions")
