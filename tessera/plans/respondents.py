@@ -190,3 +190,14 @@ def logreg_group_rates_respondents(spark: SparkSession, source_dir: str) -> Data
         "label_rate",
         (F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))).alias("probability"),
     )
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------------
+
+ASSEMBLED_RESPONDENTS_SQL = r"""
+    SELECT resp_id,
+           CASE WHEN gender IS NULL OR age IS NULL OR salary IS NULL THEN NULL
+                ELSE [gender::DOUBLE, age::DOUBLE, salary::DOUBLE] END AS features,
+           label
+    FROM respondents
+"""

@@ -280,3 +280,69 @@ def species_multinomial_weights(spark: SparkSession, source_dir: str) -> DataFra
         for s in range(coef.shape[1])
     ]
     return spark.createDataFrame(rows, "class int, slot int, weight double")
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------------
+# Independent statements of what some of these jobs return, over the raw
+# ``specimen_lines`` table, used to test the jobs.
+
+_SPLIT_LINES_SQL = r"""
+    WITH split AS (
+        SELECT file_name, line_no, received_at, line,
+               string_split(regexp_replace(line, ',+$', ''), ',') AS f
+        FROM specimen_lines
+    ), num AS (
+        SELECT *, len(f) AS k,
+            TRY_CAST(regexp_extract(f[1], '^[ \t\n\x0B\f\r]*([+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?)[ \t\n\x0B\f\r]*$', 1) AS DOUBLE) AS x1,
+            TRY_CAST(regexp_extract(f[2], '^[ \t\n\x0B\f\r]*([+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?)[ \t\n\x0B\f\r]*$', 1) AS DOUBLE) AS x2,
+            TRY_CAST(regexp_extract(f[3], '^[ \t\n\x0B\f\r]*([+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?)[ \t\n\x0B\f\r]*$', 1) AS DOUBLE) AS x3,
+            TRY_CAST(regexp_extract(f[4], '^[ \t\n\x0B\f\r]*([+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?)[ \t\n\x0B\f\r]*$', 1) AS DOUBLE) AS x4
+        FROM split
+    )
+"""
+
+PARSED_SPECIMEN_LINES_SQL = _SPLIT_LINES_SQL + r"""
+    SELECT file_name, line_no, received_at, x1 AS length, x2 AS width, x3 AS height,
+           x4 AS lobes, f[5] AS species
+    FROM num
+    WHERE k >= 5 AND x1 IS NOT NULL AND x2 IS NOT NULL AND x3 IS NOT NULL AND x4 IS NOT NULL
+"""
+
+SPECIMEN_LINE_REJECTS_SQL = _SPLIT_LINES_SQL + r"""
+    SELECT file_name, line_no, received_at, line,
+           CASE WHEN k < 5 THEN 'too_few_fields' ELSE 'bad_number' END AS reason
+    FROM num
+    WHERE k < 5 OR x1 IS NULL OR x2 IS NULL OR x3 IS NULL OR x4 IS NULL
+"""
+
+ENCODED_SPECIES_SQL = r"""
+    WITH v AS (""" + PARSED_SPECIMEN_LINES_SQL + r""")
+    SELECT file_name, line_no, species,
+           CASE WHEN species = 'Calyx-aurea' THEN 0.0 WHEN species = 'Calyx-brevis' THEN 1.0
+                WHEN species IS NOT NULL THEN 2.0 END::DOUBLE AS class
+    FROM v
+"""
+
+SPECIES_INDEX_SQL = r"""
+    WITH v AS (""" + PARSED_SPECIMEN_LINES_SQL + r"""),
+    c AS (SELECT species, count(*) AS n_rows FROM v GROUP BY species)
+    SELECT species, n_rows,
+           (row_number() OVER (ORDER BY n_rows DESC, species ASC) - 1)::DOUBLE AS species_index
+    FROM c
+"""
+
+CATEGORY_MAPS_SQL = r"""
+    WITH v AS (""" + PARSED_SPECIMEN_LINES_SQL + r"""),
+    s AS (
+        SELECT 0 AS slot, length AS value FROM v UNION ALL
+        SELECT 1, width FROM v UNION ALL
+        SELECT 2, height FROM v UNION ALL
+        SELECT 3, lobes FROM v
+    ),
+    d AS (SELECT DISTINCT slot, value FROM s),
+    small AS (SELECT slot FROM d GROUP BY slot HAVING count(*) <= 4)
+    SELECT slot::INTEGER AS slot, value,
+           (row_number() OVER (PARTITION BY slot ORDER BY CASE WHEN value = 0 THEN 0 ELSE 1 END, value) - 1)::INTEGER AS category
+    FROM d
+    WHERE slot IN (SELECT slot FROM small)
+"""

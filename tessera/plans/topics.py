@@ -404,3 +404,75 @@ def score_posts_saved_model(
     later = current_posts(posts).filter(F.col("ingested_at") >= cut)
     score_with_saved_model(f"{base}/model", later).write.parquet(f"{base}/predictions")
     return spark.read.parquet(f"{base}/predictions")
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------------
+# Independent statements of what some of these jobs return, over the raw
+# ``posts`` table, used to test the jobs.
+
+CURRENT_POSTS_SQL = r"""
+    SELECT post_id, channel_id, topic, body, posted_at, ingested_at
+    FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY post_id
+            ORDER BY ingested_at DESC, body DESC NULLS LAST, topic DESC NULLS LAST) AS rn
+        FROM posts)
+    WHERE rn = 1
+"""
+
+POST_REJECTS_SQL = r"""
+    WITH cur AS (""" + CURRENT_POSTS_SQL + r""")
+    SELECT post_id, channel_id, topic, body,
+           CASE WHEN topic IS NULL THEN 'null_topic' ELSE 'null_body' END AS reason
+    FROM cur
+    WHERE topic IS NULL OR body IS NULL
+"""
+
+SEEDED_SPLIT_POSTS_SQL = r"""
+    WITH cur AS (""" + CURRENT_POSTS_SQL + r"""),
+    h AS (
+        SELECT post_id,
+               ('0x' || substr(md5('11:' || post_id::VARCHAR), 1, 8))::UBIGINT / 4294967296.0 AS u
+        FROM cur)
+    SELECT post_id, u, CASE WHEN u < 0.6 THEN 'train' ELSE 'test' END AS part FROM h
+"""
+
+SPACE_WORDS_SQL = r"""
+    WITH cur AS (""" + CURRENT_POSTS_SQL + r""")
+    SELECT post_id,
+           CASE WHEN body IS NULL THEN []::VARCHAR[]
+                WHEN rtrim(body, ' ') = '' AND body <> '' THEN []::VARCHAR[]
+                ELSE string_split(rtrim(body, ' '), ' ') END AS words
+    FROM cur
+"""
+
+TOPIC_INDEX_ROUNDTRIP_SQL = r"""
+    WITH r AS (SELECT post_id, topic FROM posts WHERE topic IS NOT NULL),
+    l AS (
+        SELECT topic, (row_number() OVER (ORDER BY count(*) DESC, topic ASC) - 1)::DOUBLE AS topic_index
+        FROM r GROUP BY topic)
+    SELECT r.post_id, r.topic, l.topic_index, l.topic AS decoded_topic
+    FROM r JOIN l ON r.topic = l.topic
+"""
+
+TOPIC_INDEX_UNSEEN_SQL = r"""
+    WITH fit AS (
+        SELECT topic FROM posts
+        WHERE topic IS NOT NULL AND ingested_at < TIMESTAMPTZ '2026-10-01 00:00:00+00'),
+    l AS (
+        SELECT topic, (row_number() OVER (ORDER BY count(*) DESC, topic ASC) - 1)::DOUBLE AS topic_index
+        FROM fit GROUP BY topic),
+    n AS (SELECT count(*)::DOUBLE AS n_labels FROM l),
+    later AS (
+        SELECT post_id, ingested_at, topic FROM posts
+        WHERE topic IS NOT NULL AND ingested_at >= TIMESTAMPTZ '2026-10-01 00:00:00+00')
+    SELECT later.post_id, later.ingested_at, later.topic,
+           coalesce(l.topic_index, (SELECT n_labels FROM n)) AS topic_index,
+           l.topic AS decoded_topic
+    FROM later LEFT JOIN l ON later.topic = l.topic
+"""
+
+TOPIC_DAILY_COUNTS_SQL = r"""
+    SELECT (posted_at AT TIME ZONE 'UTC')::DATE AS day, topic, count(*) AS n_rows
+    FROM posts GROUP BY ALL
+"""

@@ -108,3 +108,51 @@ def word2vec_embed_new_lists(spark: SparkSession, source_dir: str, out_dir: str
     per_list = embed_with_table(later, "list_id", "words", table, 3, model.getVectors().count())
     return later.select("list_id").join(per_list, "list_id").select(
         "list_id", "n_tokens", "n_unknown", "vector")
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------------
+# Independent statements of the vocabulary and count-vector jobs over the raw
+# ``word_lists`` table, used to test the jobs.
+
+_LIST_TERMS_SQL = r"""
+    WITH docs AS (
+        SELECT row_number() OVER () AS rid, list_id, made_at,
+               list_filter(coalesce(words, []::VARCHAR[]), lambda x: x IS NOT NULL) AS w
+        FROM word_lists {where}),
+    terms AS (SELECT rid, list_id, unnest(w) AS term FROM docs),
+    stats AS (SELECT term, count(DISTINCT rid) AS doc_freq, count(*) AS total FROM terms GROUP BY term),
+    vocab AS (
+        SELECT (row_number() OVER (ORDER BY total DESC, term ASC) - 1)::INTEGER AS term_index,
+               term, doc_freq, total
+        FROM stats WHERE doc_freq >= {min_df}
+        ORDER BY total DESC, term ASC LIMIT {size})
+"""
+
+COUNT_VOCABULARY_LISTS_SQL = _LIST_TERMS_SQL.format(where="", min_df="2", size="3") + r"""
+    SELECT term_index, term, doc_freq, total FROM vocab
+"""
+
+COUNT_VOCABULARY_LARGE_SQL = _LIST_TERMS_SQL.format(
+    where="", min_df="0.001 * (SELECT count(*) FROM word_lists)", size="2000") + r"""
+    SELECT term_index, term, doc_freq, total FROM vocab
+"""
+
+COUNT_VECTORS_SQL = _LIST_TERMS_SQL.format(where="", min_df="2", size="3") + r"""
+    SELECT t.list_id, v.term_index, v.term, count(*) AS count
+    FROM terms t JOIN vocab v ON t.term = v.term
+    GROUP BY t.rid, t.list_id, v.term_index, v.term
+"""
+
+COUNT_VECTORS_NEW_LISTS_SQL = r"""
+    WITH fit AS (""" + _LIST_TERMS_SQL.format(
+    where="WHERE made_at < TIMESTAMPTZ '2026-07-01 00:00:00+00'", min_df="2", size="3") + r"""
+        SELECT term_index, term FROM vocab),
+    later AS (
+        SELECT row_number() OVER () AS rid, list_id,
+               list_filter(coalesce(words, []::VARCHAR[]), lambda x: x IS NOT NULL) AS w
+        FROM word_lists WHERE made_at >= TIMESTAMPTZ '2026-07-01 00:00:00+00'),
+    lt AS (SELECT rid, list_id, unnest(w) AS term FROM later)
+    SELECT lt.list_id, fit.term_index, count(*) AS count
+    FROM lt JOIN fit ON lt.term = fit.term
+    GROUP BY lt.rid, lt.list_id, fit.term_index
+"""
