@@ -1,8 +1,9 @@
 """Principal axes and projections.
 
-The fit is Spark's ``PCA``: one distributed pass builds the d x d covariance
-(sample covariance, divisor n - 1) and the driver decomposes that small
-matrix. Axis signs are made deterministic: each axis's component of largest
+The fit is one distributed aggregation: ``covar_samp`` for every pair of
+columns (sample covariance, divisor n - 1, computed with Spark's numerically
+stable co-moment merge, partial on each partition), so only the d x d matrix
+reaches the driver, which decomposes it. Axis signs are made deterministic: each axis's component of largest
 magnitude is positive, the lowest slot winning among equals. Projections are
 x . axis with the means **not** subtracted, written as plain column
 arithmetic so they stay in generated code.
@@ -12,11 +13,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import PCA
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.vectors import assemble_features
 
 
 def _signed(axis: list[float]) -> list[float]:
@@ -24,14 +24,30 @@ def _signed(axis: list[float]) -> list[float]:
     return [-v for v in axis] if axis[top] < 0 else list(axis)
 
 
+def covariance(df: DataFrame, cols: Sequence[str]) -> np.ndarray:
+    """The sample covariance matrix of the listed columns, over rows with no
+    null among them, in one aggregation."""
+    d = len(cols)
+    rows = df.select(*cols).dropna()
+    pairs = [(i, j) for i in range(d) for j in range(i, d)]
+    got = rows.agg(*[F.covar_samp(cols[i], cols[j]).alias(f"c{i}_{j}") for i, j in pairs]).first()
+    cov = np.zeros((d, d))
+    for i, j in pairs:
+        v = got[f"c{i}_{j}"]
+        cov[i, j] = cov[j, i] = float(v) if v is not None else float("nan")
+    return cov
+
+
 def fit_axes(df: DataFrame, cols: Sequence[str], k: int) -> tuple[list[list[float]], list[float]]:
     """The top ``k`` unit axes over the listed columns and each one's share
     of the total variance. Rows with a null in any column are ignored."""
-    vec = assemble_features(df.select(*cols).dropna(), list(cols), "_x")
-    model = PCA(k=k, inputCol="_x", outputCol="_pc").fit(vec)
-    pc = model.pc.toArray()
-    axes = [_signed([float(pc[j, i]) for j in range(len(cols))]) for i in range(k)]
-    return axes, [float(v) for v in model.explainedVariance.toArray()]
+    cov = covariance(df, cols)
+    values, vectors = np.linalg.eigh(cov)
+    order = np.argsort(values)[::-1]
+    total = float(values.sum())
+    axes = [_signed([float(x) for x in vectors[:, order[i]]]) for i in range(k)]
+    explained = [float(values[order[i]]) / total for i in range(k)]
+    return axes, explained
 
 
 def axes_frame(spark: SparkSession, axes: list[list[float]], explained: list[float]) -> DataFrame:

@@ -18,7 +18,8 @@ from tessera.operators.split import seeded_split
 from tessera.operators.text_features import NUM_SLOTS, hashing_tf_long, idf_table, tfidf_long
 from tessera.session import run_dir
 from tessera.sources.posts import (
-    accepted_posts,
+    count_posts,
+    current_bodies,
     current_posts,
     merge_into_current,
     post_rejects,
@@ -60,7 +61,7 @@ def post_rejects_job(spark: SparkSession, source_dir: str, out_dir: str | None =
 
 def seeded_split_posts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current posts cut 60/40 by an MD5 hash of the seed and the post id."""
-    cur = _current(spark, source_dir).select("post_id")
+    cur = _posts(spark, source_dir).select("post_id").distinct()
     return seeded_split(cur, F.col("post_id"), (0.6, 0.4), SPLIT_SEED).select(
         "post_id", "u", "part"
     )
@@ -70,12 +71,12 @@ def seeded_split_posts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def tokenize_posts(spark: SparkSession, source_dir: str) -> DataFrame:
-    cur = _current(spark, source_dir)
+    cur = current_bodies(_posts(spark, source_dir))
     return cur.select("post_id", tokens("body").alias("tokens"))
 
 
 def split_words_posts(spark: SparkSession, source_dir: str) -> DataFrame:
-    cur = _current(spark, source_dir)
+    cur = current_bodies(_posts(spark, source_dir))
     return cur.select("post_id", space_words("body").alias("words"))
 
 
@@ -84,16 +85,25 @@ def hashing_tf_posts(spark: SparkSession, source_dir: str) -> DataFrame:
     return hashing_tf_long(docs, "tokens", ["post_id"], NUM_SLOTS)
 
 
-def _slot_weights(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Long-form tf of ``docs`` (post_id, tokens) and the slot weight table."""
-    tf = hashing_tf_long(docs, "tokens", ["post_id"], NUM_SLOTS)
-    n_docs = docs.count()
+def _slot_weights(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Persisted long-form tf of current posts and the slot weight table.
+
+    The number of documents is counted from the ``post_id`` column alone;
+    the text is read, reduced, tokenised and hashed once, into the compact
+    ``post_id, slot, tf`` table that both the weights and the weighting use.
+    The caller unpersists ``tf``.
+    """
+    n_docs = count_posts(_posts(spark, source_dir))
+    docs = tokenize_posts(spark, source_dir)
+    tf = hashing_tf_long(docs, "tokens", ["post_id"], NUM_SLOTS).persist()
     return tf, idf_table(spark, tf, n_docs, NUM_SLOTS)
 
 
 def idf_weights_posts(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, weights = _slot_weights(spark, tokenize_posts(spark, source_dir))
-    return weights
+    tf, weights = _slot_weights(spark, source_dir)
+    out = spark.createDataFrame(weights.collect(), weights.schema)
+    tf.unpersist()
+    return out
 
 
 def posts_tfidf_job(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -103,11 +113,11 @@ def posts_tfidf_job(spark: SparkSession, source_dir: str, out_dir: str | None =
     weight`` table, and returns the latter.
     """
     base = run_dir(spark, "posts_tfidf_job", out_dir)
-    docs = tokenize_posts(spark, source_dir)
-    tf, weights = _slot_weights(spark, docs)
+    tf, weights = _slot_weights(spark, source_dir)
     weights.write.parquet(f"{base}/slot_weights")
     saved = spark.read.parquet(f"{base}/slot_weights")
     tfidf_long(tf, saved).select("post_id", "slot", "tf", "weight").write.parquet(f"{base}/tfidf")
+    tf.unpersist()
     return spark.read.parquet(f"{base}/tfidf")
 
 
@@ -164,7 +174,8 @@ def topic_index_unseen(spark: SparkSession, source_dir: str, out_dir: str | None
 
 
 def _labelled_docs(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _current(spark, source_dir).filter(F.col("topic").isNotNull())
+    cur = current_posts(_posts(spark, source_dir), ["topic", "body"])
+    return cur.filter(F.col("topic").isNotNull())
 
 
 def _tfidf_stages(train: DataFrame):

@@ -23,27 +23,40 @@ REASON_NULL_TOPIC = "null_topic"
 REASON_NULL_BODY = "null_body"
 
 
-def current_posts(posts: DataFrame) -> DataFrame:
-    """One row per ``post_id``: its current version, all six columns kept."""
-    latest = F.max(
-        F.struct(
-            F.col("ingested_at"),
-            F.col("body"),
-            F.col("topic"),
-            F.col("channel_id"),
-            F.col("posted_at"),
-        )
-    ).alias("v")
+# The order that decides the current version, most significant first.
+VERSION_ORDER = ["ingested_at", "body", "topic"]
+
+
+def current_posts(posts: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per ``post_id``: its current version.
+
+    ``columns`` limits the output to the listed columns (all six by default);
+    only those and the ordering columns are read and carried through the
+    shuffle.
+    """
+    wanted = columns or [c for c in POST_COLUMNS if c != "post_id"]
+    rest = [c for c in wanted if c not in VERSION_ORDER and c != "post_id"]
+    latest = F.max(F.struct(*[F.col(c) for c in VERSION_ORDER + rest])).alias("v")
     return posts.groupBy("post_id").agg(latest).select(
-        "post_id",
-        F.col("v.channel_id").alias("channel_id"),
-        F.col("v.topic").alias("topic"),
-        F.col("v.body").alias("body"),
-        F.col("v.posted_at").alias("posted_at"),
-        F.col("v.ingested_at").alias("ingested_at"),
+        "post_id", *[F.col(f"v.{c}").alias(c) for c in wanted if c != "post_id"]
     )
 
 
+def current_bodies(posts: DataFrame) -> DataFrame:
+    """``post_id, body`` of current versions, for jobs that only read text.
+
+    A tie on ``ingested_at`` goes to the greatest body, so the topic cannot
+    change which body is current and is not read.
+    """
+    latest = F.max(F.struct(F.col("ingested_at"), F.col("body"))).alias("v")
+    return posts.groupBy("post_id").agg(latest).select("post_id", F.col("v.body").alias("body"))
+
+
+def count_posts(posts: DataFrame) -> int:
+    """Number of distinct posts, read from the ``post_id`` column alone."""
+    return int(posts.agg(F.count_distinct("post_id").alias("n")).first()["n"])
+
+
 def read_current_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """The current-posts table stored under ``table_dir``, or None if empty.
 

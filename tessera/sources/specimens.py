@@ -38,28 +38,31 @@ def _fields(line: Column) -> Column:
 
 
 def _number(field: Column) -> Column:
+    # The pattern needs at least one digit, so a match is never empty and ''
+    # means the field is not a number.
     text = F.regexp_extract(field, NUMBER_PATTERN, 1)
-    return F.when(field.rlike(NUMBER_PATTERN), text.cast("double"))
+    return F.when(text != "", text.cast("double"))
 
 
 def with_parsed(df: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add the four measures, the species and a ``reason`` (null when valid)."""
-    fields = _fields(F.col(line_col))
-    parsed = df.withColumn("_fields", fields)
-    n = F.size("_fields")
-    numbers = [_number(F.get(F.col("_fields"), i)) for i in range(4)]
+    """Add the four measures, the species and a ``reason`` (null when valid).
+
+    The line is cut into fields by a one-element generator, so a later filter
+    on the parse result stays after the cut instead of being copied, with
+    the whole parse, down into the scan; the rest is generated code.
+    """
+    cut = F.inline(F.array(F.struct(_fields(F.col(line_col)).alias("_fields"))))
+    parsed = df.select("*", cut)
+    fields = F.col("_fields")
+    n = F.size(fields)
+    numbers = [_number(F.get(fields, i)) for i in range(4)]
     any_bad = F.lit(False)
     for x in numbers:
         any_bad = any_bad | x.isNull()
     reason = F.when(n < 5, F.lit(REASON_TOO_FEW)).when(any_bad, F.lit(REASON_BAD_NUMBER))
-    out = parsed
-    for name, x in zip(MEASURES, numbers):
-        out = out.withColumn(name, F.when(n >= 5, x))
-    return (
-        out.withColumn("species", F.when(n >= 5, F.get(F.col("_fields"), 4)))
-        .withColumn("reason", reason)
-        .drop("_fields")
-    )
+    parts = [F.when(n >= 5, x).alias(name) for name, x in zip(MEASURES, numbers)]
+    species = F.when(n >= 5, F.get(fields, 4)).alias("species")
+    return parsed.select(*df.columns, *parts, species, reason.alias("reason"))
 
 
 def parse_lines(df: DataFrame, strict: bool = False) -> DataFrame:

@@ -13,9 +13,17 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """``<source_dir>/<name>.parquet`` as a DataFrame.
 
     Only the columns and rows a job uses are read: Catalyst pushes the
-    projection and filters into the Parquet scan.
+    projection and filters into the Parquet scan (and through the
+    repartition below). A table stored as fewer splits than the session has
+    cores, such as a single small file, is spread round-robin over all cores
+    so per-row parsing and tokenising run in parallel; a large table already
+    scans as many splits and is left as it is.
     """
-    return spark.read.parquet(table_path(source_dir, name))
+    df = spark.read.parquet(table_path(source_dir, name))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def read_schema(spark: SparkSession, source_dir: str, name: str):

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from tessera.functions.text import tokens
 from tessera.operators.text_features import NUM_SLOTS, hashing_tf_long, idf_table
 from tessera.session import run_dir
-from tessera.sources.posts import current_posts, merge_into_current, read_current_table
+from tessera.sources.posts import current_bodies, merge_into_current, read_current_table
 from tessera.sources.tables import read_schema, read_table
 from tessera.streaming.common import (
     read_batches_with_id,
@@ -79,7 +79,7 @@ def posts_stream_upsert(spark: SparkSession, source_dir: str, out_dir: str | Non
 
 def fit_slot_weights(spark: SparkSession, posts: DataFrame, path: str) -> DataFrame:
     """Fit slot weights on the current versions of ``posts`` and save them."""
-    docs = current_posts(posts).select("post_id", tokens("body").alias("tokens"))
+    docs = current_bodies(posts).select("post_id", tokens("body").alias("tokens"))
     tf = hashing_tf_long(docs, "tokens", ["post_id"], NUM_SLOTS)
     idf_table(spark, tf, docs.count(), NUM_SLOTS).write.parquet(path)
     return spark.read.parquet(path)
