@@ -192,7 +192,7 @@ def logreg_group_rates_respondents(spark: SparkSession, source_dir: str) -> Data
     )
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------------
+# --- result SQL (DuckDB) --------------------------------------------------------------------
 
 ASSEMBLED_RESPONDENTS_SQL = r"""
     SELECT resp_id,

@@ -282,7 +282,7 @@ def species_multinomial_weights(spark: SparkSession, source_dir: str) -> DataFra
     return spark.createDataFrame(rows, "class int, slot int, weight double")
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------------
+# --- result SQL (DuckDB) --------------------------------------------------------------------
 # Independent statements of what some of these jobs return, over the raw
 # ``specimen_lines`` table, used to test the jobs.
 

@@ -8,12 +8,12 @@ current versions with a partial aggregate before anything else.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import IDF, HashingTF, IndexToString, SQLTransformer, StringIndexer
+from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.text import space_words, tokens, tokens_sql
-from tessera.operators.classify import accuracy, logistic_regression, tree_classifier
+from tessera.functions.text import space_words, tokens
+from tessera.operators.classify import accuracy, logistic_regression
 from tessera.operators.split import seeded_split
 from tessera.operators.text_features import NUM_SLOTS, hashing_tf_long, idf_table, tfidf_long
 from tessera.session import run_dir
@@ -25,6 +25,7 @@ from tessera.sources.posts import (
     post_rejects,
     read_current_table,
 )
+from tessera.plans.text_models import fit_text_classifier, hashed, holdout
 from tessera.sources.tables import read_table
 
 SPLIT_SEED = 11
@@ -178,39 +179,6 @@ def _labelled_docs(spark: SparkSession, source_dir: str) -> DataFrame:
     return cur.filter(F.col("topic").isNotNull())
 
 
-def _tfidf_stages(train: DataFrame):
-    """Tokenise, hash into 2,000 slots and weight by IDF fitted on ``train``."""
-    tok = SQLTransformer(statement=f"SELECT *, {tokens_sql('body')} AS tokens FROM __THIS__")
-    htf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=NUM_SLOTS)
-    idf = IDF(inputCol="tf", outputCol="features").fit(htf.transform(tok.transform(train)))
-    return [tok, htf, idf]
-
-
-def _weights_frame(spark: SparkSession, idf_model) -> DataFrame:
-    idf = idf_model.idf.toArray().tolist()
-    dfreq = list(idf_model.docFreq)
-    n = int(idf_model.numDocs)
-    rows = [(i, int(dfreq[i]), n, float(idf[i])) for i in range(len(idf))]
-    return spark.createDataFrame(rows, "slot int, doc_freq bigint, num_docs bigint, idf double")
-
-
-def _report(scored: DataFrame, label: str, prediction: str, path: str) -> None:
-    accuracy(scored, label, prediction).write.parquet(path)
-
-
-def fit_topic_tree(spark: SparkSession, docs: DataFrame, train: DataFrame) -> PipelineModel:
-    """TF-IDF (weights from ``train``) and a Gini tree over topics indexed on
-    ``docs``; the returned pipeline maps ``body`` to ``predicted_topic``."""
-    stages = _tfidf_stages(train)
-    index = fit_topic_index(docs)
-    featurize = PipelineModel(stages)
-    train_x = index.transform(featurize.transform(train)).persist()
-    tree = tree_classifier("features", "topic_index").fit(train_x)
-    train_x.unpersist()
-    decode = IndexToString(inputCol="prediction", outputCol="predicted_topic", labels=index.labels)
-    return PipelineModel([*stages, tree, decode])
-
-
 def topic_holdout_job(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Predict each held-out post's topic from TF-IDF of its body with a tree.
 
@@ -220,54 +188,29 @@ def topic_holdout_job(spark: SparkSession, source_dir: str, out_dir: str | None
     returns them.
     """
     base = run_dir(spark, "topic_holdout_job", out_dir)
-    docs = seeded_split(_labelled_docs(spark, source_dir), F.col("post_id"), (0.7, 0.3), SPLIT_SEED)
-    docs = docs.select("post_id", "topic", "body", "part").persist()
-    train = docs.filter(F.col("part") == "train")
-    test = docs.filter(F.col("part") == "test")
-    model = fit_topic_tree(spark, docs, train)
-    model.write().save(f"{base}/model")
-    _weights_frame(spark, model.stages[2]).write.parquet(f"{base}/slot_weights")
-    spark.createDataFrame(
-        [(i, t) for i, t in enumerate(model.stages[-1].getLabels())], "topic_index int, topic string"
-    ).write.parquet(f"{base}/labels")
-    model.transform(test).select("post_id", "topic", "predicted_topic").write.parquet(
-        f"{base}/predictions"
-    )
-    docs.unpersist()
-    out = spark.read.parquet(f"{base}/predictions")
-    _report(out, "topic", "predicted_topic", f"{base}/accuracy")
-    return out
+    return holdout(spark, _labelled_docs(spark, source_dir), "post_id", "topic", "body",
+                   "predicted_topic", (0.7, 0.3), SPLIT_SEED, base, "tree")
 
 
 def topic_tfidf_logreg(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Topics of held-out posts from TF-IDF with a multinomial logistic model
     without intercept or penalty; split 60/40 on post id with seed 11."""
     base = run_dir(spark, "topic_tfidf_logreg", out_dir)
-    docs = seeded_split(_labelled_docs(spark, source_dir), F.col("post_id"), (0.6, 0.4), SPLIT_SEED)
-    docs = docs.select("post_id", "topic", "body", "part").persist()
-    train = docs.filter(F.col("part") == "train")
-    test = docs.filter(F.col("part") == "test")
-    stages = _tfidf_stages(train)
-    index = fit_topic_index(docs)
-    train_x = index.transform(PipelineModel(stages).transform(train)).persist()
-    lr = logistic_regression(
-        "features", "topic_index", family="multinomial", fit_intercept=False, max_iter=200, tol=1e-8
-    ).fit(train_x)
-    train_x.unpersist()
-    decode = IndexToString(inputCol="prediction", outputCol="predicted_topic", labels=index.labels)
-    model = PipelineModel([*stages, lr, decode])
-    model.write().save(f"{base}/model")
-    _weights_frame(spark, stages[2]).write.parquet(f"{base}/slot_weights")
-    spark.createDataFrame(
-        [(i, t) for i, t in enumerate(index.labels)], "topic_index int, topic string"
-    ).write.parquet(f"{base}/labels")
-    model.transform(test).select("post_id", "topic", "predicted_topic").write.parquet(
-        f"{base}/predictions"
-    )
-    docs.unpersist()
-    out = spark.read.parquet(f"{base}/predictions")
-    _report(out, "topic", "predicted_topic", f"{base}/accuracy")
-    return out
+    return holdout(spark, _labelled_docs(spark, source_dir), "post_id", "topic", "body",
+                   "predicted_topic", (0.6, 0.4), SPLIT_SEED, base, "logreg")
+
+
+def language_holdout_job(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Predict each held-out document's language from TF-IDF of its text with
+    a tree; the topic job's recipe over the ``documents`` table."""
+    base = run_dir(spark, "language_holdout_job", out_dir)
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "lang", "text").filter(
+        F.col("lang").isNotNull())
+    return holdout(spark, docs, "doc_id", "lang", "text", "predicted_lang", (0.7, 0.3), SPLIT_SEED, base)
+
+
+def _report(scored: DataFrame, label: str, prediction: str, path: str) -> None:
+    accuracy(scored, label, prediction).write.parquet(path)
 
 
 # --- term statistics ---------------------------------------------------------------------
@@ -389,10 +332,11 @@ def topic_word2vec_logreg(
 def train_topic_model(spark: SparkSession, posts: DataFrame, model_path: str) -> None:
     """Fit the TF-IDF tree on every current, labelled post of ``posts`` and
     save it, ready to map ``body`` to ``predicted_topic``."""
-    docs = current_posts(posts).filter(F.col("topic").isNotNull()).select(
-        "post_id", "topic", "body").persist()
-    fit_topic_tree(spark, docs, docs).write().save(model_path)
-    docs.unpersist()
+    docs = current_posts(posts, ["topic", "body"]).filter(F.col("topic").isNotNull())
+    docs_tf = hashed(docs, "body", ["post_id", "topic"]).persist()
+    model = fit_text_classifier(docs_tf, docs_tf, "body", "topic", "predicted_topic", "tree")
+    model.pipeline.write().save(model_path)
+    docs_tf.unpersist()
 
 
 def score_with_saved_model(model_path: str, docs: DataFrame) -> DataFrame:
@@ -417,7 +361,7 @@ def score_posts_saved_model(
     return spark.read.parquet(f"{base}/predictions")
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------------
+# --- result SQL (DuckDB) --------------------------------------------------------------------
 # Independent statements of what some of these jobs return, over the raw
 # ``posts`` table, used to test the jobs.
 

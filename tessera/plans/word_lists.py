@@ -110,7 +110,7 @@ def word2vec_embed_new_lists(spark: SparkSession, source_dir: str, out_dir: str
         "list_id", "n_tokens", "n_unknown", "vector")
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------------
+# --- result SQL (DuckDB) --------------------------------------------------------------------
 # Independent statements of the vocabulary and count-vector jobs over the raw
 # ``word_lists`` table, used to test the jobs.
 

@@ -126,6 +126,8 @@ def test_species_weights_are_the_likelihood_optimum(spark, sf001):
 def test_classifiers_beat_majority(spark, sf001, out_dir):
     for job, label, pred in [
         (topics.topic_holdout_job, "topic", "predicted_topic"),
+        (topics.topic_tfidf_logreg, "topic", "predicted_topic"),
+        (topics.language_holdout_job, "lang", "predicted_lang"),
         (species.species_tree_job, "species", "predicted_species"),
         (species.species_logreg_job, "label", "prediction"),
         (respondents.respondent_tree, "label", "prediction"),
