@@ -247,7 +247,7 @@ def fit_species_logreg(spark: SparkSession, source_dir: str, out_dir: str | None
     reject_lines(_lines(spark, source_dir)).write.parquet(f"{base}/quarantine")
     rows = _logreg_rows(spark, source_dir).persist()
     model = logistic_regression(
-        "features", "label", family="multinomial", fit_intercept=False
+        "features", "label", family="multinomial", fit_intercept=False, tol=1e-9
     ).fit(rows.filter(F.col("u") < 0.6))
     model.write().save(f"{base}/model")
     model.transform(rows.filter(F.col("u") >= 0.6)).select(
