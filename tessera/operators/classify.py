@@ -8,6 +8,7 @@ aggregation over the scored rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
@@ -58,6 +59,27 @@ def logistic_regression(
     )
 
 
+ROWS_PER_FIT_PARTITION = 250_000
+
+
+def fit_sized(estimator, df: DataFrame, rows_per_partition: int = ROWS_PER_FIT_PARTITION):
+    """Fit an iterative estimator on partitions of at most
+    ``rows_per_partition`` rows.
+
+    Each L-BFGS iteration is a Spark job with one task per partition, so a
+    small training set spread thinly pays the task overhead on every
+    iteration; a large one keeps one task per ``rows_per_partition`` rows.
+    The input is cached once and merged without a shuffle.
+    """
+    cached = df.persist()
+    n = cached.count()
+    want = max(1, math.ceil(n / rows_per_partition))
+    data = cached.coalesce(want) if want < cached.rdd.getNumPartitions() else cached
+    model = estimator.fit(data)
+    cached.unpersist()
+    return model
+
+
 def accuracy(df: DataFrame, label: str | Column, prediction: str | Column) -> DataFrame:
     """One row ``n, correct, accuracy, test_error``; ratios null when empty."""
     lab = F.col(label) if isinstance(label, str) else label

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tessera.operators.classify import (
     accuracy,
     confusion_counts,
+    fit_sized,
     logistic_regression,
     tree_classifier,
     tree_nodes,
@@ -246,9 +247,9 @@ def fit_species_logreg(spark: SparkSession, source_dir: str, out_dir: str | None
     base = run_dir(spark, job, out_dir)
     reject_lines(_lines(spark, source_dir)).write.parquet(f"{base}/quarantine")
     rows = _logreg_rows(spark, source_dir).persist()
-    model = logistic_regression(
+    model = fit_sized(logistic_regression(
         "features", "label", family="multinomial", fit_intercept=False, tol=1e-9
-    ).fit(rows.filter(F.col("u") < 0.6))
+    ), rows.filter(F.col("u") < 0.6))
     model.write().save(f"{base}/model")
     model.transform(rows.filter(F.col("u") >= 0.6)).select(
         "file_name", "line_no", "label", F.col("prediction").cast("double").alias("prediction")
