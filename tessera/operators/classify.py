@@ -117,7 +117,7 @@ def label_of(index: Column, labels: Sequence[str]) -> Column:
 
 
 def tree_nodes(
-    spark: SparkSession, tree_path: str, labels: Sequence[str] | None = None
+    spark: SparkSession, tree, labels: Sequence[str] | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """One row per node of a saved decision tree, so its rules can be queried
     and joined.
@@ -127,7 +127,17 @@ def tree_nodes(
     row_count``. Continuous splits send ``value <= threshold`` left;
     categorical splits send the listed category numbers left. The node table
     is bounded by the tree size (at most 2^(depth+1) - 1 rows).
+
+    ``tree`` is the folder of a saved tree model, or a fitted model, which is
+    then saved first (under ``out_dir`` or the session's shared folder).
     """
+    if isinstance(tree, str):
+        tree_path = tree
+    else:
+        from tessera.session import run_dir
+
+        tree_path = f"{run_dir(spark, 'tree_nodes', out_dir)}/tree"
+        tree.write().save(tree_path)
     nodes = spark.read.parquet(f"{tree_path.rstrip('/')}/data")
     leaf = F.col("leftChild") < 0
     split = F.col("split")

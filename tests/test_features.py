@@ -125,3 +125,13 @@ def test_point_pca_projection_not_centred(spark, sf001, out_dir):
     axis = axis if axis[np.argmax(np.abs(axis))] > 0 else -axis
     assert [r["pc1"] for r in rows] == pytest.approx(list(x @ axis), rel=1e-9, abs=1e-9)
     assert axes_frame(spark, [list(axis)], [0.5]).count() == 2
+
+
+def test_string_index_and_axes_do_not_depend_on_layout(spark, sf001):
+    valid = species._valid(spark, sf001)
+    a = fit_string_index(valid.repartition(1), "species")
+    b = fit_string_index(valid.repartition(9, "line_no"), "species")
+    assert list(a.labels) == list(b.labels)
+    ax1, ex1 = fit_axes(valid.repartition(1), species.MEASURES, 2)
+    ax2, ex2 = fit_axes(valid.repartition(9, "line_no"), species.MEASURES, 2)
+    assert np.allclose(ax1, ax2, atol=1e-9) and np.allclose(ex1, ex2, atol=1e-12)

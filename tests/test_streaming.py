@@ -70,3 +70,51 @@ def test_posts_upsert_and_counts_restart(spark, data_dir, out_dir):
     want = posts.groupBy(utc_day(F.col("posted_at")).alias("day"), "topic").count()
     counts = read_daily_counts(spark, f"{out_dir}/counts")
     assert _rows(counts, ["day", "topic", "n_rows"]) == _rows(want, ["day", "topic", "count"])
+
+
+def test_scoring_stream_restarts_and_matches_batch(spark, sf001, out_dir):
+    from pyspark.ml import PipelineModel
+
+    from tessera.plans.species import fit_species_tree
+    from tessera.streaming.specimens import prediction_schema, start_specimen_scoring
+
+    run = fit_species_tree(spark, sf001, out_dir)
+    lines = spark.read.parquet(f"{sf001}/specimen_lines.parquet")
+    landing = os.path.join(out_dir, "landing-scoring")
+    os.makedirs(landing)
+    write = _stage(lines, "received_at", landing, 3, 1)
+    args = (f"{landing}/*", lines.schema, f"{run.base}/model", f"{out_dir}/preds",
+            f"{out_dir}/quarantine-scoring", f"{out_dir}/ck-scoring")
+    run_to_end(start_specimen_scoring(spark, *args, max_files_per_trigger=1))
+    write(1)
+    write(2)
+    run_to_end(start_specimen_scoring(spark, *args, max_files_per_trigger=1))
+    got = read_batches(spark, f"{out_dir}/preds", prediction_schema())
+    batch = PipelineModel.load(f"{run.base}/model").transform(parse_lines(lines))
+    cols = ["file_name", "line_no", "received_at", "species", "predicted_species"]
+    assert _rows(got, cols) == _rows(batch, cols)
+
+
+def test_tfidf_stream_restarts(spark, data_dir, out_dir):
+    from tessera.functions.text import tokens
+    from tessera.operators.text_features import hashing_tf_long, tfidf_long
+    from tessera.streaming.posts import fit_slot_weights, start_posts_tfidf
+
+    posts = spark.read.parquet(f"{data_dir}/odd/posts.parquet")
+    cut = "2026-07-01"
+    weights = fit_slot_weights(spark, posts.filter(F.col("ingested_at") < F.to_timestamp(F.lit(cut))),
+                               f"{out_dir}/weights")
+    landing = os.path.join(out_dir, "landing-tfidf")
+    os.makedirs(landing)
+    write = _stage(posts, "ingested_at", landing, 4, 2)
+    args = (f"{landing}/*", posts.schema, weights, f"{out_dir}/tfidf", f"{out_dir}/ck-tfidf")
+    run_to_end(start_posts_tfidf(spark, *args, since=cut, max_files_per_trigger=1))
+    write(2)
+    write(3)
+    run_to_end(start_posts_tfidf(spark, *args, since=cut, max_files_per_trigger=1))
+    got = spark.read.parquet(f"{out_dir}/tfidf")
+    later = posts.filter(F.col("ingested_at") >= F.to_timestamp(F.lit(cut))).select(
+        "post_id", "ingested_at", tokens("body").alias("tokens"))
+    want = tfidf_long(hashing_tf_long(later, "tokens", ["post_id", "ingested_at"]), weights)
+    cols = ["post_id", "ingested_at", "slot", "tf", "weight"]
+    assert _rows(got, cols) == _rows(want, cols)
