@@ -78,3 +78,21 @@ def point_pca_job(spark: SparkSession, source_dir: str, out_dir: str | None = No
         "a1 double, a2 double, explained double",
     ).write.parquet(f"{base}/axis")
     return rows.select("sample_id", "x1", "x2", project(["x1", "x2"], axes[0]).alias("pc1"))
+
+
+# --- result SQL (DuckDB) ------------------------------------------------------------------
+# For two columns the principal axis has a closed form: angle t with
+# tan(2t) = 2 cov / (var1 - var2); the axis is (cos t, sin t), then signed so
+# its larger-magnitude component is positive.
+
+POINT_PCA_SQL = r"""
+    WITH p AS (SELECT sample_id, x1, x2 FROM sample_points WHERE x1 IS NOT NULL AND x2 IS NOT NULL),
+    s AS (SELECT covar_samp(x1, x2) AS c, var_samp(x1) AS a, var_samp(x2) AS b FROM p),
+    ax AS (SELECT cos(atan2(2 * c, a - b) / 2) AS a1, sin(atan2(2 * c, a - b) / 2) AS a2 FROM s),
+    sg AS (
+        SELECT CASE WHEN (abs(a1) >= abs(a2) AND a1 < 0) OR (abs(a2) > abs(a1) AND a2 < 0)
+                    THEN -1.0 ELSE 1.0 END AS k, a1, a2
+        FROM ax)
+    SELECT p.sample_id, p.x1, p.x2, sg.k * (p.x1 * sg.a1 + p.x2 * sg.a2) AS pc1
+    FROM p, sg
+"""

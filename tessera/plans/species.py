@@ -347,3 +347,15 @@ CATEGORY_MAPS_SQL = r"""
     FROM d
     WHERE slot IN (SELECT slot FROM small)
 """
+
+VECTOR_INDEX_SQL = r"""
+    WITH v AS (""" + PARSED_SPECIMEN_LINES_SQL + r"""),
+    maps AS (""" + CATEGORY_MAPS_SQL + r""")
+    SELECT file_name, line_no,
+           [coalesce((SELECT category FROM maps m WHERE m.slot = 0 AND m.value = v.length), v.length)::DOUBLE,
+            coalesce((SELECT category FROM maps m WHERE m.slot = 1 AND m.value = v.width), v.width)::DOUBLE,
+            coalesce((SELECT category FROM maps m WHERE m.slot = 2 AND m.value = v.height), v.height)::DOUBLE,
+            coalesce((SELECT category FROM maps m WHERE m.slot = 3 AND m.value = v.lobes), v.lobes)::DOUBLE]
+           AS indexed
+    FROM v
+"""

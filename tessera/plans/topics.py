@@ -431,3 +431,25 @@ TOPIC_DAILY_COUNTS_SQL = r"""
     SELECT (posted_at AT TIME ZONE 'UTC')::DATE AS day, topic, count(*) AS n_rows
     FROM posts GROUP BY ALL
 """
+
+# Tokens: lower-case, drop trailing ASCII white space, split at each ASCII
+# white-space character; only-white-space bodies give [] and null gives [].
+TOKENS_SQL = r"""
+    WITH cur AS (""" + CURRENT_POSTS_SQL + r"""),
+    t AS (
+        SELECT post_id, lower(body) AS low,
+               rtrim(lower(body), ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS stripped
+        FROM cur)
+    SELECT post_id,
+           CASE WHEN low IS NULL THEN []::VARCHAR[]
+                WHEN stripped = '' AND low <> '' THEN []::VARCHAR[]
+                ELSE regexp_split_to_array(stripped, '[ \t\n\x0B\f\r]') END AS tokens
+    FROM t
+"""
+
+TOP_TERMS_SQL = r"""
+    WITH tok AS (""" + TOKENS_SQL + r"""),
+    terms AS (SELECT unnest(tokens) AS term FROM tok)
+    SELECT term, count(*) AS approx_count FROM terms
+    GROUP BY term ORDER BY approx_count DESC, term ASC LIMIT 100
+"""
