@@ -434,17 +434,101 @@ TOPIC_DAILY_COUNTS_SQL = r"""
 
 # Tokens: lower-case, drop trailing ASCII white space, split at each ASCII
 # white-space character; only-white-space bodies give [] and null gives [].
+def duckdb_tokens(col: str) -> str:
+    low = f"lower({col})"
+    stripped = f"rtrim({low}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"
+    return (
+        f"CASE WHEN {low} IS NULL THEN []::VARCHAR[] "
+        f"WHEN {stripped} = '' AND {low} <> '' THEN []::VARCHAR[] "
+        f"ELSE regexp_split_to_array({stripped}, '[ \\t\\n\\x0B\\f\\r]') END"
+    )
+
+
 TOKENS_SQL = r"""
-    WITH cur AS (""" + CURRENT_POSTS_SQL + r"""),
+    WITH cur AS (""" + CURRENT_POSTS_SQL + r""")
+    SELECT post_id, """ + duckdb_tokens("body") + r""" AS tokens
+    FROM cur
+"""
+
+
+# Hashed slot of a term: MurmurHash3 x86 32-bit of its UTF-8 bytes with seed
+# 42, read as signed, non-negative remainder modulo 2000. Blocks are folded
+# with list_reduce in unsigned 64-bit arithmetic reduced modulo 2^32.
+def _mul32(a: str, c: int) -> str:
+    return f"(({a}) * {c}::UBIGINT) % 4294967296"
+
+
+def _rotl32(x: str, r: int) -> str:
+    return f"(((({x}) << {r}) | (({x}) >> {32 - r})) & 4294967295)"
+
+
+def _mix_k(k: str) -> str:
+    return _mul32(_rotl32(_mul32(k, 0xCC9E2D51), 15), 0x1B873593)
+
+
+def _mix_h(h: str, k: str) -> str:
+    return f"(({_mul32(_rotl32(f'xor({h}, {_mix_k(k)})', 13), 5)}) + 3864292196) % 4294967296"
+
+
+def duckdb_slots(terms: str) -> str:
+    """``term, slot`` for every term of the relation ``terms`` (column ``term``)."""
+
+    def byte(j: int) -> str:
+        return f"substr(hx, 2 * (4 * (n // 4) + {j}) + 1, 2)"
+
+    return rf"""
+    b AS (SELECT term, octet_length(encode(term)) AS n, hex(encode(term)) AS hx FROM {terms}),
+    k AS (
+        SELECT term, n,
+               list_transform(range(0, n // 4), lambda j: ('0x' || substr(hx, 8 * j + 7, 2) || substr(hx, 8 * j + 5, 2)
+                   || substr(hx, 8 * j + 3, 2) || substr(hx, 8 * j + 1, 2))::UBIGINT) AS blocks,
+               CASE n % 4 WHEN 1 THEN ('0x' || {byte(0)})::UBIGINT
+                          WHEN 2 THEN ('0x' || {byte(1)} || {byte(0)})::UBIGINT
+                          WHEN 3 THEN ('0x' || {byte(2)} || {byte(1)} || {byte(0)})::UBIGINT END AS tail
+        FROM b),
+    h AS (
+        SELECT term, n, tail,
+               list_reduce(list_prepend(42::UBIGINT, blocks), lambda acc, x: {_mix_h('acc', 'x')}) AS hb
+        FROM k),
     t AS (
-        SELECT post_id, lower(body) AS low,
-               rtrim(lower(body), ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS stripped
-        FROM cur)
-    SELECT post_id,
-           CASE WHEN low IS NULL THEN []::VARCHAR[]
-                WHEN stripped = '' AND low <> '' THEN []::VARCHAR[]
-                ELSE regexp_split_to_array(stripped, '[ \t\n\x0B\f\r]') END AS tokens
-    FROM t
+        SELECT term,
+               xor(CASE WHEN tail IS NULL THEN hb ELSE xor(hb, {_mix_k('tail')}) END, n::UBIGINT) AS h0
+        FROM h),
+    f1 AS (SELECT term, {_mul32('xor(h0, h0 >> 16)', 0x85EBCA6B)} AS h1 FROM t),
+    f2 AS (SELECT term, {_mul32('xor(h1, h1 >> 13)', 0xC2B2AE35)} AS h2 FROM f1),
+    f3 AS (SELECT term, xor(h2, h2 >> 16) AS h3 FROM f2),
+    slots AS (
+        SELECT term,
+               ((((CASE WHEN h3 >= 2147483648 THEN h3::BIGINT - 4294967296 ELSE h3::BIGINT END) % 2000) + 2000)
+                % 2000)::INTEGER AS slot
+        FROM f3)"""
+
+
+HASHED_TF_SQL = r"""
+    WITH tok AS (""" + TOKENS_SQL + r"""),
+    doc_terms AS (SELECT post_id, unnest(tokens) AS term FROM tok),
+    terms AS (SELECT DISTINCT term FROM doc_terms),""" + duckdb_slots("terms") + r"""
+    SELECT d.post_id, s.slot, count(*) AS tf
+    FROM doc_terms d JOIN slots s ON d.term = s.term
+    GROUP BY d.post_id, s.slot
+"""
+
+IDF_WEIGHTS_SQL = r"""
+    WITH tf AS (""" + HASHED_TF_SQL + r"""),
+    n AS (SELECT count(DISTINCT post_id) AS n FROM posts),
+    d AS (SELECT slot, count(*) AS df FROM tf GROUP BY slot),
+    r AS (SELECT range::INTEGER AS slot FROM range(2000))
+    SELECT r.slot, coalesce(d.df, 0) AS doc_freq, n.n AS num_docs,
+           ln((n.n + 1.0) / (coalesce(d.df, 0) + 1.0)) AS idf
+    FROM r LEFT JOIN d ON r.slot = d.slot CROSS JOIN n
+"""
+
+TFIDF_SQL = r"""
+    WITH tf AS (""" + HASHED_TF_SQL + r"""),
+    w AS (""" + IDF_WEIGHTS_SQL + r""")
+    SELECT tf.post_id, tf.slot, tf.tf, tf.tf * w.idf AS weight
+    FROM tf JOIN w ON tf.slot = w.slot
+    WHERE tf.tf * w.idf <> 0
 """
 
 TOP_TERMS_SQL = r"""

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from tessera.functions.text import tokens
 from tessera.operators.text_features import NUM_SLOTS, hashing_tf_long, idf_table
+from tessera.plans.topics import duckdb_slots, duckdb_tokens
 from tessera.session import run_dir
 from tessera.sources.posts import current_bodies, merge_into_current, read_current_table
 from tessera.sources.tables import read_schema, read_table
@@ -180,3 +181,37 @@ def topic_daily_counts_stream(spark: SparkSession, source_dir: str, out_dir: str
     )
     run_to_end(q)
     return read_daily_counts(spark, f"{base}/counts")
+
+
+# --- result SQL (DuckDB) ------------------------------------------------------------------
+# Weights from current versions of the rows ingested before 2026-07-01; every
+# later row is weighted on its own, replays included (rid keeps them apart).
+
+POSTS_STREAM_TFIDF_SQL = r"""
+    WITH early AS (SELECT * FROM posts WHERE ingested_at < TIMESTAMPTZ '2026-07-01 00:00:00+00'),
+    cur AS (
+        SELECT post_id, body FROM (
+            SELECT post_id, body, row_number() OVER (
+                PARTITION BY post_id ORDER BY ingested_at DESC, body DESC NULLS LAST) AS rn
+            FROM early)
+        WHERE rn = 1),
+    ndocs AS (SELECT count(*) AS n FROM cur),
+    cur_terms AS (SELECT post_id, unnest(""" + duckdb_tokens("body") + r""") AS term FROM cur),
+    later AS (
+        SELECT row_number() OVER () AS rid, post_id, ingested_at,
+               """ + duckdb_tokens("body") + r""" AS toks
+        FROM posts WHERE ingested_at >= TIMESTAMPTZ '2026-07-01 00:00:00+00'),
+    later_terms AS (SELECT rid, post_id, ingested_at, unnest(toks) AS term FROM later),
+    all_terms AS (SELECT term FROM cur_terms UNION SELECT term FROM later_terms),""" + duckdb_slots("all_terms") + r""",
+    dfs AS (
+        SELECT s.slot, count(DISTINCT c.post_id) AS df
+        FROM cur_terms c JOIN slots s ON c.term = s.term GROUP BY s.slot),
+    tfs AS (
+        SELECT l.rid, l.post_id, l.ingested_at, s.slot, count(*) AS tf
+        FROM later_terms l JOIN slots s ON l.term = s.term
+        GROUP BY l.rid, l.post_id, l.ingested_at, s.slot)
+    SELECT tfs.post_id, tfs.ingested_at, tfs.slot, tfs.tf,
+           tfs.tf * ln((ndocs.n + 1.0) / (coalesce(dfs.df, 0) + 1.0)) AS weight
+    FROM tfs LEFT JOIN dfs ON tfs.slot = dfs.slot CROSS JOIN ndocs
+    WHERE tfs.tf * ln((ndocs.n + 1.0) / (coalesce(dfs.df, 0) + 1.0)) <> 0
+"""
