@@ -18,3 +18,9 @@ def unit_hash(key: Column, seed: int) -> Column:
     """
     digest = F.md5(F.concat(F.lit(f"{seed}:"), key.cast("string")))
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") / F.lit(TWO_POW_32)
+
+
+def utc_instant(day: str) -> Column:
+    """Midnight UTC of a ``YYYY-MM-DD`` day as a timestamp literal, the same
+    instant whatever the session time zone."""
+    return F.lit(f"{day}T00:00:00Z").cast("timestamp")

@@ -16,6 +16,7 @@ from tessera.functions.text import space_words, tokens
 from tessera.operators.classify import accuracy, fit_sized, logistic_regression
 from tessera.operators.split import seeded_split
 from tessera.operators.text_features import NUM_SLOTS, hashing_tf_long, idf_table, tfidf_long
+from tessera.functions.hashing import utc_instant
 from tessera.session import run_dir
 from tessera.sources.posts import (
     count_posts,
@@ -157,7 +158,7 @@ def topic_index_unseen(spark: SparkSession, source_dir: str, out_dir: str | None
     unseen topics get the overflow index L and a null decoded topic."""
     base = run_dir(spark, "topic_index_unseen", out_dir)
     posts = _posts(spark, source_dir).filter(F.col("topic").isNotNull())
-    cut = F.to_timestamp(F.lit(cutoff))
+    cut = utc_instant(cutoff)
     model = fit_topic_index(posts.filter(F.col("ingested_at") < cut), handle_invalid="keep")
     model.write().save(f"{base}/topic_index")
     n_labels = len(model.labels)
@@ -353,7 +354,7 @@ def score_posts_saved_model(
     as a separate step that only loads it, score current posts that arrived
     on or after ``cutoff`` and write the predictions."""
     base = run_dir(spark, "score_posts_saved_model", out_dir)
-    cut = F.to_timestamp(F.lit(cutoff))
+    cut = utc_instant(cutoff)
     posts = _posts(spark, source_dir)
     train_topic_model(spark, posts.filter(F.col("ingested_at") < cut), f"{base}/model")
     later = current_posts(posts).filter(F.col("ingested_at") >= cut)

@@ -20,6 +20,7 @@ from tessera.operators.word2vec import (
     mean_vectors,
     vectors_frame,
 )
+from tessera.functions.hashing import utc_instant
 from tessera.session import run_dir
 from tessera.sources.tables import read_table
 
@@ -32,11 +33,11 @@ def _lists(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _before(df: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
-    return df.filter(F.col("made_at") < F.to_timestamp(F.lit(cutoff)))
+    return df.filter(F.col("made_at") < utc_instant(cutoff))
 
 
 def _from(df: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
-    return df.filter(F.col("made_at") >= F.to_timestamp(F.lit(cutoff)))
+    return df.filter(F.col("made_at") >= utc_instant(cutoff))
 
 
 # --- count vocabularies -------------------------------------------------------------------

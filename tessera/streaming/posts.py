@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from tessera.functions.text import tokens
 from tessera.operators.text_features import NUM_SLOTS, hashing_tf_long, idf_table
 from tessera.plans.topics import duckdb_slots, duckdb_tokens
+from tessera.functions.hashing import utc_instant
 from tessera.session import run_dir
 from tessera.sources.posts import current_bodies, merge_into_current, read_current_table
 from tessera.sources.tables import read_schema, read_table
@@ -101,7 +102,7 @@ def start_posts_tfidf(
     row (optionally only rows ingested at or after ``since``)."""
     stream = read_stream(spark, source_path, schema, max_files_per_trigger)
     if since:
-        stream = stream.filter(F.col("ingested_at") >= F.to_timestamp(F.lit(since)))
+        stream = stream.filter(F.col("ingested_at") >= utc_instant(since))
     docs = stream.select("post_id", "ingested_at", tokens("body").alias("tokens"))
     tf = hashing_tf_long(docs, "tokens", ["post_id", "ingested_at"], NUM_SLOTS)
     w = F.broadcast(weights.select("slot", "idf"))
@@ -122,7 +123,7 @@ def posts_stream_tfidf(
     the later rows of ``posts`` as a stream; returns the appended rows."""
     base = run_dir(spark, "posts_stream_tfidf", out_dir)
     earlier = read_table(spark, source_dir, "posts").filter(
-        F.col("ingested_at") < F.to_timestamp(F.lit(cutoff)))
+        F.col("ingested_at") < utc_instant(cutoff))
     weights = fit_slot_weights(spark, earlier, f"{base}/slot_weights")
     q = start_posts_tfidf(
         spark, table_glob(source_dir, "posts"), read_schema(spark, source_dir, "posts"),
