@@ -151,7 +151,7 @@ def _split_valid(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fit_species_tree(spark: SparkSession, source_dir: str, out_dir: str | None = None,
-                     job: str = "species_tree_job") -> TreeRun:
+                     job: str = "species_tree_job", impurity: str = "gini") -> TreeRun:
     """Run the species tree job and return where its outputs are."""
     base = run_dir(spark, job, out_dir)
     lines = _lines(spark, source_dir)
@@ -162,7 +162,7 @@ def fit_species_tree(spark: SparkSession, source_dir: str, out_dir: str | None =
     labelled = cats.transform(index.transform(valid))
     train = labelled.filter(F.col("u") < 0.7)
     test = labelled.filter(F.col("u") >= 0.7)
-    tree = tree_classifier("features", "label").fit(train)
+    tree = tree_classifier("features", "label", impurity=impurity).fit(train)
     labels = list(index.labels)
     decode = IndexToString(inputCol="prediction", outputCol="predicted_species", labels=labels)
     assembler = VectorAssembler(inputCols=MEASURES, outputCol="raw")
@@ -187,6 +187,14 @@ def species_tree_job(spark: SparkSession, source_dir: str, out_dir: str | None =
     return spark.read.parquet(run.predictions)
 
 
+def species_tree_entropy(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The species tree grown by information gain (entropy impurity) instead
+    of Gini, with the same split, encoders and outputs as the species tree
+    job; its accuracy report sits beside the predictions."""
+    run = fit_species_tree(spark, source_dir, out_dir, job="species_tree_entropy", impurity="entropy")
+    return spark.read.parquet(run.predictions)
+
+
 def prediction_report(spark: SparkSession, source_dir: str, n: int | None = 30) -> DataFrame:
     """The first ``n`` held-out rows by file and line (all if ``n`` is None)."""
     run = fit_species_tree(spark, source_dir, job="prediction_report")

@@ -129,6 +129,7 @@ def test_classifiers_beat_majority(spark, sf001, out_dir):
         (topics.topic_tfidf_logreg, "topic", "predicted_topic"),
         (topics.language_holdout_job, "lang", "predicted_lang"),
         (species.species_tree_job, "species", "predicted_species"),
+        (species.species_tree_entropy, "species", "predicted_species"),
         (species.species_logreg_job, "label", "prediction"),
         (respondents.respondent_tree, "label", "prediction"),
         (respondents.respondent_logreg, "label", "prediction"),
