@@ -201,3 +201,114 @@ ASSEMBLED_RESPONDENTS_SQL = r"""
            label
     FROM respondents
 """
+
+# Upper tail of the chi-square distribution, Q(dof / 2, statistic / 2): the
+# lower-tail series below x = a + 1, the continued fraction above it, as in
+# tessera.functions.stats.
+
+
+def duckdb_chi2_sf(stat: str, dof: str) -> str:
+    a = f"(({dof}) / 2.0)"
+    x = f"(({stat}) / 2.0)"
+    pre = f"(-{x} + {a} * ln({x}) - lgamma({a}))"
+    series = (f"list_sum(list_transform(range(0, 5000), lambda n: "
+              f"exp(-{x} + ({a} + n) * ln({x}) - lgamma({a} + n + 1))))")
+    b = f"({x} + 1 - {a} + 2 * i)"
+    an = f"(-i * (i - {a}))"
+    cf = (f"list_reduce(range(1, 5000), lambda acc, i: {{"
+          f"'c': {b} + {an} / acc.c, "
+          f"'d': 1.0 / ({an} * acc.d + {b}), "
+          f"'h': acc.h * (1.0 / ({an} * acc.d + {b})) * ({b} + {an} / acc.c)}}, "
+          f"{{'c': 1e300::DOUBLE, 'd': (1.0 / ({x} + 1 - {a}))::DOUBLE, 'h': (1.0 / ({x} + 1 - {a}))::DOUBLE}}).h")
+    return (
+        f"CASE WHEN ({dof}) <= 0 OR ({stat}) <= 0 THEN 1.0 "
+        f"WHEN {x} < {a} + 1 THEN greatest(0.0, 1.0 - {series}) "
+        f"WHEN {pre} + ln({cf}) > -745 THEN exp({pre} + ln({cf})) ELSE 0.0 END"
+    )
+
+
+def _chisq_sql(rows: str, slots: list[str]) -> str:
+    """Scores per slot over the relation ``rows`` (with ``label``); each
+    listed expression is one slot."""
+    stacked = " UNION ALL ".join(
+        f"SELECT {i} AS slot, ({e})::DOUBLE AS v, label FROM {rows}" for i, e in enumerate(slots))
+    return rf"""
+    n AS (SELECT count(*) AS n FROM {rows}),
+    lt AS (SELECT label, count(*) AS c FROM {rows} GROUP BY label),
+    nl AS (SELECT count(*) AS k FROM lt),
+    s AS ({stacked}),
+    vt AS (SELECT slot, v, count(*) AS c FROM s GROUP BY slot, v),
+    cells AS (SELECT slot, v, label, count(*) AS o FROM s GROUP BY slot, v, label),
+    fullm AS (
+        SELECT vt.slot, vt.v, vt.c * lt.c / n.n AS e, coalesce(cells.o, 0) AS o
+        FROM vt CROSS JOIN lt CROSS JOIN n
+        LEFT JOIN cells ON cells.slot = vt.slot AND cells.v = vt.v AND cells.label = lt.label),
+    st AS (SELECT slot, sum((o - e) * (o - e) / e) AS stat, count(DISTINCT v) AS nv FROM fullm GROUP BY slot),
+    sc AS (
+        SELECT slot::INTEGER AS slot, nv::INTEGER AS n_values, ((nv - 1) * (nl.k - 1))::INTEGER AS dof,
+               CASE WHEN (nv - 1) * (nl.k - 1) > 0 THEN stat ELSE 0.0 END AS statistic
+        FROM st CROSS JOIN nl),
+    scores AS (
+        SELECT slot, n_values, statistic, dof, {duckdb_chi2_sf("statistic", "dof")} AS p_value FROM sc)"""
+
+
+_COMPLETE_SQL = r"""
+    SELECT resp_id, gender, age, salary, tier, label FROM respondents
+    WHERE gender IS NOT NULL AND age IS NOT NULL AND salary IS NOT NULL AND tier IS NOT NULL
+      AND label IS NOT NULL
+"""
+
+CHISQ_SCORES_SQL = (
+    "WITH r AS (" + _COMPLETE_SQL + "),"
+    + _chisq_sql("r", ["gender", "age", "salary", "tier"])
+    + "\n    SELECT slot, statistic, dof, p_value FROM scores"
+)
+
+BUCKETED_CHISQ_SQL = (
+    "WITH r0 AS (" + _COMPLETE_SQL + r"""),
+    rn AS (SELECT count(*) AS n FROM r0),
+    sv AS (SELECT salary, count(*) AS c FROM r0 GROUP BY salary),
+    cum AS (SELECT salary, sum(c) OVER (ORDER BY salary) AS cc FROM sv),
+    bounds AS (
+        SELECT k, min(salary) AS b FROM cum CROSS JOIN rn CROSS JOIN range(1, 10) t(k)
+        WHERE cc * 10 >= k * rn.n GROUP BY k),
+    r AS (SELECT r0.*, (SELECT count(*) FROM bounds WHERE r0.salary > bounds.b) AS bucket FROM r0),"""
+    + _chisq_sql("r", ["gender", "age", "bucket", "tier"])
+    + "\n    SELECT slot, n_values, statistic, dof, p_value FROM scores"
+)
+
+RESPONDENT_CHISQ_JOB_SQL = (
+    r"""WITH r AS (
+        SELECT resp_id, gender, age, salary, label FROM respondents
+        WHERE gender IS NOT NULL AND age IS NOT NULL AND salary IS NOT NULL AND label IS NOT NULL),"""
+    + _chisq_sql("r", ["gender", "age", "salary"])
+    + r""",
+    best AS (SELECT slot FROM scores ORDER BY p_value ASC, slot ASC LIMIT 1)
+    SELECT r.resp_id, r.label, best.slot AS selected_slot,
+           (CASE best.slot WHEN 0 THEN r.gender::DOUBLE WHEN 1 THEN r.age::DOUBLE ELSE r.salary END)
+           AS selected_value
+    FROM r CROSS JOIN best"""
+)
+
+
+def _selection_sql(chosen: str) -> str:
+    """Per-row kept slots and values, for a ``chosen(slot)`` relation."""
+    return (
+        "WITH r AS (" + _COMPLETE_SQL + "),"
+        + _chisq_sql("r", ["gender", "age", "salary", "tier"])
+        + r""",
+    ranked AS (SELECT slot, p_value, row_number() OVER (ORDER BY p_value ASC, slot ASC) AS rk FROM scores),
+    chosen AS (""" + chosen + r"""),
+    sel AS (SELECT coalesce(list(slot ORDER BY slot), []::INTEGER[]) AS slots FROM chosen)
+    SELECT r.resp_id, r.label, sel.slots AS selected_slots,
+           list_transform(sel.slots, lambda s: CASE s WHEN 0 THEN r.gender::DOUBLE WHEN 1 THEN r.age::DOUBLE
+                                                      WHEN 2 THEN r.salary ELSE r.tier::DOUBLE END) AS selected
+    FROM r CROSS JOIN sel"""
+    )
+
+
+CHISQ_PERCENTILE_SQL = _selection_sql("SELECT slot FROM ranked WHERE rk <= 2")
+CHISQ_FPR_SQL = _selection_sql("SELECT slot FROM ranked WHERE p_value < 0.05")
+CHISQ_FWE_SQL = _selection_sql("SELECT slot FROM ranked WHERE p_value < 0.05 / 4")
+CHISQ_FDR_SQL = _selection_sql(
+    "SELECT slot FROM ranked WHERE rk <= (SELECT coalesce(max(rk), 0) FROM ranked WHERE p_value <= 0.05 * rk / 4)")
