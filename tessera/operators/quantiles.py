@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,11 +29,13 @@ def approx_boundaries(df: DataFrame, col: str, parts: int, accuracy: int = APPRO
     return [float(x) for x in (row["b"] or [])]
 
 
-def _range_id(value: Column, splits: Sequence[float]) -> Column:
-    expr = F.lit(0)
-    for s in splits:
-        expr = expr + F.when(value > F.lit(s), 1).otherwise(0)
-    return expr
+def _with_range_id(df: DataFrame, col: str, splits: Sequence[float], out: str) -> DataFrame:
+    """Contiguous, ordered range numbers by binary search over ``splits``."""
+    if not splits:
+        return df.withColumn(out, F.lit(0))
+    edges = [float("-inf"), *splits, float("inf")]
+    bucketed = Bucketizer(splits=edges, inputCol=col, outputCol=out, handleInvalid="keep").transform(df)
+    return bucketed.withColumn(out, F.col(out).cast("int"))
 
 
 def exact_boundaries(df: DataFrame, col: str, parts: int, values_per_range: int = 200000) -> list[float]:
@@ -47,7 +50,7 @@ def exact_boundaries(df: DataFrame, col: str, parts: int, values_per_range: int
         return []
     n_ranges = min(max(1, d // values_per_range + 1), 4096)
     splits = sorted(set(approx_boundaries(counts, col, n_ranges))) if n_ranges > 1 else []
-    ranged = counts.withColumn("_r", _range_id(F.col(col), splits))
+    ranged = _with_range_id(counts, col, splits, "_r")
     totals = {int(r["_r"]): int(r["t"]) for r in ranged.groupBy("_r").agg(F.sum("c").alias("t")).collect()}
     offsets, run = {}, 0
     for r in sorted(totals):
