@@ -100,16 +100,6 @@ def confusion_counts(df: DataFrame, label: str, prediction: str) -> DataFrame:
     return df.groupBy(label, prediction).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-def majority_share(train: DataFrame, test: DataFrame, label: str) -> float:
-    """Share of test rows carrying the most frequent training label."""
-    top = train.groupBy(label).count().orderBy(F.col("count").desc(), F.col(label)).first()
-    if top is None:
-        return 0.0
-    n = test.count()
-    hits = test.filter(F.col(label).eqNullSafe(F.lit(top[label]))).count()
-    return hits / n if n else 0.0
-
-
 def label_of(index: Column, labels: Sequence[str]) -> Column:
     """The label at a 0-based double index, from an explicit label list."""
     arr = F.array(*[F.lit(x) for x in labels]) if labels else F.array().cast("array<string>")

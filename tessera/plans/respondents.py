@@ -8,15 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.chisq import (
-    chisq_from_cells,
     chisq_scores,
-    label_totals_of,
     select_fdr,
     select_fpr,
     select_fwe,
     select_percentile,
     selected_values,
-    stack_slots,
 )
 from tessera.operators.classify import fit_sized, logistic_regression, tree_classifier
 from tessera.operators.quantiles import (

@@ -55,13 +55,3 @@ def run_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
     """A fresh folder for one run of ``job``."""
     base = out_dir.rstrip("/") if out_dir else f"{shared_root(spark)}/tessera"
     return f"{base}/{job}/{uuid.uuid4().hex}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint`` has a reliable folder to write to."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    folder = f"{shared_root(spark)}/checkpoints"
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder

@@ -1,6 +1,5 @@
 import numpy as np
 import pytest
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from tessera.plans import topics
 from tessera.sources.posts import (
     POST_COLUMNS,
+    accepted_posts,
     current_posts,
     merge_into_current,
     post_rejects,
@@ -47,7 +48,7 @@ def test_merge_in_slices_any_order_and_rerun(spark, data_dir, out_dir):
 def test_rejects_and_accepted_cover_current(spark, sf001):
     cur = current_posts(spark.read.parquet(f"{sf001}/posts.parquet"))
     rejected = post_rejects(cur)
-    accepted = cur.filter(F.col("topic").isNotNull() & F.col("body").isNotNull())
+    accepted = accepted_posts(cur)
     assert rejected.count() + accepted.count() == cur.count()
     reasons = {r["reason"] for r in rejected.select("reason").distinct().collect()}
     assert reasons <= {"null_topic", "null_body"}
