@@ -88,6 +88,20 @@ def merge_into_current(
     )
 
 
+def compact_current(spark: SparkSession, table_dir: str, new_table_dir: str) -> DataFrame:
+    """Write the reduced contents of the table at ``table_dir`` as a single
+    slice of a new table at ``new_table_dir`` and return it.
+
+    Reads of the new table touch one row per post instead of every merged
+    slice. The old table is left as it is; callers switch to the new folder.
+    """
+    current = read_current_table(spark, table_dir)
+    if current is None:
+        raise ValueError(f"no current-posts table at {table_dir}")
+    current.write.mode("overwrite").parquet(f"{new_table_dir}/slice=compacted")
+    return read_current_table(spark, new_table_dir)
+
+
 def post_rejects(current: DataFrame) -> DataFrame:
     """Current posts that cannot serve as labelled training text.
 
