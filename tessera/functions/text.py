@@ -6,6 +6,8 @@ whole-stage code generation on the executors.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,11 +40,11 @@ def tokens(text: Column | str) -> Column:
     return _split_dropping_trailing(F.lower(c), ASCII_SPACE_CLASS)
 
 
-def space_words(text: Column | str) -> Column:
-    """Split at each literal space (U+0020), keeping case and all other
-    white space inside the words."""
+def space_words(text: Column | str, sep: str = " ") -> Column:
+    """Split at each occurrence of the literal ``sep`` (a space by default),
+    keeping case and all other white space inside the words."""
     c = F.col(text) if isinstance(text, str) else text
-    return _split_dropping_trailing(c, " ")
+    return _split_dropping_trailing(c, re.escape(sep))
 
 
 def tokens_sql(text_sql: str) -> str:

@@ -72,9 +72,9 @@ def tokenize(df: DataFrame, col: str, out: str = "tokens") -> DataFrame:
     return df.withColumn(out, tokens(col))
 
 
-def split_words(df: DataFrame, col: str, out: str = "words") -> DataFrame:
-    """Split at each literal space, keeping case."""
-    return df.withColumn(out, space_words(col))
+def split_words(df: DataFrame, col: str, sep: str = " ", out: str = "words") -> DataFrame:
+    """Split at each literal ``sep``, keeping case."""
+    return df.withColumn(out, space_words(col, sep))
 
 
 def hashing_tf(df: DataFrame, col: str, num_features: int = _text.NUM_SLOTS, out: str = "tf") -> DataFrame:
@@ -151,11 +151,14 @@ def vector_index(df: DataFrame, col: str, max_categories: int = 4, out: str | No
     return model, _encode.category_maps_frame(df.sparkSession, model), model.transform(df)
 
 
-def pca_project(spark: SparkSession, df: DataFrame, cols: Sequence[str], k: int = 1, out: str = "pc"):
+def pca_project(spark: SparkSession, df: DataFrame, cols: str | Sequence[str], k: int = 1, out: str = "pc"):
     """Top ``k`` axes (``axis, slot, loading, explained``) and rows with their
-    uncentred projections as an array."""
-    axes, explained = _pca.fit_axes(df, cols, k)
-    return _pca.axes_frame(spark, axes, explained), df.withColumn(out, _pca.project_all(cols, axes))
+    uncentred projections as an array; ``cols`` is a list of numeric columns
+    or the name of a vector column."""
+    wide, names = _slots(df, cols)
+    axes, explained = _pca.fit_axes(wide, names, k)
+    projected = wide.withColumn(out, _pca.project_all(names, axes)).select(*df.columns, out)
+    return _pca.axes_frame(spark, axes, explained), projected
 
 
 # --- chi-square selection ---------------------------------------------------------------------

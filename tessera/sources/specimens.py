@@ -15,6 +15,8 @@ different species. Invalid lines carry a reason: ``too_few_fields`` or
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,11 +32,12 @@ PARSED_COLUMNS = ["file_name", "line_no", "received_at", *MEASURES, "species"]
 REJECT_COLUMNS = ["file_name", "line_no", "received_at", "line", "reason"]
 
 
-def _fields(line: Column) -> Column:
-    # Trailing empty fields are dropped by stripping trailing commas. At most
-    # six pieces are cut: the sixth holds everything after the species, so a
-    # very long tail is never split.
-    return F.split(F.regexp_replace(line, ",+\\z", ""), ",", 6)
+def _fields(line: Column, n_numbers: int = 4, sep: str = ",") -> Column:
+    # Trailing empty fields are dropped by stripping trailing separators. At
+    # most n_numbers + 2 pieces are cut: the last holds everything after the
+    # label, so a very long tail is never split.
+    quoted = re.escape(sep)
+    return F.split(F.regexp_replace(line, f"(?:{quoted})+\\z", ""), quoted, n_numbers + 2)
 
 
 def _number(field: Column) -> Column:
@@ -44,25 +47,34 @@ def _number(field: Column) -> Column:
     return F.when(text != "", text.cast("double"))
 
 
-def with_parsed(df: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add the four measures, the species and a ``reason`` (null when valid).
+def with_parsed(
+    df: DataFrame,
+    line_col: str = "line",
+    names: list[str] | None = None,
+    label: str = "species",
+    sep: str = ",",
+) -> DataFrame:
+    """Add the numbers (``names``, by default the four measures), the label
+    and a ``reason`` (null when valid).
 
     The line is cut into fields by a one-element generator, so a later filter
     on the parse result stays after the cut instead of being copied, with
     the whole parse, down into the scan; the rest is generated code.
     """
-    cut = F.inline(F.array(F.struct(_fields(F.col(line_col)).alias("_fields"))))
+    names = list(names or MEASURES)
+    k = len(names)
+    cut = F.inline(F.array(F.struct(_fields(F.col(line_col), k, sep).alias("_fields"))))
     parsed = df.select("*", cut)
     fields = F.col("_fields")
     n = F.size(fields)
-    numbers = [_number(F.get(fields, i)) for i in range(4)]
+    numbers = [_number(F.get(fields, i)) for i in range(k)]
     any_bad = F.lit(False)
     for x in numbers:
         any_bad = any_bad | x.isNull()
-    reason = F.when(n < 5, F.lit(REASON_TOO_FEW)).when(any_bad, F.lit(REASON_BAD_NUMBER))
-    parts = [F.when(n >= 5, x).alias(name) for name, x in zip(MEASURES, numbers)]
-    species = F.when(n >= 5, F.get(fields, 4)).alias("species")
-    return parsed.select(*df.columns, *parts, species, reason.alias("reason"))
+    reason = F.when(n < k + 1, F.lit(REASON_TOO_FEW)).when(any_bad, F.lit(REASON_BAD_NUMBER))
+    parts = [F.when(n >= k + 1, x).alias(name) for name, x in zip(names, numbers)]
+    lab = F.when(n >= k + 1, F.get(fields, k)).alias(label)
+    return parsed.select(*df.columns, *parts, lab, reason.alias("reason"))
 
 
 def parse_lines(df: DataFrame, strict: bool = False) -> DataFrame:

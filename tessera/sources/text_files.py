@@ -20,21 +20,26 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
         F.input_file_name().alias("file_name"), F.col("value").alias("line"))
 
 
-def scan_labeled_text(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
-    """``length, width, height, lobes`` as doubles and ``label`` (field 5 as
-    written) for every line of the files at ``path``."""
-    parsed = with_parsed(_lines(spark, path))
+def scan_labeled_text(
+    spark: SparkSession, path: str, n_features: int = 4, sep: str = ",", strict: bool = True,
+    names: list[str] | None = None,
+) -> DataFrame:
+    """``n_features`` doubles and ``label`` (the next field, as written) for
+    every line of the files at ``path``. With four features the columns are
+    named ``length, width, height, lobes``, otherwise ``x0, x1, ...``."""
+    cols = names or (MEASURES if n_features == 4 else [f"x{i}" for i in range(n_features)])
+    parsed = with_parsed(_lines(spark, path), names=cols, label="label", sep=sep)
     if strict:
         parsed = parsed.withColumn(
             "reason",
             F.when(F.col("reason").isNotNull(),
                    F.raise_error(F.concat(F.lit("invalid line: "), F.col("line")))),
         )
-    return parsed.filter(F.col("reason").isNull()).select(
-        *MEASURES, F.col("species").alias("label"))
+    return parsed.filter(F.col("reason").isNull()).select(*cols, "label")
 
 
-def scan_rejects(spark: SparkSession, path: str) -> DataFrame:
+def scan_rejects(spark: SparkSession, path: str, n_features: int = 4, sep: str = ",") -> DataFrame:
     """``file_name, line, reason`` for every line that does not parse."""
-    parsed = with_parsed(_lines(spark, path))
+    cols = MEASURES if n_features == 4 else [f"x{i}" for i in range(n_features)]
+    parsed = with_parsed(_lines(spark, path), names=cols, label="label", sep=sep)
     return parsed.filter(F.col("reason").isNotNull()).select("file_name", "line", "reason")

@@ -75,3 +75,23 @@ def test_pipelines_on_specimens(spark, sf001):
     assert report.count() == 30
     axes, projected = api.pca_project(spark, valid, species.MEASURES, 2)
     assert axes.count() == 8 and len(projected.first()["pc"]) == 2
+
+
+def test_scan_other_shapes(spark, out_dir):
+    folder = os.path.join(out_dir, "semi")
+    os.makedirs(folder)
+    # Made-up two-feature lines separated by semicolons.
+    with open(os.path.join(folder, "b.txt"), "w") as fh:
+        fh.write("1.5;2;yes\n3;4;no;extra\n5;;\n")
+    rows = api.scan_labeled_text(spark, folder, n_features=2, sep=";", strict=False).orderBy("x0").collect()
+    assert [(r["x0"], r["x1"], r["label"]) for r in rows] == [(1.5, 2.0, "yes"), (3.0, 4.0, "no")]
+
+
+def test_split_words_separator_and_vector_pca(spark):
+    df = spark.createDataFrame([("a|b||c|",), ("x.y",)], "t string")
+    got = [r["words"] for r in api.split_words(df, "t", "|").collect()]
+    assert got == [["a", "b", "", "c"], ["x.y"]]
+    pts = spark.createDataFrame([([5.4, 4.4],), ([-2.6, -1.6],), ([-3.6, -2.6],), ([2.4, 1.9],), ([-1.6, -2.1],)],
+                                "p array<double>").select(array_to_vector("p").alias("v"))
+    axes, proj = api.pca_project(spark, pts, "v", 1)
+    assert [round(r["pc"][0], 6) for r in proj.collect()] == [6.965295, -3.030086, -4.435517, 3.061018, -2.56071]
