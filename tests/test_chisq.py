@@ -36,6 +36,7 @@ def _brute_chisq(pairs):
 
 
 def test_survey_example(spark):
+    # Made-up survey rows: id, gender, age, monthly salary, label.
     rows = [
         (1, 0.0, 18.0, 4000.0, 1), (2, 0.0, 19.0, 6000.0, 1), (3, 0.0, 22.0, 5000.0, 1),
         (4, 0.0, 28.0, 6000.0, 0), (5, 1.0, 29.0, 7000.0, 0), (6, 1.0, 26.0, 4000.0, 0),

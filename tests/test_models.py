@@ -17,6 +17,7 @@ def test_accuracy_row_and_empty(spark):
 
 
 def test_binary_example_predicts_test_labels(spark):
+    # Made-up points; slot 0 separates the classes.
     train = spark.createDataFrame(
         [(1.0, [0.0, 1.1, 0.1]), (0.0, [2.0, 1.0, -1.0]), (0.0, [2.0, 1.3, 1.0]), (1.0, [0.0, 1.2, -0.5])],
         "label double, x array<double>").select("label", array_to_vector("x").alias("features"))

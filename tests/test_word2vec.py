@@ -8,6 +8,7 @@ from tessera.plans import word_lists
 
 
 def test_mean_vector_counts_unknown_words(spark):
+    # Made-up token lists, with a null element and a null list.
     sentences = spark.createDataFrame(
         [(["a", "b", "c"],), (["b", "c", None],), (None,)], "w array<string>")
     model = fit_word2vec(spark, sentences, "w", seed=1, num_partitions=1)
