@@ -20,7 +20,7 @@ def test_idf_weights_from_document_frequencies(spark):
 
 
 def test_sentences_tfidf(spark):
-    # Three made-up sentences.
+    # Three short example sentences (not real posts).
     rows = [
         (0, "Hi I heard about Spark"),
         (1, "I wish Java could use case classes"),
