@@ -1,8 +1,8 @@
 """Chi-square upper-tail probabilities.
 
-Spark SQL has no gamma-function family, so the p-value of a chi-square
-statistic is computed by a small vectorised helper that runs inside a Pandas
-UDF, one Arrow batch at a time, next to the statistics Spark aggregated.
+``chi2_upper_tail_expr`` is the p-value of a chi-square statistic as a Spark
+SQL column expression, evaluated on the JVM next to the statistics Spark
+aggregated; ``chi2_sf`` is the same computation in plain Python, for checks.
 
 The upper tail is computed directly as the regularised upper incomplete gamma
 function Q(dof / 2, statistic / 2), not as 1 - CDF, so strong dependence gives
@@ -14,10 +14,7 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 _EPS = 1e-16
 _TINY = 1e-300
@@ -77,10 +74,66 @@ def chi2_sf(statistic: float, dof: int) -> float:
     return gamma_upper_regularized(dof / 2.0, max(statistic, 0.0) / 2.0)
 
 
-@F.pandas_udf(T.DoubleType())
-def chi2_upper_tail(statistic: pd.Series, dof: pd.Series) -> pd.Series:
-    """Pandas UDF form of :func:`chi2_sf`."""
-    out = np.empty(len(statistic), dtype="float64")
-    for i, (s, k) in enumerate(zip(statistic.to_numpy(), dof.to_numpy())):
-        out[i] = chi2_sf(float(s), int(k))
-    return pd.Series(out)
+# --- the same tail as a Spark SQL expression ---------------------------------------------
+# Spark SQL has no gamma function, so ln Gamma(z) is the Stirling series after
+# shifting z up by 16 with the recurrence ln Gamma(z) = ln Gamma(z + 1) - ln z.
+# The series and the continued fraction run as ``aggregate`` over a fixed
+# sequence, so the whole tail is evaluated on the JVM with no Python worker.
+
+_SHIFT = 16
+_TERMS = 5000
+
+
+def _lgamma(z: F.Column) -> F.Column:
+    shifted = z + F.lit(float(_SHIFT))
+    log_prod = F.lit(0.0)
+    for k in range(_SHIFT):
+        log_prod = log_prod + F.log(z + F.lit(float(k)))
+    inv = F.lit(1.0) / shifted
+    inv2 = inv * inv
+    stirling = (
+        (shifted - F.lit(0.5)) * F.log(shifted) - shifted + F.lit(0.5 * math.log(2 * math.pi))
+        + inv * (F.lit(1 / 12) - inv2 * (F.lit(1 / 360) - inv2 * (F.lit(1 / 1260) - inv2 * (
+            F.lit(1 / 1680) - inv2 * F.lit(1 / 1188)))))
+    )
+    return stirling - log_prod
+
+
+def chi2_upper_tail_expr(statistic: F.Column, dof: F.Column) -> F.Column:
+    """Q(dof / 2, statistic / 2) as a column expression; 1.0 when dof is 0."""
+    a = dof.cast("double") / F.lit(2.0)
+    x = statistic / F.lit(2.0)
+    pre = -x + a * F.log(x) - _lgamma(a)
+    lower_terms = F.aggregate(
+        F.sequence(F.lit(1), F.lit(_TERMS)),
+        F.struct(F.lit(1.0).alias("term"), F.lit(1.0).alias("total")),
+        lambda acc, n: F.struct(
+            (acc["term"] * x / (a + n.cast("double"))).alias("term"),
+            (acc["total"] + acc["term"] * x / (a + n.cast("double"))).alias("total"),
+        ),
+    )["total"]
+    lower = lower_terms / a * F.exp(pre)
+
+    def b(i):
+        return x + F.lit(1.0) - a + F.lit(2.0) * i.cast("double")
+
+    def an(i):
+        return -i.cast("double") * (i.cast("double") - a)
+
+    start = F.lit(1.0) / (x + F.lit(1.0) - a)
+    cf = F.aggregate(
+        F.sequence(F.lit(1), F.lit(_TERMS)),
+        F.struct(F.lit(1e300).alias("c"), start.alias("d"), start.alias("h")),
+        lambda acc, i: F.struct(
+            (b(i) + an(i) / acc["c"]).alias("c"),
+            (F.lit(1.0) / (an(i) * acc["d"] + b(i))).alias("d"),
+            (acc["h"] * (F.lit(1.0) / (an(i) * acc["d"] + b(i))) * (b(i) + an(i) / acc["c"])).alias("h"),
+        ),
+    )["h"]
+    log_q = pre + F.log(cf)
+    return (
+        F.when((dof <= 0) | (statistic <= 0), F.lit(1.0))
+        .when(x < a + F.lit(1.0), F.greatest(F.lit(0.0), F.lit(1.0) - lower))
+        .when(log_q > F.lit(-745.0), F.exp(log_q))
+        .otherwise(F.lit(0.0))
+    )

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.stats import chi2_upper_tail
+from tessera.functions.stats import chi2_upper_tail_expr
 
 SCORE_COLUMNS = ["slot", "n_values", "statistic", "dof", "p_value"]
 
@@ -79,7 +79,7 @@ def scores_from_values(per_value: DataFrame, label_totals: dict, n: int) -> Data
         "n_values",
         F.when(dof > 0, F.col("statistic")).otherwise(F.lit(0.0)).alias("statistic"),
         dof.alias("dof"),
-    ).withColumn("p_value", chi2_upper_tail(F.col("statistic"), F.col("dof")))
+    ).withColumn("p_value", chi2_upper_tail_expr(F.col("statistic"), F.col("dof")))
 
 
 def chisq_from_cells(cells: DataFrame, label_totals: dict, n: int) -> DataFrame:

@@ -158,3 +158,23 @@ def test_term_chisq_brute_force(spark, sf0001):
         assert r["doc_freq"] == sum(1 for v, _ in pairs if v > 0)
     ps = [r["p_value"] for r in got]
     assert ps == sorted(ps)
+
+
+def test_tail_expression_matches_python_helper(spark):
+    import random
+
+    from tessera.functions.stats import chi2_upper_tail_expr
+
+    rng = random.Random(3)
+    cases = [(2.0, 1), (8.0, 6), (4 / 3, 3), (0.0, 3), (5.0, 0), (10.0, 2), (1000.0, 2), (1300.0, 4),
+             (3000.0, 2), (352.5, 1), (120.1, 63), (96.2, 100)]
+    cases += [(rng.uniform(0, 600), rng.randint(1, 200)) for _ in range(200)]
+    big = [(10000.0, 10000), (rng.uniform(2000, 4000), 3000)]
+    df = spark.createDataFrame(cases + big, "s double, k int")
+    for r in df.select("s", "k", chi2_upper_tail_expr(F.col("s"), F.col("k")).alias("p")).collect():
+        want = chi2_sf(r["s"], r["k"])
+        tol = 1e-12 if r["k"] <= 200 else 1e-10
+        if want < 1e-300:
+            assert r["p"] < 1e-300
+        else:
+            assert r["p"] == pytest.approx(want, rel=tol), (r["s"], r["k"])
