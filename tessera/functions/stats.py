@@ -81,7 +81,9 @@ def chi2_sf(statistic: float, dof: int) -> float:
 # sequence, so the whole tail is evaluated on the JVM with no Python worker.
 
 _SHIFT = 16
-_TERMS = 5000
+# Steps of the series / continued fraction: both converge within a few times
+# sqrt(dof / 2) steps (series terms fall like exp(-n^2 / dof)).
+_MAX_TERMS = 5000
 
 
 def _lgamma(z: F.Column) -> F.Column:
@@ -104,8 +106,9 @@ def chi2_upper_tail_expr(statistic: F.Column, dof: F.Column) -> F.Column:
     a = dof.cast("double") / F.lit(2.0)
     x = statistic / F.lit(2.0)
     pre = -x + a * F.log(x) - _lgamma(a)
+    steps = F.least(F.lit(_MAX_TERMS), (F.lit(60) + F.lit(12) * F.ceil(F.sqrt(a))).cast("int"))
     lower_terms = F.aggregate(
-        F.sequence(F.lit(1), F.lit(_TERMS)),
+        F.sequence(F.lit(1), steps),
         F.struct(F.lit(1.0).alias("term"), F.lit(1.0).alias("total")),
         lambda acc, n: F.struct(
             (acc["term"] * x / (a + n.cast("double"))).alias("term"),
@@ -122,7 +125,7 @@ def chi2_upper_tail_expr(statistic: F.Column, dof: F.Column) -> F.Column:
 
     start = F.lit(1.0) / (x + F.lit(1.0) - a)
     cf = F.aggregate(
-        F.sequence(F.lit(1), F.lit(_TERMS)),
+        F.sequence(F.lit(1), steps),
         F.struct(F.lit(1e300).alias("c"), start.alias("d"), start.alias("h")),
         lambda acc, i: F.struct(
             (b(i) + an(i) / acc["c"]).alias("c"),
@@ -130,10 +133,9 @@ def chi2_upper_tail_expr(statistic: F.Column, dof: F.Column) -> F.Column:
             (acc["h"] * (F.lit(1.0) / (an(i) * acc["d"] + b(i))) * (b(i) + an(i) / acc["c"])).alias("h"),
         ),
     )["h"]
-    log_q = pre + F.log(cf)
+    # exp underflows to 0.0 below about -745, as in the Python helper.
     return (
         F.when((dof <= 0) | (statistic <= 0), F.lit(1.0))
         .when(x < a + F.lit(1.0), F.greatest(F.lit(0.0), F.lit(1.0) - lower))
-        .when(log_q > F.lit(-745.0), F.exp(log_q))
-        .otherwise(F.lit(0.0))
+        .otherwise(F.exp(pre + F.log(cf)))
     )
