@@ -26,7 +26,7 @@ from tessera.sources.posts import (
     post_rejects,
     read_current_table,
 )
-from tessera.plans.text_models import fit_text_classifier, hashed, holdout
+from tessera.plans.text_models import depth_report, fit_text_classifier, hashed, holdout
 from tessera.sources.tables import read_table
 
 SPLIT_SEED = 11
@@ -201,6 +201,14 @@ def topic_tfidf_logreg(spark: SparkSession, source_dir: str, out_dir: str | None
                    "predicted_topic", (0.6, 0.4), SPLIT_SEED, base, "logreg")
 
 
+def topic_tree_depth_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Holdout accuracy of the TF-IDF topic tree for depths 1 to 10, on the
+    split, slot weights and topic index of the topic holdout job, to see
+    where the default depth of 5 stands."""
+    return depth_report(spark, _labelled_docs(spark, source_dir), "post_id", "topic", "body",
+                        (0.7, 0.3), SPLIT_SEED, list(range(1, 11)))
+
+
 def language_holdout_job(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Predict each held-out document's language from TF-IDF of its text with
     a tree; the topic job's recipe over the ``documents`` table."""

@@ -146,3 +146,13 @@ def test_saved_topic_model_scores_per_row(spark, sf0001, out_dir):
     assert out.count() == out.select("post_id").distinct().count()
     labels = {r["topic"] for r in spark.read.parquet(f"{sf0001}/posts.parquet").select("topic").collect()}
     assert {r["predicted_topic"] for r in out.collect()} <= labels
+
+
+def test_depth_report_matches_holdout_at_depth_five(spark, sf0001, out_dir):
+    report = {r["max_depth"]: r for r in topics.topic_tree_depth_report(spark, sf0001).collect()}
+    assert sorted(report) == list(range(1, 11))
+    holdout = topics.topic_holdout_job(spark, sf0001, out_dir)
+    n = holdout.count()
+    correct = holdout.filter(F.col("topic") == F.col("predicted_topic")).count()
+    assert (report[5]["n"], report[5]["correct"]) == (n, correct)
+    assert all(0.0 <= r["accuracy"] <= 1.0 for r in report.values())
