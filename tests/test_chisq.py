@@ -178,3 +178,31 @@ def test_tail_expression_matches_python_helper(spark):
             assert r["p"] < 1e-300
         else:
             assert r["p"] == pytest.approx(want, rel=tol), (r["s"], r["k"])
+
+
+def test_approx_salary_bucket_laws(spark, sf001, out_dir):
+    rows = respondents.approx_salary_buckets(spark, sf001, out_dir).collect()
+    sal = np.array([r["salary"] for r in rows])
+    bucket = np.array([r["bucket"] for r in rows])
+    order = np.argsort(sal, kind="stable")
+    assert np.all(np.diff(bucket[order]) >= 0)
+    for v in np.unique(sal):
+        assert len(set(bucket[sal == v])) == 1
+    n = len(sal)
+    for b in range(10):
+        share = float((bucket == b).mean())
+        single = max(float((sal == v).mean()) for v in np.unique(sal[bucket == b])) if share else 0.0
+        assert 0.08 <= share <= 0.12 or single > 0.02, (b, share)
+    assert n == spark.read.parquet(f"{sf001}/respondents.parquet").filter(F.col("salary").isNotNull()).count()
+
+
+def test_approx_distinct_within_five_percent(spark, data_dir):
+    from tessera.plans import species
+
+    for scale in ("sf0.01", "odd"):
+        src = f"{data_dir}/{scale}"
+        valid = species._valid(spark, src)
+        got = {r["slot"]: r["approx_distinct"] for r in species.approx_distinct_values_specimens(spark, src).collect()}
+        for i, col in enumerate(species.MEASURES):
+            exact = valid.select(col).distinct().count()
+            assert abs(got[i] - exact) <= 0.05 * exact and got[i] >= 1, (scale, col, got[i], exact)
