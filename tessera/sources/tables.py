@@ -9,26 +9,13 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
-# A table stored in few splits is small; this many tasks keep a node busy
-# without cutting it into thousands of tiny tasks on a large cluster.
-MAX_SPREAD = 64
-
-
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """``<source_dir>/<name>.parquet`` as a DataFrame.
+    """``<source_dir>/<name>.parquet`` as a DataFrame, in the splits of its files.
 
     Only the columns and rows a job uses are read: Catalyst pushes the
-    projection and filters into the Parquet scan (and through the
-    repartition below). A table stored as fewer splits than the session has
-    cores, such as a single small file, is spread round-robin over the cores
-    (at most ``MAX_SPREAD`` tasks) so per-row parsing and tokenising run in
-    parallel; a large table already scans as many splits and is left as it is.
+    projection and filters into the Parquet scan.
     """
-    df = spark.read.parquet(table_path(source_dir, name))
-    target = min(spark.sparkContext.defaultParallelism, MAX_SPREAD)
-    if df.rdd.getNumPartitions() < target:
-        df = df.repartition(target)
-    return df
+    return spark.read.parquet(table_path(source_dir, name))
 
 
 def read_schema(spark: SparkSession, source_dir: str, name: str):
