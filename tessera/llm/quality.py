@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.columns import let, packed, words
@@ -129,9 +129,8 @@ def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -
         .groupBy("word_lang")
         .agg(F.count("word").alias("n"), F.expr(f"approx_top_k(word, {rules.common_words}, {rules.tracked_words})").alias("top"))
     )
-    total = counted.agg(F.sum("n").alias("all_words"))
     return (
-        counted.crossJoin(F.broadcast(total))  # one row
+        counted.withColumn("all_words", F.sum("n").over(Window.partitionBy()))  # one row for each language
         .where(F.col("n") >= rules.min_language_share * F.col("all_words"))
         .join(classes, F.col("word_lang").eqNullSafe(F.col("ref_lang")))
         .select(
