@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.tessera.output.dir"
 
@@ -55,3 +55,14 @@ def run_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
     """A fresh folder for one run of ``job``."""
     base = out_dir.rstrip("/") if out_dir else f"{shared_root(spark)}/tessera"
     return f"{base}/{job}/{uuid.uuid4().hex}"
+
+
+def saved(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a fresh folder of ``job`` and read back.
+
+    Later steps then read the stored rows: the plan that made them never runs
+    again, also not after executors are lost.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
