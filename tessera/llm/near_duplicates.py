@@ -7,9 +7,10 @@
 3. Signatures are cut into bands; sets that agree in a band share a bucket. Each bucket
    links its members to its smallest one only, so a bucket of n sets gives n - 1
    candidate edges, not n squared.
-4. Candidate edges are confirmed on the full sets and give groups.
-5. A star can miss a link between two members that both differ from its centre. So sets
-   with candidates that fell into different groups are compared once more, by shared rare
+4. Candidate edges are confirmed on the full sets: first each set's edge to the centre it
+   shares most buckets with, then those edges whose ends are still in different groups.
+5. A star can miss a link between two members that both differ from its centre. So the
+   members of stars that fell into several groups are compared once more, by shared rare
    shingles (two sets with the wanted similarity share one of their rarest ones).
 """
 
@@ -106,10 +107,10 @@ def shingled(docs: DataFrame, rules: NearRules) -> DataFrame:
 
 
 def star_edges(sets: DataFrame) -> DataFrame:
-    """Candidate edges ``a, b`` from each bucket's members to its smallest key."""
+    """Candidate edges from each bucket's smallest key ``a`` to its members ``b``, with the number of shared ``buckets``."""
     members = sets.select("key", "bands").where("n > 0").dropDuplicates(["key"]).select("key", F.explode("bands").alias("bucket"))
     centres = members.groupBy("bucket").agg(F.min("key").alias("centre"), F.count("*").alias("size")).where("size > 1")
-    return members.join(centres, "bucket").where("key != centre").select(F.col("centre").alias("a"), F.col("key").alias("b")).distinct()
+    return members.join(centres, "bucket").where("key != centre").groupBy(F.col("centre").alias("a"), F.col("key").alias("b")).agg(F.count("*").alias("buckets"))
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -119,39 +120,65 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(100 * shared >= percent * (F.size("a_set") + F.size("b_set") - shared)).select("a", "b")
 
 
-def pairs_across_groups(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets in different groups that could still be similar enough.
+def with_groups(edges: DataFrame, groups: DataFrame) -> DataFrame:
+    """The edges with the groups ``a_group, b_group`` of their ends; a node without links is its own group."""
+    a, b = groups.toDF("a", "a_group"), groups.toDF("b", "b_group")
+    joined = edges.join(a, "a", "left").join(b, "b", "left")
+    return joined.withColumns({"a_group": F.coalesce("a_group", "a"), "b_group": F.coalesce("b_group", "b")})
+
+
+def split_stars(edges: DataFrame) -> DataFrame:
+    """``key, group`` of all members of stars with at least two edges and two groups."""
+    split = edges.groupBy("a").agg(F.count("*").alias("n"), F.count_if(F.col("a_group") != F.col("b_group")).alias("cut")).where("n > 1 and cut > 0")
+    members = edges.join(split, "a", "left_semi")
+    return members.select(F.col("a").alias("key"), F.col("a_group").alias("group")).union(members.select("b", "b_group")).distinct()
+
+
+def pairs_across_groups(sets: DataFrame, members: DataFrame, percent: int, rare: int = 8) -> DataFrame:
+    """Pairs ``a, b`` of ``members`` (``key, group``) in different groups that could be similar enough.
 
     Shingles are ordered from rare to common. Two sets with the wanted similarity share
-    one of the first ``n - ceil(percent * n) + 1`` of each. Shingles that no other set has
-    also bound the overlap. For each shared shingle, only the sets outside its largest
-    group are compared with the others.
+    one of the first ``n - ceil(percent * n) + 1`` of each.
+
+    - If they share a rare one, in at most ``rare`` sets, they are found by it. Each entry
+      meets fewer than ``rare`` others.
+    - Else all they share is common, so both must have enough common shingles. Sets that
+      chance edits have split from a large group do not, and never meet its members. For
+      each shingle, only sets outside its largest group are compared with the others.
     """
     share = percent / 100
-    each = sets.select("key", F.explode("shingles").alias("shingle"))
-    common = each.groupBy("shingle").agg(F.count("*").alias("df"))
+    each = sets.join(members, "key").select("key", "group", F.explode("shingles").alias("shingle"))
+    seen = each.groupBy("shingle").agg(F.count("*").alias("df")).where("df > 1")
     ranked = (
-        each.join(common, "shingle")
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_list(F.struct("df", "shingle"))).alias("s"), F.count("*").alias("n"), F.count_if(F.col("df") > 1).alias("known"))
+        each.join(seen, "shingle", "left")
+        .groupBy("key", "group")
+        .agg(
+            F.count("*").alias("n"),
+            F.count("df").alias("known"),
+            F.count_if(F.col("df") > rare).alias("common"),
+            F.sort_array(F.collect_list(F.when(F.col("df") > 1, F.struct("df", "shingle")))).alias("s"),
+        )
         .where(F.col("known") >= share * F.col("n"))
     )
-    prefix = F.slice("s", 1, (F.col("n") - F.ceil(share * F.col("n") - 1e-9) + 1).cast("int"))
-    entries = (
-        ranked.select("key", "n", "known", F.explode(F.filter(prefix, lambda x: x["df"] > 1)["shingle"]).alias("shingle"))
-        .join(groups, F.col("key") == F.col("node"), "left")
-        .select("shingle", "key", "n", "known", F.coalesce("component", "key").alias("group"))
-    )
-    by_group = entries.groupBy("shingle", "group").agg(F.count("*").alias("m"), F.min("n").alias("least"))
-    lists = by_group.groupBy("shingle").agg(F.max_by("group", F.struct("m", "group")).alias("main"), F.min("least").alias("least"), F.count("*").alias("groups")).where("groups > 1")
+    # shingles of one set only come first and are not listed
+    length = F.col("n") - F.ceil(share * F.col("n") - 1e-9) + 1 - (F.col("n") - F.col("known"))
+    prefix = F.slice("s", 1, F.greatest(length, F.lit(0)).cast("int"))
+    entries = ranked.select("key", "group", "n", "known", "common", F.explode(prefix).alias("e")).select("*", "e.*").drop("e")
 
     def reachable(overlap: Column, sizes: Column) -> Column:
         return 100 * overlap >= percent * (sizes - overlap)
 
-    outside = entries.join(lists, "shingle").where((F.col("group") != F.col("main")) & reachable(F.col("known"), F.col("n") + F.col("least")))
-    left = outside.select("shingle", F.col("key").alias("a"), F.col("n").alias("a_n"), F.col("known").alias("a_known"), F.col("group").alias("a_group"))
-    overlap = F.least("known", "a_known")
-    return left.join(entries, "shingle").where((F.col("group") != F.col("a_group")) & reachable(overlap, F.col("n") + F.col("a_n"))).select("a", F.col("key").alias("b")).distinct()
+    def other(side: DataFrame) -> DataFrame:
+        return side.select("shingle", *(F.col(c).alias(f"a_{c}") for c in ("key", "group", "n", "known", "common")))
+
+    def met(left: DataFrame, right: DataFrame, bound: str) -> DataFrame:
+        near = reachable(F.least(F.col(bound), F.col(f"a_{bound}")), F.col("n") + F.col("a_n"))
+        return other(left).join(right, "shingle").where((F.col("group") != F.col("a_group")) & near).select(F.col("a_key").alias("a"), F.col("key").alias("b"))
+
+    scarce, plenty = entries.where(F.col("df") <= rare), entries.where((F.col("df") > rare) & (F.col("common") >= share * F.col("n")))
+    largest = plenty.groupBy("shingle", "group").agg(F.count("*").alias("m")).groupBy("shingle").agg(F.max_by("group", F.struct("m", "group")).alias("main"))
+    outside = plenty.join(largest, "shingle").where("group != main")
+    return met(scarce, scarce, "known").where("a < b").union(met(outside, plenty, "common")).distinct()
 
 
 def near_groups(docs: DataFrame, rules: NearRules = NearRules()) -> tuple[DataFrame, DataFrame]:
@@ -167,9 +194,13 @@ def near_groups(docs: DataFrame, rules: NearRules = NearRules()) -> tuple[DataFr
     candidates = edges.select(F.col("a").alias("key")).union(edges.select("b")).distinct()
     sets = stored.join(candidates, "key", "left_semi").groupBy("key").agg(F.first("shingles").alias("shingles"))
     sets = saved(sets, "near_duplicates")
-    links = saved(confirmed(edges, sets, rules.percent), "near_duplicates")
-    across = pairs_across_groups(sets, connected_components(links), rules.percent)
-    links = links.union(confirmed(saved(across, "near_duplicates"), sets, rules.percent))
+    nearest = edges.groupBy("b").agg(F.max_by("a", F.struct("buckets", "a")).alias("a"))
+    links = saved(confirmed(nearest, sets, rules.percent), "near_duplicates")
+    open_edges = with_groups(edges, connected_components(links)).where("a_group != b_group").join(nearest, ["a", "b"], "left_anti")
+    links = links.union(saved(confirmed(open_edges.select("a", "b"), sets, rules.percent), "near_duplicates"))
+    members = saved(split_stars(with_groups(edges, connected_components(links))), "near_duplicates")
+    across = saved(pairs_across_groups(sets, members, rules.percent), "near_duplicates")
+    links = links.union(saved(confirmed(across, sets, rules.percent), "near_duplicates"))
     ids = stored.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("smallest"))
     named = ids.join(connected_components(links), F.col("key") == F.col("node"), "left").select("key", "smallest", F.coalesce("component", "key").alias("group"))
     smallest = named.groupBy("group").agg(F.min("smallest").alias("component_id"))
