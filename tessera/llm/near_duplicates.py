@@ -7,8 +7,8 @@
 3. Signatures are cut into bands; sets that agree in a band share a bucket. Each bucket
    links its members to its smallest one only, so a bucket of n sets gives n - 1
    candidate edges, not n squared.
-4. Candidate edges are confirmed on the full sets: first each set's edge to the centre it
-   shares most buckets with, then those edges whose ends are still in different groups.
+4. Candidate edges are confirmed on the full sets: for each set the edge to the centre it
+   shares most buckets with, and if that fails to join them, the next best one.
 5. A star can miss a link between two members that both differ from its centre. So the
    members of stars that fell into several groups are compared once more, by shared rare
    shingles (two sets with the wanted similarity share one of their rarest ones).
@@ -98,11 +98,18 @@ def band_keys(shingles: Column, rules: NearRules) -> Column:
 
 
 def shingled(docs: DataFrame, rules: NearRules) -> DataFrame:
-    """``doc_id, n, key, shingles, bands`` of each document; ``key`` names its set."""
+    """``doc_id, n, key, shingles, bands`` of each document; ``key`` names its set.
+
+    The sets are stored with 31 bits of each hash, which tell the shingles of two texts apart.
+    """
     sets = docs.select("doc_id", shingle_set(F.col("text"), rules.width).alias("shingles"))
     folded = F.aggregate("shingles", F.lit(0).cast("long"), lambda a, x: a.bitwiseXOR(x))
     return sets.select(
-        "doc_id", F.size("shingles").cast("long").alias("n"), F.xxhash64(folded, F.size("shingles")).alias("key"), "shingles", band_keys(F.col("shingles"), rules).alias("bands")
+        "doc_id",
+        F.size("shingles").cast("long").alias("n"),
+        F.xxhash64(folded, F.size("shingles")).alias("key"),
+        F.transform("shingles", lambda x: x.bitwiseAND(F.lit(2**31 - 1)).cast("int")).alias("shingles"),
+        band_keys(F.col("shingles"), rules).alias("bands"),
     )
 
 
@@ -127,10 +134,11 @@ def with_groups(edges: DataFrame, groups: DataFrame) -> DataFrame:
     return joined.withColumns({"a_group": F.coalesce("a_group", "a"), "b_group": F.coalesce("b_group", "b")})
 
 
-def split_stars(edges: DataFrame) -> DataFrame:
-    """``key, group`` of all members of stars with at least two edges and two groups."""
-    split = edges.groupBy("a").agg(F.count("*").alias("n"), F.count_if(F.col("a_group") != F.col("b_group")).alias("cut")).where("n > 1 and cut > 0")
-    members = edges.join(split, "a", "left_semi")
+def split_stars(edges: DataFrame, untried: DataFrame) -> DataFrame:
+    """``key, group`` of the members of stars that lie in several groups, unless the star is one edge that was tried."""
+    cut = F.col("a_group") != F.col("b_group")
+    split = edges.groupBy("a").agg(F.count("*").alias("n"), F.count_if(cut).alias("cuts")).where("n > 1 and cuts > 0").select("a")
+    members = edges.join(split.union(untried.where(cut).select("a")), "a", "left_semi")
     return members.select(F.col("a").alias("key"), F.col("a_group").alias("group")).union(members.select("b", "b_group")).distinct()
 
 
@@ -147,11 +155,11 @@ def pairs_across_groups(sets: DataFrame, members: DataFrame, percent: int, rare:
       each shingle, only sets outside its largest group are compared with the others.
     """
     share = percent / 100
-    each = sets.join(members, "key").select("key", "group", F.explode("shingles").alias("shingle"))
+    each = sets.join(members, "key", "left_semi").select("key", F.explode("shingles").alias("shingle"))
     seen = each.groupBy("shingle").agg(F.count("*").alias("df")).where("df > 1")
     ranked = (
         each.join(seen, "shingle", "left")
-        .groupBy("key", "group")
+        .groupBy("key")
         .agg(
             F.count("*").alias("n"),
             F.count("df").alias("known"),
@@ -159,6 +167,7 @@ def pairs_across_groups(sets: DataFrame, members: DataFrame, percent: int, rare:
             F.sort_array(F.collect_list(F.when(F.col("df") > 1, F.struct("df", "shingle")))).alias("s"),
         )
         .where(F.col("known") >= share * F.col("n"))
+        .join(members, "key")
     )
     # shingles of one set only come first and are not listed
     length = F.col("n") - F.ceil(share * F.col("n") - 1e-9) + 1 - (F.col("n") - F.col("known"))
@@ -194,11 +203,14 @@ def near_groups(docs: DataFrame, rules: NearRules = NearRules()) -> tuple[DataFr
     candidates = edges.select(F.col("a").alias("key")).union(edges.select("b")).distinct()
     sets = stored.join(candidates, "key", "left_semi").groupBy("key").agg(F.first("shingles").alias("shingles"))
     sets = saved(sets, "near_duplicates")
-    nearest = edges.groupBy("b").agg(F.max_by("a", F.struct("buckets", "a")).alias("a"))
-    links = saved(confirmed(nearest, sets, rules.percent), "near_duplicates")
-    open_edges = with_groups(edges, connected_components(links)).where("a_group != b_group").join(nearest, ["a", "b"], "left_anti")
-    links = links.union(saved(confirmed(open_edges.select("a", "b"), sets, rules.percent), "near_duplicates"))
-    members = saved(split_stars(with_groups(edges, connected_components(links))), "near_duplicates")
+    links, untried = sets.sparkSession.createDataFrame([], "a long, b long"), edges.withColumns({"a_group": F.col("a"), "b_group": F.col("b")})
+    for _ in range(2):
+        open_edges = untried.where("a_group != b_group").groupBy("b")
+        best = saved(open_edges.agg(F.max_by("a", F.struct("buckets", "a")).alias("a")), "near_duplicates")
+        links = links.union(saved(confirmed(best, sets, rules.percent), "near_duplicates"))
+        groups = connected_components(links)
+        untried = with_groups(untried.select("a", "b", "buckets").join(best, ["a", "b"], "left_anti"), groups)
+    members = saved(split_stars(with_groups(edges, groups), untried), "near_duplicates")
     across = saved(pairs_across_groups(sets, members, rules.percent), "near_duplicates")
     links = links.union(saved(confirmed(across, sets, rules.percent), "near_duplicates"))
     ids = stored.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("smallest"))
