@@ -22,7 +22,11 @@ _MAX_ITER = 100000
 
 
 def _log_prefactor(a: float, x: float) -> float:
-    return -x + a * math.log(x) - math.lgamma(a)
+    if a <= 100:
+        return -x + a * math.log(x) - math.lgamma(a)
+    u = (x - a) / a
+    series = (1 / 12 - (1 / 360 - 1 / (1260 * a * a)) / (a * a)) / a
+    return a * (math.log1p(u) - u) + 0.5 * math.log(a / (2 * math.pi)) - series
 
 
 def gamma_upper_regularized(a: float, x: float) -> float:
@@ -81,9 +85,9 @@ def chi2_sf(statistic: float, dof: int) -> float:
 # sequence, so the whole tail is evaluated on the JVM with no Python worker.
 
 _SHIFT = 16
-# Steps of the series / continued fraction: both converge within a few times
-# sqrt(dof / 2) steps (series terms fall like exp(-n^2 / dof)).
-_MAX_TERMS = 5000
+# The series and the continued fraction both converge within a few times
+# sqrt(dof / 2) steps (series terms fall like exp(-n^2 / dof)), so the number of
+# steps follows from the degrees of freedom.
 
 
 def _lgamma(z: F.Column) -> F.Column:
@@ -105,8 +109,14 @@ def chi2_upper_tail_expr(statistic: F.Column, dof: F.Column) -> F.Column:
     """Q(dof / 2, statistic / 2) as a column expression; 1.0 when dof is 0."""
     a = dof.cast("double") / F.lit(2.0)
     x = statistic / F.lit(2.0)
-    pre = -x + a * F.log(x) - _lgamma(a)
-    steps = F.least(F.lit(_MAX_TERMS), (F.lit(60) + F.lit(12) * F.ceil(F.sqrt(a))).cast("int"))
+    # x^a exp(-x) / Gamma(a). For large a its parts nearly cancel, so they are
+    # taken together: with u = x / a - 1, a (ln(1 + u) - u) remains.
+    u = (x - a) / a
+    inv2 = F.lit(1.0) / (a * a)
+    series = (F.lit(1 / 12) - inv2 * (F.lit(1 / 360) - inv2 * F.lit(1 / 1260))) / a
+    large = a * (F.log1p(u) - u) + F.lit(0.5) * F.log(a) - F.lit(0.5 * math.log(2 * math.pi)) - series
+    pre = F.when(a > 100, large).otherwise(-x + a * F.log(x) - _lgamma(a))
+    steps = (F.lit(60) + F.lit(12) * F.ceil(F.sqrt(a))).cast("int")
     lower_terms = F.aggregate(
         F.sequence(F.lit(1), steps),
         F.struct(F.lit(1.0).alias("term"), F.lit(1.0).alias("total")),

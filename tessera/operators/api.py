@@ -164,10 +164,21 @@ def pca_project(spark: SparkSession, df: DataFrame, cols: str | Sequence[str], k
 # --- chi-square selection ---------------------------------------------------------------------
 
 
+def _vector_size(df: DataFrame, features: str) -> int:
+    """Slots of a vector column, from its metadata or else from its first vector."""
+    size = df.schema[features].metadata.get("ml_attr", {}).get("num_attrs")
+    if size is None:
+        row = df.where(F.col(features).isNotNull()).select(features).first()
+        if row is None:
+            raise ValueError(f"column {features} has no vector and no metadata that tells its size")
+        size = len(row[0])
+    return int(size)
+
+
 def _slots(df: DataFrame, features: str | Sequence[str]) -> tuple[DataFrame, list[str]]:
     if isinstance(features, str):
-        arr = vector_to_array(F.col(features))
-        d = len(df.select(features).first()[0])
+        arr = _vectors.to_array(features)
+        d = _vector_size(df, features)
         names = [f"_f{i}" for i in range(d)]
         return df.select("*", *[F.get(arr, i).alias(n) for i, n in enumerate(names)]), names
     return df, list(features)

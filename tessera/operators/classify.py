@@ -8,10 +8,10 @@ aggregation over the scored rows.
 
 from __future__ import annotations
 
-import math
+import warnings
 from collections.abc import Sequence
 
-from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, LogisticRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,24 +59,16 @@ def logistic_regression(
     )
 
 
-ROWS_PER_FIT_PARTITION = 250_000
+def fit_converged(estimator: LogisticRegression, df: DataFrame) -> LogisticRegressionModel:
+    """Fit on the partitions of ``df``, which is cached for the iterations.
 
-
-def fit_sized(estimator, df: DataFrame, rows_per_partition: int = ROWS_PER_FIT_PARTITION):
-    """Fit an iterative estimator on partitions of at most
-    ``rows_per_partition`` rows.
-
-    Each L-BFGS iteration is a Spark job with one task per partition, so a
-    small training set spread thinly pays the task overhead on every
-    iteration; a large one keeps one task per ``rows_per_partition`` rows.
-    The input is cached once and merged without a shuffle.
+    A fit that ends at its iteration limit is not at the optimum; that is reported as a warning.
     """
     cached = df.persist()
-    n = cached.count()
-    want = max(1, math.ceil(n / rows_per_partition))
-    data = cached.coalesce(want) if want < cached.rdd.getNumPartitions() else cached
-    model = estimator.fit(data)
+    model = estimator.fit(cached)
     cached.unpersist()
+    if model.summary.totalIterations >= estimator.getMaxIter():
+        warnings.warn(f"logistic regression stopped at its limit of {estimator.getMaxIter()} iterations", stacklevel=2)
     return model
 
 

@@ -48,7 +48,7 @@ def exact_boundaries(df: DataFrame, col: str, parts: int, values_per_range: int
     if n == 0:
         counts.unpersist()
         return []
-    n_ranges = min(max(1, d // values_per_range + 1), 4096)
+    n_ranges = d // values_per_range + 1
     splits = sorted(set(approx_boundaries(counts, col, n_ranges))) if n_ranges > 1 else []
     ranged = _with_range_id(counts, col, splits, "_r")
     totals = {int(r["_r"]): int(r["t"]) for r in ranged.groupBy("_r").agg(F.sum("c").alias("t")).collect()}

@@ -20,11 +20,16 @@ def assemble_array(cols: Sequence[str]) -> Column:
 
 def assemble_features(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataFrame:
     """Pack numeric columns into one dense ML vector (null if any is null)."""
-    return df.withColumn(out, array_to_vector(assemble_array(cols)))
+    values = assemble_array(cols)
+    size = {"ml_attr": {"num_attrs": len(cols)}}
+    vector = F.when(values.isNotNull(), array_to_vector(F.coalesce(values, F.array().cast("array<double>"))))
+    return df.withColumn(out, vector.alias(out, metadata=size))
 
 
 def to_array(col: str | Column) -> Column:
-    return vector_to_array(F.col(col) if isinstance(col, str) else col)
+    """A vector column as an array of doubles; null for a null vector."""
+    vector = F.col(col) if isinstance(col, str) else col
+    return F.when(vector.isNotNull(), vector_to_array(vector))
 
 
 def explode_sparse(

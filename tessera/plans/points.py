@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.classify import fit_sized, logistic_regression
+from tessera.operators.classify import fit_converged, logistic_regression
 from tessera.operators.pca import fit_axes, project
 from tessera.operators.vectors import assemble_features
 from tessera.session import run_dir
@@ -29,7 +29,7 @@ def _part(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 def fit_point_model(spark: SparkSession, source_dir: str) -> LogisticRegressionModel:
     """Two-class logistic model with intercept and no penalty, fitted on the
     rows whose set is exactly 'train'."""
-    return fit_sized(logistic_regression("features", "label"), _part(spark, source_dir, "train"))
+    return fit_converged(logistic_regression("features", "label"), _part(spark, source_dir, "train"))
 
 
 def _score(model: LogisticRegressionModel, test: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from tessera.operators.chisq import (
     select_percentile,
     selected_values,
 )
-from tessera.operators.classify import fit_sized, logistic_regression, tree_classifier
+from tessera.operators.classify import fit_converged, logistic_regression, tree_classifier
 from tessera.operators.quantiles import (
     approx_boundaries,
     bucket_of,
@@ -159,7 +159,7 @@ def respondent_logreg(spark: SparkSession, source_dir: str, out_dir: str | None
     rows = rows.withColumn("y", F.col("label").cast("double"))
     train = rows.filter(F.col("part") == "train")
     test = rows.filter(F.col("part") == "test")
-    model = fit_sized(logistic_regression("features", "y"), train)
+    model = fit_converged(logistic_regression("features", "y"), train)
     model.write().save(f"{base}/model")
     from pyspark.ml.functions import vector_to_array
     return model.transform(test).select(
@@ -174,7 +174,7 @@ def logreg_group_rates_respondents(spark: SparkSession, source_dir: str) -> Data
     its fitted probability per gender equals that gender's label rate."""
     rows = _respondents(spark, source_dir).select("gender", "label").dropna()
     rows = assemble_features(rows.withColumn("y", F.col("label").cast("double")), ["gender"], "features")
-    model = fit_sized(logistic_regression("features", "y"), rows)
+    model = fit_converged(logistic_regression("features", "y"), rows)
     b = float(model.intercept)
     w = float(model.coefficients[0])
     groups = rows.groupBy("gender").agg(

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tessera.operators.classify import (
     accuracy,
     confusion_counts,
-    fit_sized,
+    fit_converged,
     logistic_regression,
     tree_classifier,
     tree_nodes,
@@ -255,7 +255,7 @@ def fit_species_logreg(spark: SparkSession, source_dir: str, out_dir: str | None
     base = run_dir(spark, job, out_dir)
     reject_lines(_lines(spark, source_dir)).write.parquet(f"{base}/quarantine")
     rows = _logreg_rows(spark, source_dir).persist()
-    model = fit_sized(logistic_regression(
+    model = fit_converged(logistic_regression(
         "features", "label", family="multinomial", fit_intercept=False, tol=1e-9
     ), rows.filter(F.col("u") < 0.6))
     model.write().save(f"{base}/model")

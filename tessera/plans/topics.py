@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import space_words, tokens
-from tessera.operators.classify import accuracy, fit_sized, logistic_regression
+from tessera.operators.classify import accuracy, fit_converged, logistic_regression
 from tessera.operators.split import seeded_split
 from tessera.operators.text_features import NUM_SLOTS, hashing_tf_long, idf_table, tfidf_long
 from tessera.functions.hashing import utc_instant
@@ -320,8 +320,8 @@ def topic_word2vec_logreg(
     embed = w2v.setInputCol("words").setOutputCol("features")
     index = fit_topic_index(train)
     train_x = index.transform(embed.transform(train)).persist()
-    lr = fit_sized(logistic_regression(
-        "features", "topic_index", family="multinomial", fit_intercept=False, max_iter=100, tol=1e-6
+    lr = fit_converged(logistic_regression(
+        "features", "topic_index", family="multinomial", fit_intercept=False, max_iter=5000, tol=1e-10
     ), train_x)
     train_x.unpersist()
     decode = IndexToString(inputCol="prediction", outputCol="predicted_topic", labels=index.labels)

@@ -17,7 +17,7 @@ from tessera.operators.text_features import (
 from tessera.operators.word2vec import (
     embed_with_table,
     fit_word2vec,
-    mean_vectors,
+    saved_fit,
     vectors_frame,
 )
 from tessera.functions.hashing import utc_instant
@@ -80,8 +80,9 @@ def count_vectorize_new_lists(spark: SparkSession, source_dir: str, out_dir: str
 
 
 def word2vec_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
-    model = fit_word2vec(spark, _lists(spark, source_dir), "words", WORD2VEC_SEED)
-    return vectors_frame(model)
+    """The word vectors that ``word2vec_job`` embeds with."""
+    fit = saved_fit(spark, _lists(spark, source_dir), "words", WORD2VEC_SEED)
+    return spark.read.parquet(f"{fit}/word_vectors")
 
 
 def word2vec_job(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -89,11 +90,10 @@ def word2vec_job(spark: SparkSession, source_dir: str, out_dir: str | None = Non
     write each list's mean vector."""
     base = run_dir(spark, "word2vec_job", out_dir)
     lists = _lists(spark, source_dir)
-    model = fit_word2vec(spark, lists, "words", WORD2VEC_SEED)
-    model.write().save(f"{base}/model")
-    vectors_frame(model).write.parquet(f"{base}/word_vectors")
-    mean_vectors(model, lists.select("list_id", "words"), "words").select(
-        "list_id", "vector").write.parquet(f"{base}/list_vectors")
+    vectors = word2vec_vectors(spark, source_dir)
+    vectors.write.parquet(f"{base}/word_vectors")
+    means = embed_with_table(lists, "list_id", "words", vectors, 3).select("list_id", "vector")
+    lists.select("list_id").join(means, "list_id").write.parquet(f"{base}/list_vectors")
     return spark.read.parquet(f"{base}/list_vectors")
 
 
@@ -106,7 +106,7 @@ def word2vec_embed_new_lists(spark: SparkSession, source_dir: str, out_dir: str
     vectors_frame(model).write.parquet(f"{base}/word_vectors")
     table = spark.read.parquet(f"{base}/word_vectors")
     later = _from(lists).select("list_id", "words")
-    per_list = embed_with_table(later, "list_id", "words", table, 3, model.getVectors().count())
+    per_list = embed_with_table(later, "list_id", "words", table, 3)
     return later.select("list_id").join(per_list, "list_id").select(
         "list_id", "n_tokens", "n_unknown", "vector")
 

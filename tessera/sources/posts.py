@@ -15,7 +15,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from tessera.sources.tables import read_if_present
 
 POST_COLUMNS = ["post_id", "channel_id", "topic", "body", "posted_at", "ingested_at"]
 
@@ -63,11 +64,8 @@ def read_current_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
     The table is a folder of merged slices (``slice=<id>``); reading reduces
     them with the current-version rule, so it is always one row per post.
     """
-    try:
-        stored = spark.read.parquet(table_dir)
-    except AnalysisException:
-        return None
-    return current_posts(stored.select(*POST_COLUMNS))
+    stored = read_if_present(spark, table_dir)
+    return None if stored is None else current_posts(stored.select(*POST_COLUMNS))
 
 
 def merge_into_current(

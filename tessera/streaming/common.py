@@ -15,22 +15,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
+
+from tessera.sources.tables import read_if_present
+
+# Files taken into one micro-batch unless the caller says otherwise, so that a long
+# backlog is worked off in pieces that fit in memory.
+FILES_PER_BATCH = 1000
 
 
 def read_stream(
     spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """A stream over the Parquet files at ``path`` (a folder or a glob)."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(path)
+    files = max_files_per_trigger or FILES_PER_BATCH
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", int(files)).parquet(path)
 
 
 def table_glob(source_dir: str, name: str) -> str:
-    """The files of table ``name`` in a folder of ``<name>.parquet`` tables."""
-    return f"{source_dir.rstrip('/')}/{name}.parquet*"
+    """A pattern that matches table ``name`` in a folder of ``<name>.parquet`` tables, and nothing else.
+
+    A table may be one file, which a stream accepts only as a match of a pattern.
+    """
+    return f"{source_dir.rstrip('/')}/{name}.parque[t]"
 
 
 def batch_path(root: str, batch_id: int) -> str:
@@ -45,18 +51,13 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """All slices written under ``root``, without the ``batch_id`` column;
     an empty table when nothing was written yet."""
-    try:
-        df = spark.read.parquet(root)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-    return df.select(*schema.fieldNames())
+    df = read_if_present(spark, root)
+    return spark.createDataFrame([], schema) if df is None else df.select(*schema.fieldNames())
 
 
 def read_batches_with_id(spark: SparkSession, root: str, columns: list[str]) -> DataFrame | None:
-    try:
-        return spark.read.parquet(root).select("batch_id", *columns)
-    except AnalysisException:
-        return None
+    df = read_if_present(spark, root)
+    return None if df is None else df.select("batch_id", *columns)
 
 
 def start(writer, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:

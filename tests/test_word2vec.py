@@ -18,7 +18,7 @@ def test_mean_vector_counts_unknown_words(spark):
     got = {r["id"]: r["vector"] for r in mean_vectors(model, docs, "w").collect()}
     assert got[1] == pytest.approx([v / 2 for v in vecs["a"]])
     assert got[2] == [0.0, 0.0, 0.0] and got[3] == [0.0, 0.0, 0.0]
-    table = embed_with_table(docs, "id", "w", vectors_frame(model), 3, len(vecs))
+    table = embed_with_table(docs, "id", "w", vectors_frame(model), 3)
     emb = {r["id"]: r for r in table.collect()}
     assert (emb[1]["n_tokens"], emb[1]["n_unknown"]) == (2, 1)
     assert emb[1]["vector"] == pytest.approx(got[1])
@@ -58,3 +58,12 @@ def test_new_lists_unknown_counts(spark, sf0001, out_dir):
         got = by_id[r["list_id"]]
         assert got["n_tokens"] == len(ws)
         assert got["n_unknown"] == sum(1 for w in ws if w not in known)
+
+
+def test_both_jobs_read_one_fit(spark, sf0001, out_dir):
+    vecs = {r["word"]: r["vector"] for r in word_lists.word2vec_vectors(spark, sf0001).collect()}
+    words = {r["list_id"]: r["words"] for r in spark.read.parquet(f"{sf0001}/word_lists.parquet").collect()}
+    for r in word_lists.word2vec_job(spark, sf0001, out_dir).collect():
+        ws = [w for w in (words[r["list_id"]] or []) if w is not None]
+        want = [sum(vecs[w][i] for w in ws) / len(ws) if ws else 0.0 for i in range(3)]
+        assert r["vector"] == pytest.approx(want, rel=1e-9, abs=1e-12)
