@@ -210,7 +210,9 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     near = (F.coalesce(q["class_distance"], F.lit(0.0)) <= rules.max_class_distance) & (
         q["word_distance"].isNull() | (q["word_distance"] <= word_limit)
     )
-    return joined.select("doc", let(words(text), measured).alias("m")).select(
+    # As a generated row, the measures are computed once: a filter on the verdict is not
+    # merged with them into one expression that repeats them for each use.
+    return joined.select("doc", F.explode(F.array(let(words(text), measured))).alias("m")).select(
         "doc", q.withField("base_failed", failed).withField("kept", ~failed & near).alias("quality")
     )
 
