@@ -18,6 +18,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -48,14 +49,23 @@ class TextEncoder:
     """
 
     _RUN = re.compile(r"\s\s|\x1f")
+    # Latin letters, then signs: two tokens at least, whatever they are.
+    _WORD = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ɏ]+)([!-/:-@\[-`{-~]+)")
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.memo = PieceMemo(self.encode_pieces)
+        self.words = PieceMemo(self.encode_words)
+        self.pieces = PieceMemo(self.encode_pieces)
 
     def encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
+        """Ids of pieces, where a word and the signs after it are looked up apart."""
+        split = [m.groups() if (m := self._WORD.fullmatch(p)) else (p,) for p in pieces]
+        known = self.words.look_up(x for parts in split for x in parts)
+        return (b"".join([known[x] for x in parts]) for parts in split)
+
+    def encode_words(self, pieces: list[str]) -> Iterator[bytes]:
         for k in range(0, len(pieces), 5000):
             part = pieces[k : k + 5000]
             found = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
@@ -67,10 +77,16 @@ class TextEncoder:
         if self._RUN.search(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         pieces = text.replace(" ", "\x1f ").replace("\n", "\x1f\n\x1f").split("\x1f")
-        known = self.memo.look_up(pieces)
+        known = self.pieces.look_up(pieces)
         return b"".join([known[p] for p in pieces])
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> TextEncoder:
+    """One encoder for all tasks of a worker, with what it remembers."""
+    return TextEncoder(tokenizer_json)
+
+
 @dataclass(frozen=True)
 class Dictionary:
     """A zstandard dictionary; empty where there was too little to train on."""
@@ -86,9 +102,10 @@ class Dictionary:
 
 
 def train_dictionary(docs: DataFrame, tokenizer_json: str, end: bytes, max_documents: int = 2000, max_bytes: int = 4096, size: int = 64_000) -> Dictionary:
-    """Train on at most ``max_documents`` short documents of up to ``max_bytes``, those with the smallest hash."""
-    short = docs.select("text").where(F.octet_length("text").between(1, max_bytes))
-    texts = short.orderBy(F.xxhash64("text")).limit(max_documents).collect()
+    """Train on at most ``max_documents`` short documents of up to ``max_bytes``, chosen by a hash."""
+    among = max(1, docs.count() // max_documents)
+    chosen = (F.pmod(F.xxhash64("doc_id", "text"), F.lit(among)) == 0) & F.octet_length("text").between(1, max_bytes)
+    texts = docs.where(chosen).select("text").limit(max_documents).collect()
     encoder = TextEncoder(tokenizer_json)
     try:
         return Dictionary(zstandard.train_dictionary(size, [encoder.encode(r["text"]) + end for r in texts]).as_bytes())
@@ -105,7 +122,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int =
     dictionary = train_dictionary(docs, tokenizer_json, end)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer_json)
+        encoder = _encoder(tokenizer_json)
         compressor = zstandard.ZstdCompressor(level=3, dict_data=dictionary.shared())
         part, block = TaskContext.get().partitionId(), 0
         ids: list[int | None] = []
