@@ -51,7 +51,7 @@ class QualityRules:
     min_class_words: int = 50
     max_class_distance: float = 0.25
     min_word_words: int = 30
-    max_word_distance: float = 0.18
+    max_word_distance: float = 0.26
     word_allowance: float = 1.7
     common_words: int = 40
     tracked_words: int = 8192
