@@ -1,11 +1,11 @@
 """Main text of web pages: the maximum-scoring run of words and tags.
 
-A page is read as a sequence in which each word scores 1 and each tag scores
-less than 0. The run with the largest sum is the content region: long
+A page is read as a sequence in which each word scores 1 and each block tag scores
+less than 0; tags inside a line and the words of links score nothing. The run with the largest sum is the content region: long
 stretches of words with few tags between them outweigh the costs, menus and link
 lists do not. A tag costs more the more often it stands outside the article; this
 is learned from the labelled pages, those that mark their article with an
-``article`` or ``main`` element. Elements that never hold article text (menus,
+``article`` or ``main`` element. On such pages the marked element is kept whole. Elements that never hold article text (menus,
 forms, scripts, adverts, reader comments, ...) score nothing and are left out of
 the region's text.
 """
@@ -40,6 +40,8 @@ APART_NAMES = set(
     "masthead menu modal nav navbar navigation newsletter notice popup promo related replies share sharing sidebar signup social sponsor sponsored subscribe widget".split()
 )
 _NAME = re.compile(r"[A-Za-z][a-z]*")
+# Marked elements with fewer words than one in so many of the page's best run are teasers.
+_TEASER = 10
 
 
 @dataclass(frozen=True)
@@ -50,7 +52,8 @@ class PageWeights:
     other: float = 1.0
 
     def cost(self, tag: str) -> float:
-        return self.costs.get(tag.removeprefix("/"), self.other)
+        name = tag.removeprefix("/")
+        return 0.0 if name in INLINE else self.costs.get(name, self.other)
 
 
 class PageReader(HTMLParser):
@@ -61,14 +64,18 @@ class PageReader(HTMLParser):
         self.items: list[tuple[str, str | None]] = []
         self.article = 0  # open article elements
         self.inside: list[bool] = []  # for each item, whether it stands in an article
+        self.marked: list[tuple[str, int, int]] = []  # article and main elements: tag, first item and the one after the last
         self.apart: str | None = None  # the open element whose text is left out
         self.depth = 0
         self.held: list[tuple[str, str | None]] = []
+        self.starts: list[tuple[str, int]] = []  # open article and main elements
         self.feed(html)
         self.close()
         if self.apart:  # it never ends, so it was no real part of the page
             for item in self.held:
                 self.add(*item)
+        while self.starts:
+            self.marked.append((*self.starts.pop(), len(self.items)))
 
     def add(self, tag: str, text: str | None) -> None:
         self.items.append((tag, text))
@@ -92,6 +99,7 @@ class PageReader(HTMLParser):
                 return
         if tag in ("article", "main"):
             self.article += 1
+            self.starts.append((tag, len(self.items)))
         self.add(tag, None)
         if self.stands_apart(tag, attrs):
             self.apart, self.depth = tag, 1
@@ -109,6 +117,8 @@ class PageReader(HTMLParser):
             return
         if tag in ("article", "main"):
             self.article = max(0, self.article - 1)
+            if self.starts:
+                self.marked.append((*self.starts.pop(), len(self.items)))
         self.add("/" + tag, None)
 
     def leave(self) -> None:
@@ -137,18 +147,60 @@ def best_run(scores: list[float]) -> tuple[int, int]:
     return found
 
 
+def item_scores(items: list[tuple[str, str | None]], weights: PageWeights) -> list[float]:
+    """Words count 1 each, those of links nothing, and tags their cost."""
+    scores, link = [], None
+    for i, (tag, text) in enumerate(items):
+        scores.append(float(len(text.split())) if text is not None else -weights.cost(tag))
+        if tag == "a":
+            link = i
+        elif tag == "/a" and link is not None:
+            scores[link:i] = [min(s, 0.0) for s in scores[link:i]]
+            link = None
+    return scores
+
+
+def content_region(page: PageReader, weights: PageWeights) -> tuple[int, int, bool]:
+    """First item of the content, the one after its last, and whether only marked elements count.
+
+    The best run is widened to whole lines. Where a page marks its content, the run is
+    sought there and each article it touches is kept whole, or the main element if it touches none.
+    Marked elements that the rest of the page outweighs by far are teasers, not the content.
+    """
+    items, scores = page.items, item_scores(page.items, weights)
+    start, end = best_run(scores)
+    if page.marked:
+        first, last = best_run([s if inside else min(s, 0.0) for s, inside in zip(scores, page.inside, strict=True)])
+        touched = [m for m in page.marked if m[1] < last and first < m[2]] or page.marked
+        kept = [m for m in touched if m[0] == "article"] or touched
+        first, last = min([m[1] for m in kept] + [first] * (first < last)), max([m[2] for m in kept] + [last])
+        words = sum(len(text.split()) for (_, text), inside in zip(items[first:last], page.inside[first:last], strict=True) if text and inside)
+        if words and _TEASER * words >= sum(scores[start:end]):
+            return first, last, True
+    if start < end:
+        while start and in_line(items[start - 1]):
+            start -= 1
+        while end < len(items) and in_line(items[end]):
+            end += 1
+    return start, end, False
+
+
+def in_line(item: tuple[str, str | None]) -> bool:
+    """Whether an item continues the line around it."""
+    return item[1] is not None or item[0].removeprefix("/") in INLINE
+
+
 def main_text(html: str, weights: PageWeights) -> str:
     """The blocks of the content region, one on each line."""
-    items = PageReader(html).items
-    scores = [-weights.cost(tag) if text is None else float(len(text.split())) for tag, text in items]
-    start, end = best_run(scores)
+    page = PageReader(html)
+    start, end, marked = content_region(page, weights)
     blocks, line = [], []
-    for tag, text in [*items[start:end], ("/p", None)]:
-        if text is not None:
-            line.append(text)
-        elif tag.removeprefix("/") not in INLINE:
+    for item, inside in [*zip(page.items[start:end], page.inside[start:end], strict=True), (("/p", None), True)]:
+        if not in_line(item):
             blocks.append(" ".join("".join(line).split()))
             line = []
+        elif item[1] and (inside or not marked):
+            line.append(item[1])
     return "\n".join(b for b in blocks if b)
 
 
@@ -161,11 +213,12 @@ def tag_counts(html: str) -> Counter[tuple[str, bool]]:
     return Counter((tag if tag in known else "other", i) for (tag, text), i in zip(page.items, page.inside, strict=True) if text is None and not tag.startswith("/"))
 
 
-def learn_weights(pages: DataFrame, least_cost: float = 0.1, most_cost: float = 8.0) -> PageWeights:
+def learn_weights(pages: DataFrame, least_cost: float = 0.1, most_cost: float = 3.0) -> PageWeights:
     """Tag costs from all labelled pages of ``pages`` (column ``html``).
 
     A tag costs twice the log-odds of its element standing outside the article, within the
-    two limits.
+    two limits. The upper one is low, since pages of one layout may have no list or table in
+    their articles where others do.
     The counts have one row for each known tag and side.
     """
 

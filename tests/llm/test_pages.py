@@ -32,6 +32,28 @@ def test_pages_made_up_for_the_test(page, text):
     assert main_text(page, PLAIN) == text
 
 
+MENU = "<div><ul>" + "<li><a href=x>menu entry</a>" * 8 + "</ul></div>"
+LISTED = "<ul>" + "<li>short item</li>" * 5 + "</ul>"
+LINKED = " ".join(f"<a href=x>link{i}</a> and eight more words in the same line" for i in range(8))
+# As learned from pages whose articles hold paragraphs only.
+NARROW = PageWeights({t: 3.0 for t in ("html", "body", "ul", "li", "a", "div", "table", "tr", "td")} | {"p": 0.1, "article": 0.1}, 3.0)
+
+
+@pytest.mark.parametrize("mark", ["article", "main", "div"])
+def test_articles_with_links_lists_tables_and_divs(mark):
+    """Made-up pages whose articles hold tags that stood outside all articles so far."""
+    parts = [f"<p>{BODY}</p>", LISTED, f"<p>{LINKED}</p>", "<table><tr><td>one<td>two</table>", f"<div>{BODY}</div>", f"<p>{BODY} <a href=x>last link</a></p>"]
+    lines = [BODY, *["short item"] * 5, re.sub("<.*?>", "", LINKED), "one", "two", BODY, f"{BODY} last link"]
+    assert main_text(f"<body>{MENU}<{mark}>{''.join(parts)}</{mark}>{MENU}", NARROW) == "\n".join(lines)
+
+
+def test_marked_articles_are_whole():
+    """Made-up pages: a list may end an article, and a small teaser is not the content."""
+    page = f"<div>{BODY} {BODY}</div><article><p>{BODY}</p>{LISTED}</article>"
+    assert main_text(page, NARROW) == "\n".join([BODY, *["short item"] * 5])
+    assert main_text(f"<div>{BODY}</div><article><a href=x>More</a></article>", NARROW).startswith(BODY)
+
+
 def test_odd_rows(spark):
     schema = "page_id long, url string, html string, text int, page string"
     rows = [(1, None, None, 1, "x"), (1, None, None, 1, "x"), (None, "u", f"<p>{BODY}", None, None)]
