@@ -7,17 +7,19 @@ lists do not. A tag costs more the more often it stands outside the article; thi
 is learned from the labelled pages, those that mark their article with an
 ``article`` or ``main`` element. On such pages the marked element is kept whole. Elements that never hold article text (menus,
 forms, scripts, adverts, reader comments, ...) score nothing and are left out of
-the region's text.
+the region's text, unless they are wrapped around an article or most of the page.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from bisect import bisect
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +36,9 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 BLOCKS = set("address article aside blockquote body dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header html label li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 # Elements that never hold article text.
 APART = set("aside audio button canvas dialog fieldset footer form iframe label nav noscript object option script select style svg template textarea title video".split())
+# Those of them whose content is no running text at all.
+WORDLESS = set("audio button canvas iframe label noscript object option script select style svg template textarea title video".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 # Names of page parts in class, id and role attributes that say the same.
 APART_NAMES = set(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus footer login "
@@ -65,17 +70,14 @@ class PageReader(HTMLParser):
         self.article = 0  # open article elements
         self.inside: list[bool] = []  # for each item, whether it stands in an article
         self.marked: list[tuple[str, int, int]] = []  # article and main elements: tag, first item and the one after the last
-        self.apart: str | None = None  # the open element whose text is left out
-        self.depth = 0
-        self.held: list[tuple[str, str | None]] = []
-        self.starts: list[tuple[str, int]] = []  # open article and main elements
+        self.open: dict[str, list[int]] = {}  # first items of the open elements of each tag
+        self.ends: dict[int, int] = {}  # last item of each element by its first
+        self.apart: list[int] = []  # first items of elements that seem to hold no article text
         self.feed(html)
         self.close()
-        if self.apart:  # it never ends, so it was no real part of the page
-            for item in self.held:
-                self.add(*item)
-        while self.starts:
-            self.marked.append((*self.starts.pop(), len(self.items)))
+        self.marked = [(tag, i, self.ends.get(i, len(self.items) - 1) + 1) for tag, i, _ in self.marked]
+        self.leave_out([i for i in self.apart if self.items[i][0] in WORDLESS])
+        self.leave_out([i for i in self.apart if self.items[i][0] not in WORDLESS], wrappers=True)
 
     def add(self, tag: str, text: str | None) -> None:
         self.items.append((tag, text))
@@ -86,23 +88,23 @@ class PageReader(HTMLParser):
             return False
         if tag in APART or (tag == "header" and not self.article):
             return True
-        names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
+        # ids of headings, and of all in an article, are made from its text
+        named = ("class", "role") if self.article or tag in HEADINGS else ("class", "id", "role")
+        names = " ".join(v for k, v in attrs if k in named and v)
         return not APART_NAMES.isdisjoint(n.lower() for n in _NAME.findall(names))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.apart:
-            if tag == self.apart and tag in ("p", "li"):  # their end tags may be missing
-                self.leave()
-            else:
-                self.depth += tag == self.apart
-                self.held.append((tag, None))
-                return
+        here = len(self.items)
+        if tag in ("p", "li") and self.open.get(tag):  # their end tags may be missing
+            self.ends[self.open[tag].pop()] = here - 1
+        if self.stands_apart(tag, attrs):
+            self.apart.append(here)
         if tag in ("article", "main"):
             self.article += 1
-            self.starts.append((tag, len(self.items)))
+            self.marked.append((tag, here, here))
+        if tag not in VOID:
+            self.open.setdefault(tag, []).append(here)
         self.add(tag, None)
-        if self.stands_apart(tag, attrs):
-            self.apart, self.depth = tag, 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -110,30 +112,35 @@ class PageReader(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
-        if self.apart:
-            self.depth -= tag == self.apart
-            if not self.depth:
-                self.leave()
-            return
         if tag in ("article", "main"):
             self.article = max(0, self.article - 1)
-            if self.starts:
-                self.marked.append((*self.starts.pop(), len(self.items)))
+        if self.open.get(tag):
+            self.ends[self.open[tag].pop()] = len(self.items)
         self.add("/" + tag, None)
 
-    def leave(self) -> None:
-        for tag, text in self.held:
-            if text is None:
-                self.add(tag, None)
-        self.add("/" + self.apart, None)
-        self.apart, self.held = None, []
-
     def handle_data(self, data: str) -> None:
-        if self.apart:
-            self.held.append(("", data))
-        elif data:
+        if data:
             self.add("", data)
 
+    def leave_out(self, starts: list[int], wrappers: bool = False) -> None:
+        """Empties the texts of elements; with ``wrappers``, not of those around an article or most words of the page.
+
+        An element that never ends was no real part of the page and stays.
+        """
+        if not starts:
+            return
+        words = list(accumulate((len(text.split()) if text else 0 for _, text in self.items), initial=0))
+        marks = [i for _, i, _ in self.marked]
+        done = 0
+        for i in starts:
+            end = self.ends.get(i)
+            if i < done or end is None:
+                continue
+            if wrappers and (2 * (words[end] - words[i]) > words[-1] or bisect(marks, end) > bisect(marks, i)):
+                continue
+            self.items[i:end] = [(tag, text and "") for tag, text in self.items[i:end]]
+            done = end
+
 
 def best_run(scores: list[float]) -> tuple[int, int]:
     """Start and end of the run with the largest sum; an empty run if none is above 0."""

@@ -54,6 +54,20 @@ def test_marked_articles_are_whole():
     assert main_text(f"<div>{BODY}</div><article><a href=x>More</a></article>", NARROW).startswith(BODY)
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        (f"<div class='with-sidebar'><div class=sidebar>{BODY}</div><article><p>{BODY}</article></div>", BODY),
+        (f"<form id=login><div class=menu>x y</div><p>{BODY}</p><script>{BODY} {BODY}</script></form>", BODY),
+        (f"<article><h2 id=login>Log in</h2><p>{BODY}</p><section id=cookies><p>About cookies</p></section></article>", f"Log in\n{BODY}\nAbout cookies"),
+        (f"<h1 id=share>Shares</h1><p>{BODY}</p><div id=share>Share this</div>", f"Shares\n{BODY}"),
+    ],
+)
+def test_wrappers_and_content_ids_stay(page, text):
+    """Pages made up for the test."""
+    assert main_text(page, PLAIN) == text
+
+
 def test_odd_rows(spark):
     schema = "page_id long, url string, html string, text int, page string"
     rows = [(1, None, None, 1, "x"), (1, None, None, 1, "x"), (None, "u", f"<p>{BODY}", None, None)]
