@@ -8,7 +8,7 @@ word. The model is counted on all documents.
 Restored words are scored by their shares of toxic documents in a labelled sample: whole
 words and their beginnings, which also catch inflected forms never seen with a label.
 A document's score rests on its two worst words, mostly on the second, since one suspicious
-word is often chance.
+word is often chance. A word seen often and nearly always in toxic documents counts alone.
 """
 
 from __future__ import annotations
@@ -46,6 +46,8 @@ class ToxicityRules:
 
     ``doubt`` is the number of average documents added to the counts of each feature, so that few
     sightings prove little. Beginnings have ``prefixes`` letters. Documents are rejected from ``limit`` on.
+    A whole word, not a beginning, whose share of toxic documents reaches ``sure`` despite the doubt is
+    enough alone: that takes about 30 sightings, all of them toxic.
     """
 
     max_labelled: int = 20_000
@@ -53,6 +55,7 @@ class ToxicityRules:
     doubt: float = 12.0
     prefixes: tuple[int, ...] = (4, 5, 6)
     limit: float = 0.3
+    sure: float = 0.75
 
 
 def letter_model(docs: DataFrame) -> np.ndarray:
@@ -203,13 +206,18 @@ def score_toxicity(text: Column, model: ToxicityModel) -> Column:
             word = restorer.restore(piece)
             return max((shares.get(f, 0.0) for f in features(word, prefixes)), default=0.0), word
 
+        def score(worst: list[tuple[float, str]], words: set[tuple[float, str]]) -> float:
+            alone = max((shares.get(word, 0.0) for _, word in words), default=0.0)
+            return alone if alone >= model.rules.sure else sum(x * share for x, (share, _) in zip(_WORST_TWO, worst, strict=False))
+
         known = PieceMemo(lambda pieces: map(judge, pieces))
         rows = []
         for t in texts:
             pieces = set(restorer.pieces(t.as_py() or ""))
             found = known.look_up(pieces)
-            worst = heapq.nlargest(2, {found[p] for p in pieces if found[p][0]})
-            rows.append((sum(x * share for x, (share, _) in zip(_WORST_TWO, worst, strict=False)), [word for _, word in worst]))
+            words = {found[p] for p in pieces if found[p][0]}
+            worst = heapq.nlargest(2, words)
+            rows.append((score(worst, words), [word for _, word in worst]))
         return pa.StructArray.from_arrays([pa.array([s for s, _ in rows], pa.float64()), pa.array([w for _, w in rows], pa.list_(pa.string()))], ["score", "words"])
 
     return scored(text)

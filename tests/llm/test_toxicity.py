@@ -58,6 +58,15 @@ def test_odd_rows_and_disguises(spark):
     assert learn_toxicity(none, labels.limit(0)).shares == {}
 
 
+def test_one_word_is_enough_if_sure(spark):
+    """'moron' is in 60 toxic rows and no clean one, 'twit' in 6; the texts are made up."""
+    rows = [(i, f"row{i} text{i} {'moron' if i % 4 == 0 else ''} {'twit' if i % 40 == 0 else ''}", 1, "x") for i in range(240)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(240)], "doc_id long, toxic int")
+    new = [(1000, "what a moron", 1, "x"), (1001, "what a twit", 1, "x")]
+    kept = {r.doc_id for r in without_toxic_documents(spark.createDataFrame(rows + new, SCHEMA), labels).collect()}
+    assert 1000 not in kept and 1001 in kept
+
+
 def test_held_out_labels(spark, data_dir):
     """On labels never learned from, nearly all toxic documents are found and clean ones left alone."""
     rows = document_toxicity(spark, f"{data_dir}/sf0.1").join(spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet"), "doc_id").where("held_out")
