@@ -7,18 +7,19 @@ large Jensen-Shannon distance and is rejected. Short texts have noisy
 histograms, so each distance counts only from a minimum length on.
 
 Everything runs as Spark SQL expressions inside one row; only the references
-are aggregated, and they are small: a language needs a fixed share of all words
-to get one, which bounds their number.
+are aggregated. A language with too little text to tell what is usual in it is
+compared with a reference pooled over all documents, so every text is judged.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.columns import let, packed, words
+from tessera.session import saved
 from tessera.sources.tables import read_table
 
 # Character classes; what matches none of them counts as "other".
@@ -41,8 +42,8 @@ class QualityRules:
     word histogram of ``n`` words strays from its language by chance alone, by about
     ``1 / sqrt(n)``; ``word_allowance / sqrt(n)`` is added to its limit.
     ``common_words`` is the size of a language's word histogram, counted with
-    ``tracked_words`` counters; a language with less than ``min_language_share`` of
-    all words has no reference and its documents pass both comparisons.
+    ``tracked_words`` counters; a language with fewer than ``min_language_words`` words is
+    compared with the pooled reference.
     """
 
     min_words: int = 10
@@ -55,7 +56,7 @@ class QualityRules:
     word_allowance: float = 1.7
     common_words: int = 40
     tracked_words: int = 8192
-    min_language_share: float = 0.002
+    min_language_words: int = 2000
 
 
 def repeated_window_words(w: Column, width: int) -> Column:
@@ -112,34 +113,37 @@ def js_distance(pairs: Column) -> Column:
     return F.sqrt(F.greatest(total / 2, F.lit(0.0)))
 
 
-def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Per language, shares of character classes and of the most common words.
+def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> tuple[DataFrame, DataFrame]:
+    """Shares of character classes and of the most common words, by language and pooled.
 
-    Returns ``ref_lang, class_shares array<double>, common array<string>,
-    common_shares array<double>``. The row count is at most ``1 / min_language_share``.
+    Returns ``(own, pooled)``: ``ref_lang`` and ``own``, for each language with enough words, and
+    one row ``pooled`` over all documents. Both are structs of ``class_shares array<double>,
+    common array<string>, common_shares array<double>``.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    classes = (
-        docs.select(F.col("lang").alias("ref_lang"), class_counts(text).alias("c"))
-        .groupBy("ref_lang")
-        .agg(F.array(*(F.sum(F.col("c")[i]) for i in range(len(CHARACTER_CLASSES) + 1))).alias("c"))
-    )
+    sums = F.array(*(F.sum(F.col("c")[i]) for i in range(len(CHARACTER_CLASSES) + 1))).alias("c")
+    classes = docs.select(F.col("lang").alias("ref_lang"), class_counts(text).alias("c")).groupBy("ref_lang").agg(sums)
     counted = (
         docs.select(F.col("lang").alias("word_lang"), F.explode(words(F.lower("text"))).alias("word"))
         .groupBy("word_lang")
-        .agg(F.count("word").alias("n"), F.expr(f"approx_top_k(word, {rules.common_words}, {rules.tracked_words})").alias("top"))
-    )
-    return (
-        counted.withColumn("all_words", F.sum("n").over(Window.partitionBy()))  # one row for each language
-        .where(F.col("n") >= rules.min_language_share * F.col("all_words"))
-        .join(classes, F.col("word_lang").eqNullSafe(F.col("ref_lang")))
-        .select(
-            "ref_lang",
-            let(F.aggregate("c", F.lit(0.0), lambda a, x: a + x), lambda s: F.transform("c", lambda x: x / s)).alias("class_shares"),
-            F.transform("top", lambda x: x["item"]).alias("common"),
-            F.transform("top", lambda x: x["count"] / F.col("n")).alias("common_shares"),
-        )
+        .agg(F.count("word").alias("n"), F.expr(f"approx_top_k_accumulate(word, {rules.tracked_words})").alias("seen"))
     )
+    stored = saved(counted.join(classes, F.col("word_lang").eqNullSafe(F.col("ref_lang"))).drop("word_lang"), "quality")
+
+    def reference(name: str) -> Column:
+        top = F.expr(f"approx_top_k_estimate(seen, {rules.common_words})")
+        return let(
+            top,
+            lambda t: F.struct(
+                let(F.aggregate("c", F.lit(0.0), lambda a, x: a + x), lambda s: F.transform("c", lambda x: x / s)).alias("class_shares"),
+                F.transform(t, lambda x: x["item"]).alias("common"),
+                F.transform(t, lambda x: x["count"] / F.col("n")).alias("common_shares"),
+            ),
+        ).alias(name)
+
+    own = stored.where(F.col("n") >= rules.min_language_words).select("ref_lang", reference("own"))
+    everything = stored.groupBy(F.lit("all")).agg(F.sum("n").alias("n"), F.expr(f"approx_top_k_combine(seen, {rules.tracked_words})").alias("seen"), sums)
+    return own, everything.where("n > 0").select(reference("pooled"))
 
 
 def word_pairs(w: Column, common: Column, shares: Column) -> Column:
@@ -172,8 +176,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
     Returns ``doc`` (the input row as a struct) and ``quality``, a struct of
     ``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words`` (long),
-    ``class_distance, word_distance`` (double, null where the text is too short or
-    its language has no reference), ``base_failed`` and ``kept`` (boolean).
+    ``class_distance, word_distance`` (double, null where the text is too short), ``base_failed`` and ``kept`` (boolean).
 
     ``base_failed``: fewer than ``min_words`` words, or more than
     ``max_repeat_percent`` of them in repeated windows. A null text counts as one
@@ -181,8 +184,14 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     Repeated rows are judged alike and all returned; an empty table gives no rows.
     """
     text = F.coalesce(F.col("doc.text"), F.lit(""))
-    references = F.broadcast(language_references(docs.select("text", "lang"), rules))
-    joined = packed(docs).join(references, F.col("doc.lang").eqNullSafe(F.col("ref_lang")), "left")
+    own, pooled = language_references(docs.select("text", "lang"), rules)
+    joined = (
+        packed(docs)
+        .join(own, F.col("doc.lang").eqNullSafe(F.col("ref_lang")), "left")
+        .join(F.broadcast(pooled), F.lit(True), "left")  # one row
+        .select("doc", F.coalesce("own", "pooled").alias("r"))
+        .select("doc", "r.*")
+    )
 
     def measured(w: Column) -> Column:
         n = F.size(w)

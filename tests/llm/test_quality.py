@@ -69,6 +69,17 @@ def test_noise_is_far_from_its_language(spark):
     assert 100 not in kept and len(kept) == 60
 
 
+def test_languages_with_little_text_are_compared(spark):
+    """Made-up noise is rejected in a language of its own, with or without a name, like in a common one."""
+    pick = random.Random(6)
+    common = "the of and to a in is that it was for on are with as his they be at one".split()
+    rows = [(i, " ".join(pick.choice([pick.choice(common), f"word{pick.random():.6f}"]) for _ in range(120)), "en", "s", "", 0) for i in range(60)]
+    noise = [(100 + i, " ".join(f"XK{j}Z!! |" for j in range(120)), lang, "s", "", 0) for i, lang in enumerate(["en", "xx", None])]
+    judged = judge_quality(spark.createDataFrame(rows + noise, SCHEMA)).select("doc.doc_id", "quality.*").collect()
+    assert {r.doc_id for r in judged if r.kept} == set(range(60))
+    assert all(r.class_distance is not None and r.word_distance is not None for r in judged)
+
+
 def test_labelled_quality(spark, sf001):
     """Nearly all rows labelled good are kept and nearly all others rejected."""
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
