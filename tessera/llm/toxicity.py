@@ -33,8 +33,9 @@ from tessera.sources.tables import read_table
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "li", "+": "t", "(": "c", "€": "e"}
 _LETTERS = 27  # a to z, and 0 for everything else
 _CODES = np.array([b - 96 if 97 <= b <= 122 else b - 64 if 65 <= b <= 90 else 0 for b in range(256)], np.int32)
-_SPACED = re.compile(r"(?<!\S)\S(?: \S){3,}(?!\S)")
-_SPACED_SOMEWHERE = re.compile(r" \S \S ")
+_SPACED = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
+_SPACED_SOMEWHERE = re.compile(r" \S \S(?!\S)")
+_GAP = "\0"  # between spaced letters, where a word may end
 _WORST_TWO = (0.1, 0.9)
 _END = re.compile(r"[^\w]+$|_+$")
 _START = re.compile(r"^[^\w@$€]+")
@@ -87,18 +88,20 @@ class Restorer:
 
     def choices(self, sign: str, length: int) -> list[str]:
         """What a run of one sign may stand for."""
+        if sign == _GAP:
+            return ["", " "]
         letters = sign if sign.isalpha() else LOOKALIKES.get(sign, "")
         if not letters:
             return [""]  # a separator
-        return [x * n for x in letters for n in ((1, 2) if length > 2 else (length,))]
+        return [x * n for x in letters for n in ((1, 2) if length > 1 else (1,))]
 
     def decode(self, word: str) -> str:
         """The likeliest path through the choices of each run of signs."""
-        best = {(0, 0): (0.0, "")}
+        best: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
         runs = [(m[1], m.end() - m.start()) for m in re.finditer(r"(.)\1*", word, re.S)]
         for sign, length in runs:
-            reached: dict[tuple[int, int], tuple[float, str]] = {}
-            for (a, b), (score, text) in best.items():
+            reached: dict[tuple[int, int], tuple[float, tuple]] = {}
+            for (a, b), (score, path) in best.items():
                 for choice in self.choices(sign, length):
                     x, y, s = a, b, score
                     for letter in choice:
@@ -106,25 +109,36 @@ class Restorer:
                         s += self.model[x * _LETTERS + y][c]
                         x, y = y, c
                     if (x, y) not in reached or reached[x, y][0] < s:
-                        reached[x, y] = (s, text + choice)
+                        reached[x, y] = (s, (path, choice))
             best = reached
-        return max((score + self.model[a * _LETTERS + b][0], text) for (a, b), (score, text) in best.items())[1]
+        _, path = max(((score + self.model[a * _LETTERS + b][0], path) for (a, b), (score, path) in best.items()), key=lambda x: x[0])
+        parts = []
+        while path:
+            path, choice = path
+            parts.append(choice)
+        return "".join(reversed(parts))
 
     def restore(self, piece: str) -> str:
-        """Plain lower-case word of a piece between spaces; empty if it has no letter."""
-        word = _END.sub("", _START.sub("", piece)).lower()
-        if word.isalpha():
-            if not re.search(r"(.)\1\1", word):
-                return word
-        elif not any(map(str.isalpha, word)) or len(word) > 60:
-            return "".join(filter(str.isalpha, word))
-        return self.decode(word)
+        """Plain lower-case word of a piece between spaces, or several of spaced letters; empty if it has no letter."""
+        word = self.trimmed(piece)
+        if word.isalpha() and not re.search(r"(.)\1", word):
+            return word
+        return self.decode(word) if any(map(str.isalpha, word)) else ""
+
+    def readings(self, piece: str) -> list[list[str]]:
+        """For each word of a piece what it may be: the restored word, and one of letters only also as written."""
+        written, restored = self.trimmed(piece), self.restore(piece).split()
+        return [[written, *restored]] if written.isalpha() and restored != [written] else [[word] for word in restored]
+
+    @staticmethod
+    def trimmed(piece: str) -> str:
+        return _END.sub("", _START.sub("", piece)).lower()
 
     @staticmethod
-    def pieces(text: str) -> list[str]:
-        """The pieces between spaces, with letters that stand alone in a row joined to one piece."""
+    def pieces(text: str, gap: str = "") -> list[str]:
+        """The pieces between spaces, with letters that stand alone in a row joined by ``gap`` to one piece."""
         if _SPACED_SOMEWHERE.search(text):
-            text = _SPACED.sub(lambda m: m[0].replace(" ", ""), text)
+            text = _SPACED.sub(lambda m: m[0].replace(" ", gap), text)
         return text.split()
 
 
@@ -133,6 +147,11 @@ def features(word: str, prefixes: tuple[int, ...]) -> list[str]:
     return [word, *(word[:n] + "-" for n in prefixes if len(word) >= n)] if len(word) > 2 else []
 
 
+def word_features(readings: list[str], prefixes: tuple[int, ...]) -> list[tuple[str, str]]:
+    """Features of a word with the reading each is from; a further reading counts only as a whole word."""
+    return [(f, word) for k, word in enumerate(readings) for f in features(word, () if k else prefixes)]
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """``letters`` as by `letter_model`; ``shares`` of toxic documents by feature."""
@@ -160,11 +179,11 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, rules: ToxicityRules = To
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").withColumn("same", same).dropDuplicates(["same"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        restorer, known = Restorer(letters), PieceMemo(lambda pieces: (features(restorer.restore(p), rules.prefixes) for p in pieces))
+        restorer, known = Restorer(letters), PieceMemo(lambda pieces: ([f for word in restorer.readings(p) for f, _ in word_features(word, rules.prefixes)] for p in pieces))
         for batch in batches:
             seen: tuple[Counter[str], Counter[str]] = (Counter(), Counter())
             for text, toxic in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                pieces = set(restorer.pieces(text or ""))
+                pieces = set(restorer.pieces(text or "", _GAP))
                 found = known.look_up(pieces)
                 seen[toxic > 0].update({f for p in pieces for f in found[p]})
                 seen[toxic > 0][""] += 1
@@ -202,9 +221,10 @@ def score_toxicity(text: Column, model: ToxicityModel) -> Column:
     def scored(texts: pa.Array) -> pa.Array:
         restorer, shares, prefixes = Restorer(model.letters), model.shares, model.rules.prefixes
 
-        def judge(piece: str) -> tuple[float, str]:
-            word = restorer.restore(piece)
-            return max((shares.get(f, 0.0) for f in features(word, prefixes)), default=0.0), word
+        def judge(piece: str) -> list[tuple[float, str]]:
+            """The telling words of a piece with their shares."""
+            judged = (max(((shares.get(f, 0.0), w) for f, w in word_features(word, prefixes)), default=(0.0, "")) for word in restorer.readings(piece))
+            return [j for j in judged if j[0]]
 
         def score(worst: list[tuple[float, str]], words: set[tuple[float, str]]) -> float:
             alone = max((shares.get(word, 0.0) for _, word in words), default=0.0)
@@ -213,9 +233,9 @@ def score_toxicity(text: Column, model: ToxicityModel) -> Column:
         known = PieceMemo(lambda pieces: map(judge, pieces))
         rows = []
         for t in texts:
-            pieces = set(restorer.pieces(t.as_py() or ""))
+            pieces = set(restorer.pieces(t.as_py() or "", _GAP))
             found = known.look_up(pieces)
-            words = {found[p] for p in pieces if found[p][0]}
+            words = {j for p in pieces for j in found[p]}
             worst = heapq.nlargest(2, words)
             rows.append((score(worst, words), [word for _, word in worst]))
         return pa.StructArray.from_arrays([pa.array([s for s, _ in rows], pa.float64()), pa.array([w for _, w in rows], pa.list_(pa.string()))], ["score", "words"])

@@ -28,6 +28,16 @@ def test_spaced_letters_are_joined():
     assert Restorer.pieces("you i d i o t go\nx y") == ["you", "idiot", "go", "x", "y"]
 
 
+@pytest.mark.parametrize(
+    ("noisy", "plain"),
+    [("iddiiott", "idiot"), ("1d1100t", "idiot"), ("idi" + "0" * 70 + "t", "idiot"), ("the i d i o t", "the idiot"), ("t h e i d i o t", "the idiot"), ("m e t", "met")],
+)
+def test_doubled_and_spaced_signs(letters, noisy, plain):
+    """Disguises made up for the test."""
+    r = Restorer(letters)
+    assert " ".join(word[-1] for p in r.pieces(noisy, "\0") for word in r.readings(p)) == plain
+
+
 def test_decoding_finds_the_best_of_all_paths(letters):
     r = Restorer(letters)
 
