@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 # A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -26,6 +27,11 @@ def packed(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"))
 
 
+def cogrouped(left: DataFrame, right: DataFrame, *key: str) -> PandasCogroupedOps:
+    """Both tables grouped by ``key``, also if they come from the same rows: the right one's columns are made anew."""
+    return left.groupBy(*key).cogroup(right.toDF(*right.columns).groupBy(*key))
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z only."""
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
