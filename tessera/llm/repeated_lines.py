@@ -2,12 +2,12 @@
 
 1. Every long enough line becomes a 64-bit hash of its folded text. Hashes are counted over
    all documents, together with the largest id that has them.
-2. The distinct hashes are dealt to shards of bounded size. Each shard gets a minimal perfect
-   hash: it numbers the shard's n hashes from 0 to n - 1 in about three bits each, so that
-   fingerprints, counts and keepers are plain arrays without keys or gaps.
-3. Documents probe these arrays with their hashes. A shard that many documents ask for, as
-   it holds a very common line, is copied for several tasks, so no task gets more than a
-   bounded number of questions.
+2. The distinct hashes found in enough documents are dealt to shards of bounded size. Each
+   shard gets a minimal perfect hash: it numbers the shard's n hashes from 0 to n - 1 in a
+   few bits each, so that fingerprints, counts and keepers are plain arrays without gaps.
+3. Documents probe these arrays with their lines' hashes. Executors hold all arrays as long
+   as these are small, which one pass over the texts then needs. Beyond that, hashes travel
+   to the task that holds their shard.
 
 Lines themselves are never shuffled, sorted or joined.
 """
@@ -34,11 +34,13 @@ SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
 class LineRules:
     """Lines of at least ``min_chars`` characters in at least ``min_docs`` documents are dropped.
 
-    ``keys_per_shard`` and ``questions_per_task`` bound the memory of one task.
+    Arrays of up to ``keys_in_memory`` common lines, 20 bytes each, are sent to every
+    executor. ``keys_per_shard`` and ``questions_per_task`` bound the memory of one task.
     """
 
     min_chars: int = 40
     min_docs: int = 5
+    keys_in_memory: int = 3_000_000
     keys_per_shard: int = 20_000
     questions_per_task: int = 100_000
 
@@ -104,88 +106,137 @@ def hashed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
             ids = batch.column("doc_id").take(pa.array(np.repeat(np.arange(len(lines)), [len(x) for x in lines])))
             yield pa.record_batch([ids, pa.array(np.concatenate([np.zeros(0, np.uint64), *lines]).view(np.int64))], ["doc_id", "line"])
 
-    texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return texts.mapInArrow(hashes, "doc_id long, line long")
-
-
-def _arrays(lines: pa.Table) -> pa.Table:
-    """One row with the perfect hash of a shard's lines and the arrays it indexes."""
-    keys = lines["line"].to_numpy().view(np.uint64)
-    numbered = PerfectHash.build(keys)
-    order = np.argsort(numbered.number(keys))
-    columns = {
-        "shard": lines["shard"][0].as_py(),
-        "sizes": numbered.sizes,
-        "bits": np.packbits(numbered.bits).tobytes(),
-        "fingerprints": (keys[order] >> np.uint64(32)).astype(np.uint32).tobytes(),
-        "counts": np.minimum(lines["n"].to_numpy()[order], 2**32 - 1).astype(np.uint32).tobytes(),
-        "keepers": lines["keeper"].to_numpy()[order].tobytes(),
-    }
-    return pa.table({k: [v] for k, v in columns.items()})
-
-
-def lost_lines(hashed: DataFrame, rules: LineRules) -> DataFrame:
-    """``doc_id, lost``: the hashes of the lines that each document loses; documents that lose none have no row."""
-    counts = saved(hashed.groupBy("line").agg(F.count("*").alias("n"), F.max("doc_id").alias("keeper")), "repeated_lines")
-    n_shards = max(1, -(-counts.count() // rules.keys_per_shard))
+    return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(hashes, "doc_id long, line long")
+
+
+class Shard:
+    """Arrays of a shard's common lines, in the order of their perfect hash.
+
+    Fingerprints are whole hashes, as most lines asked for are not common and must not be
+    taken for one that is.
+    """
+
+    SCHEMA = "shard long, sizes array<long>, bits binary, fingerprints binary, counts binary, keepers binary"
+
+    def __init__(self, row: dict):
+        bits = np.unpackbits(np.frombuffer(row["bits"], np.uint8), count=sum(row["sizes"])).astype(bool)
+        self.hash = PerfectHash(row["sizes"], bits)
+        self.fingerprints = np.frombuffer(row["fingerprints"], np.uint64)
+        self.counts = np.frombuffer(row["counts"], np.uint32)
+        self.keepers = np.frombuffer(row["keepers"], np.int64)
+
+    @staticmethod
+    def build(lines: pa.Table) -> pa.Table:
+        """The row of one shard, from its ``shard, line, n, keeper``."""
+        keys = lines["line"].to_numpy().view(np.uint64)
+        numbered = PerfectHash.build(keys)
+        order = np.argsort(numbered.number(keys))
+        row = {
+            "shard": lines["shard"][0].as_py(),
+            "sizes": numbered.sizes,
+            "bits": np.packbits(numbered.bits).tobytes(),
+            "fingerprints": keys[order].tobytes(),
+            "counts": np.minimum(lines["n"].to_numpy()[order], 2**32 - 1).astype(np.uint32).tobytes(),
+            "keepers": lines["keeper"].to_numpy()[order].tobytes(),
+        }
+        return pa.table({k: [v] for k, v in row.items()})
+
+    def lost(self, lines: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+        """In how many documents each line stands, if it is common and its document is not the one that keeps it; else 0."""
+        at = self.hash.number(lines)
+        goes = (at >= 0) & (self.fingerprints[at] == lines) & (self.keepers[at] != doc_ids)
+        return np.where(goes, self.counts[at], 0).astype(np.int64)
+
+
+def _cleaned(texts: list[bytes], lines: list[list[tuple[int, int]]], lost: Iterator[int]) -> pa.Array:
+    """The texts without their lost lines. ``lost`` has a number for each of the ``lines``, 0 for one that stays."""
+    rows = []
+    for text, hashed in zip(texts, lines):
+        gone = {place: n for (place, _), n in zip(hashed, lost) if n}
+        parts = text.split(b"\n")
+        kept = b"\n".join(part for i, part in enumerate(parts) if i not in gone) if gone else text
+        rows.append((kept, len(parts), len(gone), max(gone.values(), default=None)))
+    types = {"text": pa.binary(), "n_lines": pa.int64(), "n_dropped": pa.int64(), "most_shared": pa.int64()}
+    columns = [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * len(types), types.values())]
+    return pa.StructArray.from_arrays([columns[0].cast(pa.string()), *columns[1:]], list(types))
+
+
+CLEANED = "text string, n_lines long, n_dropped long, most_shared long"
+
+
+def _probed_in_memory(docs: DataFrame, arrays: DataFrame, n_shards: int, rules: LineRules) -> DataFrame:
+    """Documents look their lines up in arrays that every executor holds."""
+    stored = docs.sparkSession.sparkContext.broadcast([r.asDict() for r in arrays.collect()])  # at most keys_in_memory lines
+
+    @F.arrow_udf(CLEANED)
+    def cleaned(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        shards = {row["shard"]: Shard(row) for row in stored.value}
+        for texts, ids in batches:
+            texts = texts.cast(pa.binary()).to_pylist()
+            lines = [list(line_hashes(t, rules.min_chars)) for t in texts]
+            keys = np.array([h for found in lines for _, h in found], np.uint64)
+            owner = np.repeat(np.arange(len(lines)), [len(found) for found in lines])
+            doc_ids, known = ids.fill_null(0).to_numpy()[owner], ids.is_valid().to_numpy(zero_copy_only=False)[owner]
+            place, lost = keys.view(np.int64) % n_shards, np.zeros(len(keys), np.int64)
+            for k in np.unique(place[known]):
+                if k in shards:
+                    here = known & (place == k)
+                    lost[here] = shards[k].lost(keys[here], doc_ids[here])
+            yield _cleaned(texts, lines, iter(lost.tolist()))
+
+    return docs.select("doc", cleaned("text", "doc_id").alias("result"))
+
+
+def _probed_by_shard(docs: DataFrame, arrays: DataFrame, n_shards: int, rules: LineRules) -> DataFrame:
+    """Hashes travel to the task that holds their shard, and the lost ones back to their document.
+
+    A shard that is asked for often, as it holds a very common line, is copied for several tasks.
+    """
     shard = F.pmod("line", F.lit(n_shards))
-    sharded = counts.withColumn("shard", shard)
-    arrays = saved(
-        sharded.groupBy("shard").applyInArrow(_arrays, "shard long, sizes array<long>, bits binary, fingerprints binary, counts binary, keepers binary"),
-        "repeated_lines",
-    )
-    # as many copies of a shard as its questions need
-    copies = saved(sharded.groupBy("shard").agg(F.ceil(F.sum("n") / rules.questions_per_task).alias("copies")), "repeated_lines")
+    hashed = saved(hashed_lines(docs, rules.min_chars).withColumn("shard", shard), "repeated_lines")
+    copies = saved(hashed.groupBy("shard").agg(F.ceil(F.count("*") / rules.questions_per_task).alias("copies")), "repeated_lines")
     asked = arrays.join(copies, "shard").withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1)))
-    questions = hashed.withColumn("shard", shard).join(copies, "shard").withColumn("copy", F.pmod(F.xxhash64("doc_id"), "copies"))
+    questions = hashed.join(copies, "shard").withColumn("copy", F.pmod(F.xxhash64("doc_id"), "copies"))
 
     def probe(questions: pa.Table, arrays: pa.Table) -> pa.Table:
-        if not len(questions):
-            return questions.select(["doc_id", "line"])
-        row = arrays.slice(0, 1).to_pylist()[0]
-        bits = np.unpackbits(np.frombuffer(row["bits"], np.uint8), count=sum(row["sizes"])).astype(bool)
-        keys = questions["line"].to_numpy().view(np.uint64)
-        at = PerfectHash(row["sizes"], bits).number(keys)
-        known = (at >= 0) & (np.frombuffer(row["fingerprints"], np.uint32)[at] == (keys >> np.uint64(32)))
-        common = np.frombuffer(row["counts"], np.uint32)[at] >= rules.min_docs
-        elsewhere = np.frombuffer(row["keepers"], np.int64)[at] != questions["doc_id"].to_numpy()
-        return questions.select(["doc_id", "line"]).filter(pa.array(known & common & elsewhere))
+        lost = np.zeros(len(questions), np.int64)
+        if len(questions) and len(arrays):
+            lost = Shard(arrays.to_pylist()[0]).lost(questions["line"].to_numpy().view(np.uint64), questions["doc_id"].to_numpy())
+        return questions.select(["doc_id", "line"]).append_column("n", pa.array(lost)).filter(pa.array(lost > 0))
+
+    found = cogrouped(questions, asked, "shard", "copy").applyInArrow(probe, "doc_id long, line long, n long")
+    lost = saved(found.groupBy("doc_id").agg(F.collect_set(F.struct("line", "n")).alias("lost")), "repeated_lines")
 
-    lost = cogrouped(questions, asked, "shard", "copy").applyInArrow(probe, "doc_id long, line long")
-    return lost.groupBy("doc_id").agg(F.collect_set("line").alias("lost"))
+    @F.arrow_udf(CLEANED)
+    def cleaned(texts: pa.Array, lost: pa.Array) -> pa.Array:
+        texts = texts.cast(pa.binary()).to_pylist()
+        gone = [{x["line"] % 2**64: x["n"] for x in found or ()} for found in lost.to_pylist()]
+        lines = [list(line_hashes(t, rules.min_chars)) if found else [] for t, found in zip(texts, gone)]
+        return _cleaned(texts, lines, (found.get(h, 0) for found, hashed in zip(gone, lines) for _, h in hashed))
+
+    return docs.join(lost, "doc_id", "left").select("doc", cleaned("text", "lost").alias("result"))
 
 
 def without_repeated_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     """Each document without the lines that many documents share.
 
-    Returns ``doc`` (the input row as a struct), ``text`` (what stays), ``n_lines`` (before)
-    and ``n_dropped``. A shared line stays, with all its repeats, in the document with the
-    largest id. A null or empty text is one empty line. Rows without an id lose nothing and
-    are not counted; rows that share an id count one by one and lose the same lines.
+    Returns ``doc`` (the input row as a struct), ``text`` (what stays), ``n_lines`` (before),
+    ``n_dropped`` and ``most_shared`` (in how many documents the most common dropped line
+    stands; null if none was). A shared line stays, with all its repeats, in the document
+    with the largest id. A null or empty text is one empty line. Rows without an id lose
+    nothing and are not counted; rows that share an id count one by one and lose the same lines.
     """
-    hashed = saved(hashed_lines(docs, rules.min_chars), "repeated_lines")
-    lost = saved(lost_lines(hashed, rules), "repeated_lines")
-
-    @F.arrow_udf("text string, n_lines long, n_dropped long")
-    def cleaned(texts: pa.Array, lost: pa.Array) -> pa.Array:
-        rows = []
-        for text, hashes in zip(texts.cast(pa.binary()).to_pylist(), lost.to_pylist()):
-            if not hashes:
-                rows.append((text, text.count(b"\n") + 1, 0))
-                continue
-            gone = {h % 2**64 for h in hashes}
-            places = {i for i, h in line_hashes(text, rules.min_chars) if h in gone}
-            lines = text.split(b"\n")
-            rows.append((b"\n".join(line for i, line in enumerate(lines) if i not in places), len(lines), len(places)))
-        kept, before, dropped = zip(*rows) if rows else ((), (), ())
-        return pa.StructArray.from_arrays([pa.array(kept, pa.binary()).cast(pa.string()), pa.array(before, pa.int64()), pa.array(dropped, pa.int64())], ["text", "n_lines", "n_dropped"])
-
-    joined = packed(docs).join(lost, F.col("doc.doc_id") == F.col("doc_id"), "left")
-    text = F.coalesce(F.col("doc.text").cast("string"), F.lit(""))
-    return joined.select("doc", cleaned(text, "lost").alias("result")).select("doc", "result.*")
+    rows = packed(docs).select("doc", F.col("doc.doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("doc.text").cast("string"), F.lit("")).alias("text"))
+    counts = hashed_lines(rows, rules.min_chars).groupBy("line").agg(F.count("*").alias("n"), F.max("doc_id").alias("keeper"))
+    common = saved(counts.where(F.col("n") >= rules.min_docs), "repeated_lines")
+    n_common = common.count()
+    n_shards = max(1, -(-n_common // rules.keys_per_shard))
+    arrays = saved(common.withColumn("shard", F.pmod("line", F.lit(n_shards))).groupBy("shard").applyInArrow(Shard.build, Shard.SCHEMA), "repeated_lines")
+    probed = _probed_in_memory if n_common <= rules.keys_in_memory else _probed_by_shard
+    return probed(rows, arrays, n_shards, rules).select("doc", "result.*")
 
 
 def document_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ``documents`` table without lines of 40 characters that five documents share, as counts and digests."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
-    return without_repeated_lines(docs).select("doc.doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    return without_repeated_lines(docs).select("doc.doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"), "most_shared")

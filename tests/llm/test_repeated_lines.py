@@ -35,7 +35,7 @@ def brute_force(rows, min_chars, min_docs):
     return sorted(result, key=str)
 
 
-@pytest.mark.parametrize("rules", [LineRules(4, 3), LineRules(4, 3, keys_per_shard=3, questions_per_task=5)])
+@pytest.mark.parametrize("rules", [LineRules(4, 3), LineRules(4, 3, keys_per_shard=3), LineRules(4, 3, keys_in_memory=0, keys_per_shard=3, questions_per_task=5)])
 def test_equals_brute_force(spark, rules):
     # Lines made up for the test: a very common one, odd white space, other letters, short ones.
     draw = random.Random(2)
@@ -44,6 +44,7 @@ def test_equals_brute_force(spark, rules):
     rows += [(None, "footer\nabcd", "x", 1), (7, "footer\nabcd\nabcd", "x", 1), (61, None, None, None), (62, "", "x", 1), (63, "abcd\nabcd\n" + "long " * 9000, "x", 1)]
     got = without_repeated_lines(spark.createDataFrame(rows, SCHEMA), rules).collect()
     assert sorted(((r.doc.doc_id, r.text, r.n_lines, r.n_dropped) for r in got), key=str) == brute_force(rows, 4, 3)
+    assert all((r.most_shared or 0) >= 3 if r.n_dropped else r.most_shared is None for r in got)
     assert sorted((tuple(r.doc) for r in got), key=str) == sorted(rows, key=str)
 
 
@@ -54,5 +55,5 @@ def test_empty_table(spark):
 def test_documents_table(spark, sf001):
     rows = [(r.doc_id, r.text) for r in read_table(spark, sf001, "documents").collect()]
     want = [(i, n, d, hashlib.sha256(t.encode()).hexdigest()) for i, t, n, d in brute_force(rows, 40, 5)]
-    got = [tuple(r) for r in document_lines(spark, sf001).collect()]
+    got = [tuple(r)[:4] for r in document_lines(spark, sf001).collect()]
     assert sorted(got) == sorted(want) and sum(r[2] for r in got) > 100
