@@ -12,16 +12,21 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, VectorAssembler
+from pyspark.ml.feature import HashingTF, IDF, IndexToString, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.text import drop_null_elements, space_words, tokens
+from tessera.functions.text import drop_null_elements, space_words, tokens, tokens_sql
 from tessera.operators import chisq as _chisq
 from tessera.operators import classify as _classify
 from tessera.operators import encode as _encode
+from tessera.operators import evaluate as _evaluate
+from tessera.operators import impurity as _impurity
+from tessera.operators import neighbours as _neighbours
 from tessera.operators import pca as _pca
+from tessera.operators import pruning as _pruning
+from tessera.operators import selection as _selection
 from tessera.operators import split as _split
 from tessera.operators import text_features as _text
 from tessera.operators import vectors as _vectors
@@ -30,6 +35,14 @@ from tessera.sources import text_files as _text_files
 
 scan_labeled_text = _text_files.scan_labeled_text
 accuracy = _classify.accuracy
+roc_auc = _evaluate.roc_auc
+threshold_report = _evaluate.threshold_report
+class_quality = _evaluate.class_quality
+cross_validated = _evaluate.cross_validated
+split_criteria = _impurity.split_criteria
+prune_tree = _pruning.prune_tree
+nearest_by_cosine = _neighbours.nearest_by_cosine
+FeatureSelection = _selection.FeatureSelection
 tree_nodes = _classify.tree_nodes
 assemble_features = _vectors.assemble_features
 
@@ -43,10 +56,15 @@ def encode_label(df: DataFrame, col: str, mapping: Mapping[str, float], default:
     return df.withColumn(out, _encode.encode_label(col, mapping, default))
 
 
-def random_split(df: DataFrame, weights: Sequence[float] = (0.7, 0.3), seed: int | None = None) -> list[DataFrame]:
-    """Disjoint, exhaustive random parts of about the given shares."""
+def random_split(df: DataFrame, weights: Sequence[float] = (0.7, 0.3), seed: int | None = None,
+                 row_id: str | Column | None = None) -> list[DataFrame]:
+    """Disjoint, exhaustive random parts of about the given shares.
+
+    A ``row_id`` that tells rows apart saves counting equal rows, and with it a shuffle.
+    """
     names = [str(i) for i in range(len(weights))]
-    tagged = _split.random_split(df, weights, seed, names, part_col="_part")
+    key = F.col(row_id) if isinstance(row_id, str) else row_id
+    tagged = _split.random_split(df, weights, seed, names, "_part", key)
     return [tagged.filter(F.col("_part") == n).drop("_part") for n in names]
 
 
@@ -92,11 +110,16 @@ def idf_weights(spark: SparkSession, df: DataFrame, col: str):
 
 
 def tfidf(df: DataFrame, col: str, num_features: int = _text.NUM_SLOTS, out: str = "tfidf"):
-    """Text to TF-IDF vectors; returns the fitted pipeline and the scored rows."""
-    tok = tokenize(df, col, "_tokens")
-    tf = hashing_tf(tok, "_tokens", num_features, "_tf")
-    model = IDF(inputCol="_tf", outputCol=out).fit(tf)
-    return model, model.transform(tf).drop("_tokens", "_tf")
+    """Text to TF-IDF vectors; returns the fitted pipeline and the scored rows.
+
+    The pipeline starts from the text column, so once saved and loaded it weights new text.
+    """
+    split = SQLTransformer(statement=f"SELECT *, {tokens_sql(f'`{col}`')} AS _tokens FROM __THIS__")
+    hasher = HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=num_features)
+    idf = IDF(inputCol="_tf", outputCol=out).fit(hasher.transform(split.transform(df)))
+    tidy = SQLTransformer(statement="SELECT * EXCEPT (_tokens, _tf) FROM __THIS__")
+    model = PipelineModel([split, hasher, idf, tidy])
+    return model, model.transform(df)
 
 
 def count_vocabulary(spark: SparkSession, df: DataFrame, col: str, vocab_size: int = 3,

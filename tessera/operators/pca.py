@@ -50,6 +50,20 @@ def fit_axes(df: DataFrame, cols: Sequence[str], k: int) -> tuple[list[list[floa
     return axes, explained
 
 
+def fit_means(df: DataFrame, cols: Sequence[str]) -> list[float]:
+    """The mean of each listed column, over rows with no null among them."""
+    row = df.select(*cols).dropna().agg(*[F.avg(c) for c in cols]).first()
+    return [float(v) if v is not None else float("nan") for v in row]
+
+
+def distance_from_axes(cols: Sequence[str], means: Sequence[float], axes: Sequence[Sequence[float]]) -> Column:
+    """How far a row lies from the plane through ``means`` that the unit ``axes`` span."""
+    centred = [F.col(c) - F.lit(float(m)) for c, m in zip(cols, means)]
+    along = [sum((x * F.lit(float(a)) for x, a in zip(centred, axis)), F.lit(0.0)) for axis in axes]
+    left = [x - sum((c * F.lit(float(axis[i])) for c, axis in zip(along, axes)), F.lit(0.0)) for i, x in enumerate(centred)]
+    return F.sqrt(sum((x * x for x in left), F.lit(0.0)))
+
+
 def axes_frame(spark: SparkSession, axes: list[list[float]], explained: list[float]) -> DataFrame:
     rows = [
         (a, s, float(axes[a][s]), float(explained[a]))

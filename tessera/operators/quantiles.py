@@ -38,32 +38,38 @@ def _with_range_id(df: DataFrame, col: str, splits: Sequence[float], out: str) -
     return bucketed.withColumn(out, F.col(out).cast("int"))
 
 
+def running_totals(df: DataFrame, col: str, amount: str, out: str, values_per_range: int = 200000) -> DataFrame:
+    """``df`` with the total of ``amount`` over all rows whose ``col`` is at most the row's own.
+
+    ``df`` has one row for each value of ``col``, without nulls; persist it first, as it is
+    read several times.
+    """
+    n_ranges = df.count() // values_per_range + 1
+    splits = sorted(set(approx_boundaries(df, col, n_ranges))) if n_ranges > 1 else []
+    ranged = _with_range_id(df, col, splits, "_r")
+    totals = {int(r["_r"]): r["t"] for r in ranged.groupBy("_r").agg(F.sum(amount).alias("t")).collect()}
+    offsets, run = {}, 0
+    for r in sorted(totals):
+        offsets[r] = run
+        run += totals[r]
+    offset = F.create_map(*[x for r, o in offsets.items() for x in (F.lit(r), F.lit(o))])[F.col("_r")] if offsets else F.lit(0)
+    w = Window.partitionBy("_r").orderBy(col).rowsBetween(Window.unboundedPreceding, 0)
+    return ranged.withColumn(out, offset + F.sum(amount).over(w)).drop("_r")
+
+
 def exact_boundaries(df: DataFrame, col: str, parts: int, values_per_range: int = 200000) -> list[float]:
     """b_k for k = 1 .. parts - 1: the smallest value s such that at least
     k * n / parts rows have a value <= s (nulls left out)."""
-    counts = df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("c"))
-    counts = counts.persist()
-    summary = counts.agg(F.count(F.lit(1)).alias("d"), F.sum("c").alias("n")).first()
-    d, n = int(summary["d"] or 0), int(summary["n"] or 0)
+    counts = df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("c")).persist()
+    n = int(counts.agg(F.sum("c")).first()[0] or 0)
     if n == 0:
         counts.unpersist()
         return []
-    n_ranges = d // values_per_range + 1
-    splits = sorted(set(approx_boundaries(counts, col, n_ranges))) if n_ranges > 1 else []
-    ranged = _with_range_id(counts, col, splits, "_r")
-    totals = {int(r["_r"]): int(r["t"]) for r in ranged.groupBy("_r").agg(F.sum("c").alias("t")).collect()}
-    offsets, run = {}, 0
-    for r in sorted(totals):
-        offsets[r] = run
-        run += totals[r]
-    offset = F.create_map(*[x for r, o in offsets.items() for x in (F.lit(r), F.lit(o))])
-    w = Window.partitionBy("_r").orderBy(col).rowsBetween(Window.unboundedPreceding, 0)
-    cum = ranged.withColumn("_cum", offset[F.col("_r")] + F.sum("c").over(w))
     aggs = [
         F.min(F.when(F.col("_cum") * parts >= F.lit(k * n), F.col(col))).alias(f"b{k}")
         for k in range(1, parts)
     ]
-    row = cum.agg(*aggs).first()
+    row = running_totals(counts, col, "c", "_cum", values_per_range).agg(*aggs).first()
     counts.unpersist()
     return [float(row[f"b{k}"]) for k in range(1, parts)]
 

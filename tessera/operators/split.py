@@ -2,12 +2,13 @@
 
 ``seeded_split`` is reproducible on any layout: each row's side follows from
 an MD5 hash of the seed and its key alone. ``random_split`` is the classic
-independent coin per row; it repeats for the same seed and input layout only.
-Neither shuffles: both are a projection over the input.
+independent coin per row, copies included; it follows from a hash of what tells
+rows apart, so it too is the same however the rows are laid out.
 """
 
 from __future__ import annotations
 
+import random
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -62,7 +63,20 @@ def random_split(
     seed: int | None = None,
     names: Sequence[str] = ("train", "test"),
     part_col: str = "part",
+    row_id: Column | None = None,
 ) -> DataFrame:
-    """Label each row with a part drawn independently with the given weights."""
-    r = F.rand(seed) if seed is not None else F.rand()
-    return df.withColumn(part_col, part_of(r, list(weights), list(names)))
+    """Label each row with a part drawn independently with the given weights.
+
+    ``row_id`` tells rows apart, such as a key or a place in a file; the split then needs no
+    shuffle. Without it, equal rows are counted and then numbered, so that copies are drawn
+    independently too. The same seed gives the same parts; without one, each call draws its own.
+    """
+    seed = random.getrandbits(63) if seed is None else seed
+    if row_id is None:
+        rows = [F.col(f"`{c}`") for c in df.columns]
+        counted = df.groupBy(*rows).agg(F.count(F.lit(1)).alias("_copies"))
+        df = counted.select(*rows, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))).alias("_copy"))
+        row_id = F.struct(*rows, "_copy")
+    # the top 53 bits of a hash as a number from 0 to 1
+    u = F.shiftrightunsigned(F.xxhash64(F.lit(seed), row_id), 11) / F.lit(2.0**53)
+    return df.withColumn(part_col, part_of(u, list(weights), list(names))).drop("_copy")

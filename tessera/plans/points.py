@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.classify import fit_converged, logistic_regression
-from tessera.operators.pca import fit_axes, project
+from tessera.operators.evaluate import roc_auc, threshold_report
+from tessera.operators.pca import axes_frame, distance_from_axes, fit_axes, fit_means, project
 from tessera.operators.vectors import assemble_features
 from tessera.session import run_dir
 from tessera.sources.tables import read_table
@@ -80,6 +81,34 @@ def point_pca_job(spark: SparkSession, source_dir: str, out_dir: str | None = No
     return rows.select("sample_id", "x1", "x2", project(["x1", "x2"], axes[0]).alias("pc1"))
 
 
+def threshold_report_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hits and false alarms of the binary logistic model at cut-offs 0.1 to 0.9, with its area under the ROC curve."""
+    scored = binary_logreg_job(spark, source_dir)
+    auc = F.lit(roc_auc(scored, "label", "prob_1")).cast("double")
+    return threshold_report(scored, "label", "prob_1", [k / 10 for k in range(1, 10)]).withColumn("auc", auc)
+
+
+def project_test_points(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Test samples on the two principal axes of the training samples, and how far they lie from these.
+
+    Means and axes are saved, then loaded and applied; a large distance marks a sample unlike
+    the training data.
+    """
+    base = run_dir(spark, "project_test_points", out_dir)
+    train = _part(spark, source_dir, "train")
+    axes_frame(spark, *fit_axes(train, POINT_FEATURES, 2)).write.parquet(f"{base}/axes")
+    spark.createDataFrame(list(enumerate(fit_means(train, POINT_FEATURES))), "slot int, mean double").write.parquet(f"{base}/means")
+    means = [r["mean"] for r in spark.read.parquet(f"{base}/means").orderBy("slot").collect()]
+    loadings = [r["loading"] for r in spark.read.parquet(f"{base}/axes").orderBy("axis", "slot").collect()]
+    first, second = loadings[: len(means)], loadings[len(means) :]
+    return _part(spark, source_dir, "test").select(
+        "sample_id",
+        project(POINT_FEATURES, first).alias("pc0"),
+        project(POINT_FEATURES, second).alias("pc1"),
+        distance_from_axes(POINT_FEATURES, means, [first, second]).alias("distance"),
+    )
+
+
 # --- result SQL (DuckDB) ------------------------------------------------------------------
 # For two columns the principal axis has a closed form: angle t with
 # tan(2t) = 2 cov / (var1 - var2); the axis is (cos t, sin t), then signed so

@@ -3,7 +3,9 @@ selection, salary buckets, and the product-use classifiers."""
 
 from __future__ import annotations
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import StringIndexer, VectorIndexer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,12 +17,14 @@ from tessera.operators.chisq import (
     select_percentile,
     selected_values,
 )
-from tessera.operators.classify import fit_converged, logistic_regression, tree_classifier
+from tessera.operators.classify import accuracy, fit_converged, logistic_regression, tree_classifier
+from tessera.operators.impurity import split_criteria
 from tessera.operators.quantiles import (
     approx_boundaries,
     bucket_of,
     exact_boundaries,
 )
+from tessera.operators.selection import FeatureSelection
 from tessera.operators.split import seeded_split
 from tessera.operators.vectors import assemble_array, assemble_features
 from tessera.session import run_dir
@@ -147,7 +151,6 @@ def respondent_tree(spark: SparkSession, source_dir: str, out_dir: str | None =
     scored.write.parquet(f"{base}/predictions")
     rows.unpersist()
     out = spark.read.parquet(f"{base}/predictions")
-    from tessera.operators.classify import accuracy
     accuracy(out, "label", "prediction").write.parquet(f"{base}/accuracy")
     return out
 
@@ -161,7 +164,6 @@ def respondent_logreg(spark: SparkSession, source_dir: str, out_dir: str | None
     test = rows.filter(F.col("part") == "test")
     model = fit_converged(logistic_regression("features", "y"), train)
     model.write().save(f"{base}/model")
-    from pyspark.ml.functions import vector_to_array
     return model.transform(test).select(
         "resp_id", "label",
         F.get(vector_to_array("probability"), 1).alias("prob_1"),
@@ -189,6 +191,50 @@ def logreg_group_rates_respondents(spark: SparkSession, source_dir: str) -> Data
     )
 
 
+# --- selection applied to other rows ---------------------------------------------------------
+
+# Numbers of the education levels, whatever their case; other texts have none.
+EDUCATION_LEVELS = {"primary": 0, "secondary": 1, "tertiary": 2}
+
+
+def respondent_selection_job(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Choose survey features on training respondents, fit a logistic model on them, apply both to the others.
+
+    The selection (Benjamini-Hochberg at rate 0.05, with every slot's p-value) and the model
+    are saved, loaded and applied to the held-out respondents, whose accuracy is reported.
+    """
+    base = run_dir(spark, "respondent_selection_job", out_dir)
+    features = [*SURVEY_FEATURES, "education"]
+    level = F.create_map(*[F.lit(x) for pair in EDUCATION_LEVELS.items() for x in pair])[F.lower("education")]
+    known = _respondents(spark, source_dir).select("resp_id", *SURVEY_FEATURES, level.alias("education"), "label").dropna()
+    rows = seeded_split(known, F.col("resp_id"), (0.7, 0.3), SPLIT_SEED).withColumn("y", F.col("label").cast("double"))
+    train = rows.where("part = 'train'")
+    selection = FeatureSelection.fit(train, features, "label", lambda scores: select_fdr(scores, 0.05))
+    selection.save(spark, f"{base}/selection")
+    fit_converged(logistic_regression("features", "y"), selection.apply(train, "features")).write().save(f"{base}/model")
+
+    selection, model = FeatureSelection.load(spark, f"{base}/selection"), LogisticRegressionModel.load(f"{base}/model")
+    model.transform(selection.apply(rows.where("part = 'test'"), "features")).select(
+        "resp_id",
+        "label",
+        "selected_slots",
+        "selected",
+        F.get(vector_to_array("probability"), 1).alias("prob_1"),
+        F.col("prediction").cast("int").alias("prediction"),
+    ).write.parquet(f"{base}/predictions")
+    out = spark.read.parquet(f"{base}/predictions")
+    accuracy(out, "label", "prediction").write.parquet(f"{base}/accuracy")
+    return out
+
+
+# --- splitting criteria -------------------------------------------------------------------------
+
+
+def information_gain_respondents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Information gain, gain ratio and Gini decrease of each survey feature about the label."""
+    return split_criteria(_respondents(spark, source_dir), [*SURVEY_FEATURES, "education"], "label")
+
+
 # --- result SQL (DuckDB) --------------------------------------------------------------------
 
 ASSEMBLED_RESPONDENTS_SQL = r"""
@@ -309,3 +355,25 @@ CHISQ_FPR_SQL = _selection_sql("SELECT slot FROM ranked WHERE p_value < 0.05")
 CHISQ_FWE_SQL = _selection_sql("SELECT slot FROM ranked WHERE p_value < 0.05 / 4")
 CHISQ_FDR_SQL = _selection_sql(
     "SELECT slot FROM ranked WHERE rk <= (SELECT coalesce(max(rk), 0) FROM ranked WHERE p_value <= 0.05 * rk / 4)")
+
+INFORMATION_GAIN_SQL = r"""
+    WITH r AS (
+        SELECT unnest(['gender', 'age', 'salary', 'tier', 'education']) AS feature,
+               unnest([gender::VARCHAR, age::VARCHAR, salary::VARCHAR, tier::VARCHAR, education]) AS v, label
+        FROM respondents
+        WHERE gender IS NOT NULL AND age IS NOT NULL AND salary IS NOT NULL AND tier IS NOT NULL
+          AND education IS NOT NULL AND label IS NOT NULL),
+    values AS (
+        SELECT feature, v, count(*) AS n, entropy(label) AS h,
+               1 - (count(*) FILTER (label = 0) / count(*)) ** 2 - (count(*) FILTER (label = 1) / count(*)) ** 2 AS g
+        FROM r GROUP BY feature, v),
+    within AS (SELECT feature, count(*) AS n_values, sum(n * h) / sum(n) AS h, sum(n * g) / sum(n) AS g FROM values GROUP BY feature),
+    whole AS (
+        SELECT feature, entropy(label) AS h, entropy(v) AS own,
+               1 - (count(*) FILTER (label = 0) / count(*)) ** 2 - (count(*) FILTER (label = 1) / count(*)) ** 2 AS g
+        FROM r GROUP BY feature)
+    SELECT feature, n_values, if(whole.h - within.h < 1e-12, 0, whole.h - within.h) AS gain,
+           CASE WHEN n_values > 1 THEN if((whole.h - within.h) / own < 1e-12, 0, (whole.h - within.h) / own) END AS gain_ratio,
+           if(whole.g - within.g < 1e-12, 0, whole.g - within.g) AS gini_gain
+    FROM whole JOIN within USING (feature)
+"""

@@ -22,6 +22,7 @@ from tessera.operators.classify import (
     accuracy,
     confusion_counts,
     fit_converged,
+    label_of,
     logistic_regression,
     tree_classifier,
     tree_nodes,
@@ -33,11 +34,13 @@ from tessera.operators.encode import (
     fit_vector_index,
     string_index_frame,
 )
+from tessera.operators.evaluate import cross_validated, ratio
 from tessera.operators.pca import axes_frame, fit_axes, project_all
+from tessera.operators.pruning import prune_tree
 from tessera.operators.split import random_split, with_unit_hash
 from tessera.operators.vectors import to_array
 from tessera.session import run_dir
-from tessera.sources.specimens import MEASURES, parse_lines, reject_lines, specimen_key
+from tessera.sources.specimens import MEASURES, parse_lines, reject_lines, specimen_key, with_parsed
 from tessera.sources.tables import read_table
 
 SPLIT_SEED = 11
@@ -87,9 +90,13 @@ def encode_species_label(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def random_split_specimens(spark: SparkSession, source_dir: str, seed: int = 11) -> DataFrame:
-    """Each valid row lands in 'train' with probability 0.7, else 'test'."""
-    v = _valid(spark, source_dir).select("file_name", "line_no", "species")
-    return random_split(v, (0.7, 0.3), seed)
+    """Each valid row lands in 'train' with probability 0.7, else 'test'.
+
+    A row is told apart from its copies by its place in the table's files.
+    """
+    place = F.struct("_metadata.file_name", "_metadata.row_index").alias("place")
+    rows = with_parsed(_lines(spark, source_dir).select("file_name", "line_no", "line", place)).where("reason is null")
+    return random_split(rows, (0.7, 0.3), seed, row_id=F.col("place")).select("file_name", "line_no", "species", "part")
 
 
 def string_index_species(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -291,6 +298,68 @@ def species_multinomial_weights(spark: SparkSession, source_dir: str) -> DataFra
     return spark.createDataFrame(rows, "class int, slot int, weight double")
 
 
+# --- pruned tree ---------------------------------------------------------------------------------
+
+
+def pruned_species_tree_job(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Grow a deep species tree on half of the lines, prune it with the next fifth and test both on the rest.
+
+    Writes both trees, the labels and a report with the node count and test error before and
+    after pruning; returns the species that both trees name for every validation and test line.
+    """
+    base = run_dir(spark, "pruned_species_tree_job", out_dir)
+    valid = _assembled(_split_valid(spark, source_dir)).persist()
+    index = fit_string_index(valid, "species", "label")
+    cats = fit_vector_index(valid, "raw", "features", MAX_CATEGORIES)
+    labelled = cats.transform(index.transform(valid))
+    grown = tree_classifier("features", "label", maxDepth=10).fit(labelled.where("u < 0.5"))
+    grown.write().save(f"{base}/grown_tree")
+    rest = labelled.where("u >= 0.5").withColumn("part", F.when(F.col("u") < 0.7, "validation").otherwise("test"))
+    pruned = prune_tree(f"{base}/grown_tree", rest.where("part = 'validation'"), f"{base}/pruned_tree")
+    labels = list(index.labels)
+    spark.createDataFrame(list(enumerate(labels)), "species_index int, species string").write.parquet(f"{base}/labels")
+
+    def named(model, rows: DataFrame, out: str) -> DataFrame:
+        return model.transform(rows).withColumn(out, label_of(F.col("prediction"), labels)).drop("prediction", "rawPrediction", "probability")
+
+    scored = named(pruned, named(grown, rest, "grown_species"), "pruned_species")
+    scored.select("file_name", "line_no", "part", "species", "grown_species", "pruned_species").write.parquet(f"{base}/predictions")
+    valid.unpersist()
+    out = spark.read.parquet(f"{base}/predictions")
+    test, report = out.where("part = 'test'"), []
+    for name, model in (("grown", grown), ("pruned", pruned)):
+        row = accuracy(test, "species", f"{name}_species").first()
+        report.append((name, model.numNodes, row["n"], row["test_error"]))
+    spark.createDataFrame(report, "tree string, n_nodes int, n long, test_error double").write.parquet(f"{base}/report")
+    return out
+
+
+# --- comparing models ----------------------------------------------------------------------------
+
+
+def species_model_comparison_job(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Five-fold cross-validation of the species tree and the logistic model on the same lines.
+
+    Both read features prepared once. Writes the accuracy of each model over all folds, fits
+    the better one (the tree, if they are equal) on all lines and saves it.
+    """
+    base = run_dir(spark, "species_model_comparison_job", out_dir)
+    valid = _assembled(_split_valid(spark, source_dir))
+    cats = fit_vector_index(valid, "raw", "features", MAX_CATEGORIES)
+    label = encode_label("species", SPECIES_CLASSES, OTHER_CLASS)
+    rows = cats.transform(valid).select("raw", "features", label.alias("label"), F.floor(F.col("u") * 5).cast("int").alias("fold")).persist()
+    logistic = logistic_regression("raw", "label", family="multinomial", fit_intercept=False, tol=1e-9)
+    fits = {"tree": tree_classifier("features", "label").fit, "logreg": logistic.fit}
+    cross_validated(rows, "fold", "label", fits, 5).write.parquet(f"{base}/folds")
+    folds = spark.read.parquet(f"{base}/folds")
+    totals = folds.groupBy("model").agg(F.sum("n").alias("n"), F.sum("correct").alias("correct"))
+    totals.withColumn("accuracy", ratio(F.col("correct"), F.col("n"))).coalesce(1).write.parquet(f"{base}/totals")
+    best = spark.read.parquet(f"{base}/totals").orderBy(F.desc("correct"), F.desc("model")).first()["model"]
+    fits[best](rows).write().save(f"{base}/{best}")
+    rows.unpersist()
+    return folds
+
+
 # --- result SQL (DuckDB) --------------------------------------------------------------------
 # Independent statements of what some of these jobs return, over the raw
 # ``specimen_lines`` table, used to test the jobs.

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import space_words, tokens
 from tessera.operators.classify import accuracy, fit_converged, logistic_regression
+from tessera.operators.evaluate import class_quality
+from tessera.operators.label_audit import compared_with_labels
 from tessera.operators.split import seeded_split
 from tessera.operators.text_features import NUM_SLOTS, hashing_tf_long, idf_table, tfidf_long
 from tessera.functions.hashing import utc_instant
@@ -222,6 +224,44 @@ def _report(scored: DataFrame, label: str, prediction: str, path: str) -> None:
     accuracy(scored, label, prediction).write.parquet(path)
 
 
+# --- where labels and predictions are doubtful ---------------------------------------------------
+
+
+def topic_label_audit_job(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Compare every current post with the typical text of each topic.
+
+    Finds doubtful labels and suggests topics for unlabelled posts. Topics that differ in case
+    or outer spaces only are one label. Writes the audit table and a report of how many
+    labelled posts lie nearest another label.
+    """
+    base = run_dir(spark, "topic_label_audit_job", out_dir)
+    tf, weights = _slot_weights(spark, source_dir)
+    label = F.lower(F.trim("topic"))
+    docs = current_posts(_posts(spark, source_dir), ["topic"]).select("post_id", F.when(label != "", label).alias("label"))
+    compared_with_labels(docs, tfidf_long(tf, weights), "post_id").write.parquet(f"{base}/audit")
+    tf.unpersist()
+    audit = spark.read.parquet(f"{base}/audit")
+    labelled = audit.where("label is not null")
+    elsewhere = F.count_if(F.col("nearest_label") != F.col("label"))
+    labelled.agg(F.count("*").alias("n_labelled"), elsewhere.alias("n_nearest_elsewhere")).write.parquet(f"{base}/report")
+    return audit
+
+
+def topic_quality_by_kind(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Precision, recall and F1 of the topic tree for each topic and kind of channel.
+
+    A post without a channel, or with one that is not listed, counts under the null kind.
+    """
+    base = run_dir(spark, "topic_quality_by_kind", out_dir)
+    predicted = holdout(spark, _labelled_docs(spark, source_dir), "post_id", "topic", "body",
+                        "predicted_topic", (0.7, 0.3), SPLIT_SEED, base, "tree")
+    topics = [r["topic"] for r in spark.read.parquet(f"{base}/labels").collect()]
+    channels = read_table(spark, source_dir, "channels").select("channel_id", "kind")
+    posts = current_posts(_posts(spark, source_dir), ["channel_id"])
+    rows = predicted.join(posts, "post_id").join(channels, "channel_id", "left")
+    return class_quality(rows, "kind", "topic", "predicted_topic", topics)
+
+
 # --- term statistics ---------------------------------------------------------------------
 
 

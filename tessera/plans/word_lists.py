@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.neighbours import nearest_by_cosine
 from tessera.operators.text_features import (
     count_vectorize_long,
     fit_vocabulary,
@@ -111,6 +112,16 @@ def word2vec_embed_new_lists(spark: SparkSession, source_dir: str, out_dir: str
         "list_id", "n_tokens", "n_unknown", "vector")
 
 
+def similar_words_job(spark: SparkSession, source_dir: str, out_dir: str | None = None, k: int = 10) -> DataFrame:
+    """The ``k`` words closest in meaning to each term of the large vocabulary, by the saved word vectors."""
+    base = run_dir(spark, "similar_words_job", out_dir)
+    vectors = word2vec_vectors(spark, source_dir)
+    terms = count_vocabulary_large(spark, source_dir).select(F.col("term").alias("word"))
+    nearest = nearest_by_cosine(terms.join(vectors, "word"), vectors, "word", "vector", k)
+    nearest.select(F.col("word").alias("term"), "rank", F.col("neighbour").alias("word"), "similarity").write.parquet(f"{base}/neighbours")
+    return spark.read.parquet(f"{base}/neighbours")
+
+
 # --- result SQL (DuckDB) --------------------------------------------------------------------
 # Independent statements of the vocabulary and count-vector jobs over the raw
 # ``word_lists`` table, used to test the jobs.

@@ -67,3 +67,9 @@ def test_both_jobs_read_one_fit(spark, sf0001, out_dir):
         ws = [w for w in (words[r["list_id"]] or []) if w is not None]
         want = [sum(vecs[w][i] for w in ws) / len(ws) if ws else 0.0 for i in range(3)]
         assert r["vector"] == pytest.approx(want, rel=1e-9, abs=1e-12)
+
+
+def test_one_partition_repeats_a_fit(spark, sf0001):
+    lists = spark.read.parquet(f"{sf0001}/word_lists.parquet")
+    first, second = ({r["word"]: r["vector"] for r in vectors_frame(fit_word2vec(spark, lists, "words", seed=3, num_partitions=1)).collect()} for _ in range(2))
+    assert first == second
