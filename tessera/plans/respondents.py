@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import StringIndexer, VectorIndexer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +25,7 @@ from tessera.operators.quantiles import (
     exact_boundaries,
 )
 from tessera.operators.selection import FeatureSelection
-from tessera.operators.split import seeded_split
+from tessera.operators.split import seeded_split, with_unit_hash
 from tessera.operators.vectors import assemble_array, assemble_features
 from tessera.session import run_dir
 from tessera.sources.tables import read_table
@@ -235,6 +235,63 @@ def information_gain_respondents(spark: SparkSession, source_dir: str) -> DataFr
     return split_criteria(_respondents(spark, source_dir), [*SURVEY_FEATURES, "education"], "label")
 
 
+# --- scores for everyone ------------------------------------------------------------------------
+
+ANSWERS = ["gender", "age", "salary", "education"]
+
+
+def _known_answers(respondents: DataFrame) -> DataFrame:
+    """One row per respondent, with null for every missing answer: ages 0 and 999 are entry errors."""
+    level = F.lower("education")
+    return respondents.dropDuplicates(["resp_id"]).select(
+        "resp_id",
+        "gender",
+        F.when(~F.col("age").isin(0, 999), F.col("age")).alias("age"),
+        "salary",
+        "tier",
+        F.when(level.isin(*EDUCATION_LEVELS), level).alias("education"),
+        "label",
+    )
+
+
+def _with_features(answers: DataFrame, fill: dict) -> DataFrame:
+    """``answers`` with the vector ``features``, missing answers filled. Education takes two slots, for two of its three levels."""
+    gender, age, salary, education = (F.coalesce(F.col(a), F.lit(fill[a])) for a in ANSWERS)
+    level = [F.when(education == name, 1.0).otherwise(0.0) for name in list(EDUCATION_LEVELS)[:2]]
+    return answers.withColumn("features", array_to_vector(F.array(*[c.cast("double") for c in (gender, age, salary, F.col("tier"), *level)])))
+
+
+def respondent_scores_job(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How likely every respondent uses the product, also those with missing answers or without a label.
+
+    Missing numbers become the mean and missing education the most frequent level of the
+    training respondents. Fill values and model are saved, loaded and applied to everyone; the
+    accuracy is reported for labelled respondents outside training.
+    """
+    base = run_dir(spark, "respondent_scores_job", out_dir)
+    answers = with_unit_hash(_known_answers(_respondents(spark, source_dir)), F.col("resp_id"), SPLIT_SEED)
+    train = answers.where("label is not null and u < 0.7")
+    means = train.agg(*[F.avg(a) for a in ANSWERS[:3]]).first()
+    levels = train.where("education is not null").groupBy("education").count().orderBy(F.desc("count"), "education").first()
+    spark.createDataFrame([(*means, levels["education"])], "gender double, age double, salary double, education string").write.parquet(f"{base}/fill_values")
+    fill = spark.read.parquet(f"{base}/fill_values").first().asDict()
+    rows = _with_features(train, fill).withColumn("y", F.col("label").cast("double"))
+    fit_converged(logistic_regression("features", "y"), rows).write().save(f"{base}/model")
+
+    n_filled = sum((F.col(a).isNull().cast("int") for a in ANSWERS), F.lit(0))
+    LogisticRegressionModel.load(f"{base}/model").transform(_with_features(answers, fill)).select(
+        "resp_id",
+        "label",
+        n_filled.alias("n_filled"),
+        F.get(vector_to_array("probability"), 1).alias("prob_1"),
+        F.col("prediction").cast("int").alias("prediction"),
+        "u",
+    ).write.parquet(f"{base}/scores")
+    scores = spark.read.parquet(f"{base}/scores")
+    accuracy(scores.where("label is not null and u >= 0.7"), "label", "prediction").write.parquet(f"{base}/accuracy")
+    return scores.drop("u")
+
+
 # --- result SQL (DuckDB) --------------------------------------------------------------------
 
 ASSEMBLED_RESPONDENTS_SQL = r"""

@@ -360,6 +360,40 @@ def species_model_comparison_job(spark: SparkSession, source_dir: str, out_dir:
     return folds
 
 
+# --- outliers ------------------------------------------------------------------------------------
+
+
+def specimen_outliers_job(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Profile the measurements of each species and list the values far outside its usual range.
+
+    Far means 1.5 times the distance of the quartiles beyond either. Species that differ in case
+    or outer white space only are one. The profiles are written as a table and can be queried as
+    the view ``specimen_profiles``. Quartiles are exact: values are counted first, and a task
+    holds the different values of one species and measurement, not its rows.
+    """
+    base = run_dir(spark, "specimen_outliers_job", out_dir)
+    species = F.lower(F.btrim("species", F.lit(" \t\n\x0b\f\r")))
+    values = F.inline(F.array(*[F.struct(F.lit(m).alias("measurement"), F.col(m).alias("value")) for m in MEASURES]))
+    rows = _valid(spark, source_dir).select("file_name", "line_no", "received_at", species.alias("species"), values)
+    counts = rows.groupBy("species", "measurement", "value").agg(F.count("*").alias("n"))
+    quartiles = F.percentile("value", F.array(F.lit(0.25), F.lit(0.75)), F.col("n"))
+    counts.groupBy("species", "measurement").agg(
+        F.sum("n").alias("n"),
+        (F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("mean"),
+        F.min("value").alias("smallest"),
+        F.max("value").alias("largest"),
+        quartiles[0].alias("q1"),
+        quartiles[1].alias("q3"),
+    ).write.parquet(f"{base}/profiles")
+    profiles = spark.read.parquet(f"{base}/profiles")
+    profiles.createOrReplaceTempView("specimen_profiles")
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    limits = profiles.select("species", "measurement", (F.col("q1") - reach).alias("low"), (F.col("q3") + reach).alias("high"))
+    far = (F.col("value") < F.col("low") - 1e-9) | (F.col("value") > F.col("high") + 1e-9)
+    return rows.join(limits, ["species", "measurement"]).where(far).select(
+        "file_name", "line_no", "received_at", "species", "measurement", "value", "low", "high")
+
+
 # --- result SQL (DuckDB) --------------------------------------------------------------------
 # Independent statements of what some of these jobs return, over the raw
 # ``specimen_lines`` table, used to test the jobs.
@@ -436,3 +470,18 @@ VECTOR_INDEX_SQL = r"""
            AS indexed
     FROM v
 """
+
+SPECIMEN_OUTLIERS_SQL = r"""
+    WITH p AS (""" + PARSED_SPECIMEN_LINES_SQL + r"""),
+    r AS (
+        SELECT file_name, line_no, received_at,
+               lower(trim(species, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS species,
+               unnest(['length', 'width', 'height', 'lobes']) AS measurement, unnest([length, width, height, lobes]) AS value
+        FROM p),
+    q AS (
+        SELECT species, measurement, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3
+        FROM r GROUP BY species, measurement),
+    b AS (SELECT species, measurement, q1 - 1.5 * (q3 - q1) AS low, q3 + 1.5 * (q3 - q1) AS high FROM q)
+    SELECT file_name, line_no, received_at, species, measurement, value, low, high
+    FROM r JOIN b USING (species, measurement) WHERE value < low - 1e-9 OR value > high + 1e-9
+"""

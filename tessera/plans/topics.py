@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import IndexToString, StringIndexer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import space_words, tokens
@@ -198,7 +198,12 @@ def topic_holdout_job(spark: SparkSession, source_dir: str, out_dir: str | None
 def topic_tfidf_logreg(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Topics of held-out posts from TF-IDF with a multinomial logistic model
     without intercept or penalty; split 60/40 on post id with seed 11."""
-    base = run_dir(spark, "topic_tfidf_logreg", out_dir)
+    return fit_topic_logreg(spark, source_dir, run_dir(spark, "topic_tfidf_logreg", out_dir))
+
+
+def fit_topic_logreg(spark: SparkSession, source_dir: str, base: str) -> DataFrame:
+    """Fit the logistic topic model, save it with its slot weights and labels under ``base``
+    and return its predictions of held-out posts."""
     return holdout(spark, _labelled_docs(spark, source_dir), "post_id", "topic", "body",
                    "predicted_topic", (0.6, 0.4), SPLIT_SEED, base, "logreg")
 
@@ -278,6 +283,27 @@ def approx_top_terms_posts(spark: SparkSession, source_dir: str, k: int = 100) -
     return counts.orderBy(F.col("approx_count").desc(), F.col("term").asc()).limit(k)
 
 
+def post_keywords_job(spark: SparkSession, source_dir: str, out_dir: str | None = None, k: int = 10) -> DataFrame:
+    """The ``k`` words that best characterise each current post, by TF-IDF over the words themselves.
+
+    Words in a single post only, or in all of them, are no keywords. Equal weights are ranked
+    by word. Writes and returns the keywords table.
+    """
+    base = run_dir(spark, "post_keywords_job", out_dir)
+    words = tokenize_posts(spark, source_dir).select("post_id", F.explode("tokens").alias("term")).where("term != ''")
+    words.groupBy("post_id", "term").agg(F.count("*").alias("tf")).write.parquet(f"{base}/term_counts")
+    counts = spark.read.parquet(f"{base}/term_counts")
+    n_docs = count_posts(_posts(spark, source_dir))
+    # counted on each partition first, so a word in every post is one row of it
+    df = counts.groupBy("term").agg(F.count("*").alias("df")).where("df >= 2")
+    weight = F.col("tf") * F.log((n_docs + 1.0) / (F.col("df") + 1.0))
+    weighted = counts.join(df, "term").withColumn("weight", weight).where("weight > 0")
+    order = Window.partitionBy("post_id").orderBy(F.desc(F.round("weight", 9)), "term")
+    ranked = weighted.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
+    ranked.select("post_id", "rank", "term", "tf", "df", "weight").write.parquet(f"{base}/keywords")
+    return spark.read.parquet(f"{base}/keywords")
+
+
 def term_chisq_topics(
     spark: SparkSession, source_dir: str, n_candidates: int = 1000, keep: int = 50
 ) -> DataFrame:
@@ -325,8 +351,6 @@ def term_chisq_topics(
         .orderBy(F.col("p_value").asc(), F.col("cand_order").asc())
         .limit(keep)
     )
-    from pyspark.sql import Window
-
     order = Window.orderBy(F.col("p_value").asc(), F.col("cand_order").asc())
     out = ranked.select(
         "term", "doc_freq", "statistic", "dof", "p_value",
@@ -586,3 +610,13 @@ TOP_TERMS_SQL = r"""
     SELECT term, count(*) AS approx_count FROM terms
     GROUP BY term ORDER BY approx_count DESC, term ASC LIMIT 100
 """
+
+POST_KEYWORDS_SQL = r"""
+    WITH tok AS (""" + TOKENS_SQL + r"""),
+    tf AS (SELECT post_id, term, count(*) AS tf FROM (SELECT post_id, unnest(tokens) AS term FROM tok) WHERE term <> '' GROUP BY ALL),
+    n AS (SELECT count(DISTINCT post_id) AS n FROM posts),
+    d AS (SELECT term, count(*) AS df FROM tf GROUP BY term),
+    w AS (SELECT post_id, term, tf, df, tf * ln((n + 1.0) / (df + 1.0)) AS weight FROM tf JOIN d USING (term), n WHERE df >= 2)
+    SELECT post_id, (row_number() OVER (PARTITION BY post_id ORDER BY round(weight, 9) DESC, term))::INTEGER AS rank, term, tf, df, weight
+    FROM w WHERE weight > 0 QUALIFY rank <= 10
+"""

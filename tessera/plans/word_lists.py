@@ -6,13 +6,16 @@ copies and count once per copy.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.neighbours import nearest_by_cosine
 from tessera.operators.text_features import (
     count_vectorize_long,
     fit_vocabulary,
+    hashing_tf_long,
+    tfidf_long,
     vocabulary_frame,
 )
 from tessera.operators.word2vec import (
@@ -22,6 +25,8 @@ from tessera.operators.word2vec import (
     vectors_frame,
 )
 from tessera.functions.hashing import utc_instant
+from tessera.functions.text import drop_null_elements
+from tessera.plans import topics
 from tessera.session import run_dir
 from tessera.sources.tables import read_table
 
@@ -122,6 +127,41 @@ def similar_words_job(spark: SparkSession, source_dir: str, out_dir: str | None
     return spark.read.parquet(f"{base}/neighbours")
 
 
+# --- models learned from posts --------------------------------------------------------------
+
+
+def _lower_tokens(words: str) -> Column:
+    """A list's elements in lower case, as posts are tokenised; nulls are left out."""
+    return F.transform(drop_null_elements(words), F.lower)
+
+
+def word_lists_tfidf(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """TF-IDF of every token list with the slot weights of posts, so that both share one feature space.
+
+    The weights are fitted on posts alone, saved, loaded and applied.
+    """
+    base = run_dir(spark, "word_lists_tfidf", out_dir)
+    topics.idf_weights_posts(spark, source_dir).write.parquet(f"{base}/slot_weights")
+    lists = _lists(spark, source_dir).select("list_id", _lower_tokens("words").alias("tokens"))
+    return tfidf_long(hashing_tf_long(lists, "tokens", ["list_id"]), spark.read.parquet(f"{base}/slot_weights")).select("list_id", "slot", "tf", "weight")
+
+
+def name_list_topics(model_path: str, lists: DataFrame) -> DataFrame:
+    """``list_id, channel_id, n_tokens, predicted_topic`` by a saved topic model; nothing is fitted."""
+    hasher, *rest = PipelineModel.load(model_path).stages[1:]  # lists are split already
+    tokens = lists.select("list_id", "channel_id", _lower_tokens("words").alias(hasher.getInputCol()))
+    scored = PipelineModel([hasher, *rest]).transform(tokens)
+    return scored.select("list_id", "channel_id", F.size(hasher.getInputCol()).alias("n_tokens"), "predicted_topic")
+
+
+def word_list_topics_job(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Learn topics from labelled posts, save the model, then load it to name a topic for every token list."""
+    base = run_dir(spark, "word_list_topics_job", out_dir)
+    topics.fit_topic_logreg(spark, source_dir, f"{base}/topics")
+    name_list_topics(f"{base}/topics/model", _lists(spark, source_dir)).write.parquet(f"{base}/list_topics")
+    return spark.read.parquet(f"{base}/list_topics")
+
+
 # --- result SQL (DuckDB) --------------------------------------------------------------------
 # Independent statements of the vocabulary and count-vector jobs over the raw
 # ``word_lists`` table, used to test the jobs.
@@ -168,3 +208,12 @@ COUNT_VECTORS_NEW_LISTS_SQL = r"""
     FROM lt JOIN fit ON lt.term = fit.term
     GROUP BY lt.rid, lt.list_id, fit.term_index
 """
+
+LIST_TFIDF_SQL = r"""
+    WITH w AS (""" + topics.IDF_WEIGHTS_SQL + r"""),
+    docs AS (SELECT row_number() OVER () AS rid, list_id, words FROM word_lists),
+    tokens AS (SELECT rid, list_id, lower(x) AS term FROM (SELECT rid, list_id, unnest(words) AS x FROM docs) WHERE x IS NOT NULL),
+    terms AS (SELECT DISTINCT term FROM tokens),""" + topics.duckdb_slots("terms") + r""",
+    tf AS (SELECT rid, list_id, slot, count(*) AS tf FROM tokens JOIN slots USING (term) GROUP BY ALL)
+    SELECT list_id, slot, tf, tf * idf AS weight FROM tf JOIN w USING (slot) WHERE idf <> 0
+"""

@@ -8,7 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tessera.operators import api
-from tessera.plans import points, species, topics
+from tessera.plans import points, species, topics, word_lists
 from tessera.sources.tables import read_table
 from tessera.streaming import specimens as specimen_stream
 
@@ -117,3 +117,16 @@ def test_saved_tfidf_pipeline_weights_new_text(spark, out_dir):
     new = spark.createDataFrame([("B  c",)], "text string")
     vector = PipelineModel.load(f"{out_dir}/tfidf").transform(new).first()["tfidf"]
     assert sorted(v for v in vector.values if v) == pytest.approx(sorted([np.log(4 / 3), np.log(4 / 2), np.log(4 / 1)]))
+
+
+def test_lists_get_the_topic_of_equal_posts(spark, sf0001, out_dir):
+    posts = topics.fit_topic_logreg(spark, sf0001, f"{out_dir}/topics").collect()
+    tokens = {r["post_id"]: r["tokens"] for r in topics.tokenize_posts(spark, sf0001).collect()}
+    # Lists made up from the posts' own tokens, upper-cased and turned round, and empty ones.
+    rows = [(r["post_id"], 1, [t.upper() for t in reversed(tokens[r["post_id"]])] + [None]) for r in posts if all(t.upper().lower() == t for t in tokens[r["post_id"]])]
+    lists = spark.createDataFrame([*rows, (-1, 1, []), (-2, None, None)], "list_id long, channel_id long, words array<string>")
+    got = {r["list_id"]: r for r in word_lists.name_list_topics(f"{out_dir}/topics/model", lists).collect()}
+    want = {r["post_id"]: r["predicted_topic"] for r in posts}
+    assert len(rows) > len(posts) / 2 and all(got[i]["predicted_topic"] == want[i] and got[i]["n_tokens"] == len(tokens[i]) for i, *_ in rows)
+    assert got[-1]["predicted_topic"] == got[-2]["predicted_topic"] and got[-2]["n_tokens"] == 0
+    assert word_lists.word_list_topics_job(spark, sf0001).count() == read_table(spark, sf0001, "word_lists").count()
