@@ -47,12 +47,13 @@ class PrefixBpe:
         self.token_of = {i: t for t, i in self.vocabulary.items()}
         special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
         self.special = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
-        self.rank: dict[tuple[int, int], int] = {}
+        # For each token: the tokens it merges with on its right, and the ranks of these merges.
+        self.merges: dict[int, dict[int, int]] = {}
         # For each merged token: its two parts and the rank of the merge.
         self.parts: dict[int, tuple[int, int, int]] = {}
         for rank, (left, right) in enumerate(model["merges"]):
             a, b = self.vocabulary[left], self.vocabulary[right]
-            self.rank[a, b] = rank
+            self.merges.setdefault(a, {})[b] = rank
             self.parts.setdefault(self.vocabulary[left + right], (a, b, rank))
         # The automaton finds every vocabulary token that is a suffix of each prefix.
         self.suffixes = ahocorasick.Automaton()
@@ -61,8 +62,9 @@ class PrefixBpe:
                 key = self.marked(token.removesuffix(self.suffix)) if token.endswith(self.suffix) else token
                 self.suffixes.add_word(key, (len(key), i))
         self.suffixes.make_automaton()
+        self.edges: tuple[dict[int, list], dict[int, list]] = ({}, {})
         self.apart: dict[tuple[int, int], bool] = {}
-        self.words = PieceMemo(lambda words: map(self.encode_word, words))
+        self.words = PieceMemo(lambda words: (self.packed(self.encode_word(word)) for word in words))
         self.pieces = PieceMemo(self.encode_pieces)
 
     @staticmethod
@@ -73,11 +75,13 @@ class PrefixBpe:
     def edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """The tokens that touch the right (1) or left (0) edge while ``token`` is built up,
         each with the rank of the merge that ends it."""
-        found = [(token, _NEVER)]
-        while token in self.parts:
-            *halves, rank = self.parts[token]
-            token = halves[side]
-            found.append((token, rank))
+        found = self.edges[side].get(token)
+        if found is None:
+            found = self.edges[side][token] = [(token, _NEVER)]
+            while token in self.parts:
+                *halves, rank = self.parts[token]
+                token = halves[side]
+                found.append((token, rank))
         return found
 
     def stay_apart(self, left: int, right: int) -> bool:
@@ -88,17 +92,22 @@ class PrefixBpe:
         """
         known = self.apart.get((left, right))
         if known is None:
-            own = self.edge(right, 0)
-            known = not any(
-                (rank := self.rank.get((x, y), _NEVER)) < x_ends and rank <= y_ends and rank < _NEVER
-                for x, x_ends in self.edge(left, 1)
-                for y, y_ends in own
-            )
-            if len(self.apart) > 2_000_000:
+            known = not self.joined(self.edge(left, 1), self.edge(right, 0))
+            if len(self.apart) > 300_000:
                 self.apart.clear()
             self.apart[left, right] = known
         return known
 
+    def joined(self, left: list[tuple[int, int]], right: list[tuple[int, int]]) -> bool:
+        """Whether a merge joins two of the tokens that touch a boundary in time."""
+        for x, x_ends in left:
+            if merges := self.merges.get(x):
+                for y, y_ends in right:
+                    rank = merges.get(y)
+                    if rank is not None and rank < x_ends and rank <= y_ends:
+                        return True
+        return False
+
     def encode_word(self, word: str) -> list[int]:
         """Ids of one word, given in the byte-level alphabet."""
         word = self.marked(word)
@@ -126,10 +135,15 @@ class PrefixBpe:
                 elif part:
                     found += [word for word, _ in self.split_words(self.normalise(part))]
             split.append(found)
-        known = self.words.look_up(x for found in split for x in found if isinstance(x, str))
+        known = self.words.look_up([x for found in split for x in found if isinstance(x, str)])
         for found in split:
-            ids = [i for x in found for i in (known[x] if isinstance(x, str) else (x,))]
-            yield struct.pack(f"<{len(ids)}I", *ids), "".join([" " + self.token_of[i] for i in ids])
+            parts = [known[x] if isinstance(x, str) else self.packed([x]) for x in found]
+            # a piece that is one word shares what is remembered for the word
+            yield parts[0] if len(parts) == 1 else (b"".join([ids for ids, _ in parts]), "".join([text for _, text in parts]))
+
+    def packed(self, ids: list[int]) -> tuple[bytes, str]:
+        """Ids as little-endian unsigned 32-bit integers, and their tokens with a space before each."""
+        return struct.pack(f"<{len(ids)}I", *ids), "".join([" " + self.token_of[i] for i in ids])
 
     def encode(self, text: str) -> tuple[bytes, str]:
         """Ids of a text as little-endian unsigned 32-bit integers, and the text they decode to:

@@ -11,20 +11,25 @@ T = TypeVar("T")
 class PieceMemo(Generic[T]):
     """Remembers ``encode_new``'s result for each piece.
 
-    ``encode_new`` gets a list of pieces and yields one result for each. When more than
-    ``max_characters`` are held, everything is forgotten before the next look-up.
+    ``encode_new`` gets a list of pieces and yields one result for each. At most about
+    ``max_characters`` are held, in two halves: when the newer one is full, the older one is
+    forgotten, but for what is used again. So common pieces stay.
     """
 
-    def __init__(self, encode_new: Callable[[list[str]], Iterable[T]], max_characters: int = 5_000_000):
+    def __init__(self, encode_new: Callable[[list[str]], Iterable[T]], max_characters: int = 6_000_000):
         self.encode_new, self.max_characters = encode_new, max_characters
         self.known: dict[str, T] = {}
+        self.older: dict[str, T] = {}
         self.held = 0
 
     def look_up(self, pieces: Iterable[str]) -> dict[str, T]:
         """A mapping that holds the result of every one of ``pieces``."""
-        if self.held > self.max_characters:
-            self.known, self.held = {}, 0
-        if new := list(set(pieces).difference(self.known)):
+        if self.held > self.max_characters // 2:
+            self.known, self.older, self.held = {}, self.known, 0
+        if missing := set(pieces).difference(self.known):
+            again = {p for p in missing if p in self.older}
+            self.known.update((p, self.older[p]) for p in again)
+            new = list(missing - again)
             self.known.update(zip(new, self.encode_new(new), strict=True))
-            self.held += sum(map(len, new))
+            self.held += sum(map(len, missing))
         return self.known

@@ -15,9 +15,11 @@ from __future__ import annotations
 
 import heapq
 import re
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -154,11 +156,12 @@ def word_features(readings: list[str], prefixes: tuple[int, ...]) -> list[tuple[
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``letters`` as by `letter_model`; ``shares`` of toxic documents by feature."""
+    """``letters`` as by `letter_model`; ``shares`` of toxic documents by feature. Models differ by ``name``."""
 
-    letters: np.ndarray
-    shares: dict[str, float] = field(repr=False)
+    letters: np.ndarray = field(repr=False, compare=False)
+    shares: dict[str, float] = field(repr=False, compare=False)
     rules: ToxicityRules
+    name: str = field(default_factory=lambda: uuid.uuid4().hex)
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, rules: ToxicityRules = ToxicityRules()) -> ToxicityModel:
@@ -211,6 +214,18 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, rules: ToxicityRules = To
     return ToxicityModel(letters, shares, rules)
 
 
+@lru_cache(maxsize=1)
+def _judge(model: ToxicityModel) -> PieceMemo[list[tuple[float, str]]]:
+    """The telling words of a piece with their shares, remembered for all tasks of a worker."""
+    restorer, shares, prefixes = Restorer(model.letters), model.shares, model.rules.prefixes
+
+    def judge(piece: str) -> list[tuple[float, str]]:
+        judged = (max(((shares.get(f, 0.0), w) for f, w in word_features(word, prefixes)), default=(0.0, "")) for word in restorer.readings(piece))
+        return [j for j in judged if j[0]]
+
+    return PieceMemo(lambda pieces: map(judge, pieces))
+
+
 def score_toxicity(text: Column, model: ToxicityModel) -> Column:
     """Struct column of ``score`` (0 to 1) and ``words``, the two restored words it comes from.
 
@@ -219,21 +234,15 @@ def score_toxicity(text: Column, model: ToxicityModel) -> Column:
 
     @F.arrow_udf("struct<score: double, words: array<string>>")
     def scored(texts: pa.Array) -> pa.Array:
-        restorer, shares, prefixes = Restorer(model.letters), model.shares, model.rules.prefixes
-
-        def judge(piece: str) -> list[tuple[float, str]]:
-            """The telling words of a piece with their shares."""
-            judged = (max(((shares.get(f, 0.0), w) for f, w in word_features(word, prefixes)), default=(0.0, "")) for word in restorer.readings(piece))
-            return [j for j in judged if j[0]]
+        known, shares = _judge(model), model.shares
 
         def score(worst: list[tuple[float, str]], words: set[tuple[float, str]]) -> float:
             alone = max((shares.get(word, 0.0) for _, word in words), default=0.0)
             return alone if alone >= model.rules.sure else sum(x * share for x, (share, _) in zip(_WORST_TWO, worst, strict=False))
 
-        known = PieceMemo(lambda pieces: map(judge, pieces))
         rows = []
         for t in texts:
-            pieces = set(restorer.pieces(t.as_py() or "", _GAP))
+            pieces = set(Restorer.pieces(t.as_py() or "", _GAP))
             found = known.look_up(pieces)
             words = {j for p in pieces for j in found[p]}
             worst = heapq.nlargest(2, words)
