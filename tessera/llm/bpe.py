@@ -15,7 +15,6 @@ import os
 import re
 import struct
 from collections.abc import Iterator
-from functools import lru_cache
 from pathlib import Path
 
 import ahocorasick
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tessera.llm.columns import packed
-from tessera.llm.memo import PieceMemo
+from tessera.llm.memo import PieceMemo, last_used
 from tessera.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -64,8 +63,8 @@ class PrefixBpe:
         self.suffixes.make_automaton()
         self.edges: tuple[dict[int, list], dict[int, list]] = ({}, {})
         self.apart: dict[tuple[int, int], bool] = {}
-        self.words = PieceMemo(lambda words: (self.packed(self.encode_word(word)) for word in words))
-        self.pieces = PieceMemo(self.encode_pieces)
+        self.words = PieceMemo(lambda words: (self.packed(self.encode_word(word)) for word in words), 3_000_000)
+        self.pieces = PieceMemo(self.encode_pieces, 3_000_000)
 
     @staticmethod
     def marked(word: str) -> str:
@@ -154,11 +153,6 @@ class PrefixBpe:
         return b"".join([ids for ids, _ in found]), "".join([decoded for _, decoded in found])[1:]
 
 
-@lru_cache(maxsize=1)
-def _encoder(tokenizer_json: str) -> PrefixBpe:
-    return PrefixBpe(tokenizer_json)
-
-
 def encode_bpe(text: Column, tokenizer_json: str) -> Column:
     """Struct column of ``ids`` (binary, little-endian unsigned 32-bit integers) and ``decoded`` (string).
 
@@ -167,7 +161,7 @@ def encode_bpe(text: Column, tokenizer_json: str) -> Column:
 
     @F.arrow_udf("struct<ids: binary, decoded: string>")
     def encoded(texts: pa.Array) -> pa.Array:
-        encode = _encoder(tokenizer_json).encode
+        encode = last_used(PrefixBpe, tokenizer_json).encode
         ids, decoded = zip(*(encode(t.as_py() or "") for t in texts), strict=True) if len(texts) else ((), ())
         return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], ["ids", "decoded"])
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import gc
+from collections.abc import Callable, Hashable, Iterable
 from typing import Generic, TypeVar
 
 T = TypeVar("T")
@@ -33,3 +34,18 @@ class PieceMemo(Generic[T]):
             self.known.update(zip(new, self.encode_new(new), strict=True))
             self.held += sum(map(len, missing))
         return self.known
+
+
+_LAST_USED: dict[tuple[Callable, Hashable], object] = {}
+
+
+def last_used(make: Callable[[Hashable], T], argument: Hashable) -> T:
+    """``make(argument)``, kept for the next tasks of this worker until it needs another one.
+
+    So a worker that turns from one operator to the next holds only one large memory.
+    """
+    if (make, argument) not in _LAST_USED:
+        _LAST_USED.clear()
+        gc.collect()
+        _LAST_USED[make, argument] = make(argument)
+    return _LAST_USED[make, argument]

@@ -18,7 +18,6 @@ import hashlib
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +28,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tessera.llm.bpe import read_tokenizer
-from tessera.llm.memo import PieceMemo
+from tessera.llm.memo import PieceMemo, last_used
 from tessera.session import run_dir
 from tessera.sources.tables import read_table
 
@@ -81,12 +80,6 @@ class TextEncoder:
         return b"".join([known[p] for p in pieces])
 
 
-@lru_cache(maxsize=1)
-def _encoder(tokenizer_json: str) -> TextEncoder:
-    """One encoder for all tasks of a worker, with what it remembers."""
-    return TextEncoder(tokenizer_json)
-
-
 @dataclass(frozen=True)
 class Dictionary:
     """A zstandard dictionary; empty where there was too little to train on."""
@@ -122,7 +115,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int =
     dictionary = train_dictionary(docs, tokenizer_json, end)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer_json)
+        encoder = last_used(TextEncoder, tokenizer_json)
         compressor = zstandard.ZstdCompressor(level=3, dict_data=dictionary.shared())
         part, block = TaskContext.get().partitionId(), 0
         ids: list[int | None] = []

@@ -19,7 +19,6 @@ import uuid
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.columns import packed
-from tessera.llm.memo import PieceMemo
+from tessera.llm.memo import PieceMemo, last_used
 from tessera.llm.near_duplicates import shingle_set
 from tessera.sources.tables import read_table
 
@@ -214,9 +213,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, rules: ToxicityRules = To
     return ToxicityModel(letters, shares, rules)
 
 
-@lru_cache(maxsize=1)
 def _judge(model: ToxicityModel) -> PieceMemo[list[tuple[float, str]]]:
-    """The telling words of a piece with their shares, remembered for all tasks of a worker."""
+    """The telling words of a piece with their shares."""
     restorer, shares, prefixes = Restorer(model.letters), model.shares, model.rules.prefixes
 
     def judge(piece: str) -> list[tuple[float, str]]:
@@ -234,7 +232,7 @@ def score_toxicity(text: Column, model: ToxicityModel) -> Column:
 
     @F.arrow_udf("struct<score: double, words: array<string>>")
     def scored(texts: pa.Array) -> pa.Array:
-        known, shares = _judge(model), model.shares
+        known, shares = last_used(_judge, model), model.shares
 
         def score(worst: list[tuple[float, str]], words: set[tuple[float, str]]) -> float:
             alone = max((shares.get(word, 0.0) for _, word in words), default=0.0)
