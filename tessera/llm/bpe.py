@@ -63,8 +63,8 @@ class PrefixBpe:
         self.suffixes.make_automaton()
         self.edges: tuple[dict[int, list], dict[int, list]] = ({}, {})
         self.apart: dict[tuple[int, int], bool] = {}
-        self.words = PieceMemo(lambda words: (self.packed(self.encode_word(word)) for word in words), 3_000_000)
-        self.pieces = PieceMemo(self.encode_pieces, 3_000_000)
+        self.words = PieceMemo(lambda words: (self.packed(self.encode_word(word)) for word in words), 4_500_000)
+        self.pieces = PieceMemo(self.encode_pieces, 4_500_000)
 
     @staticmethod
     def marked(word: str) -> str:
