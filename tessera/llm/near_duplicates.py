@@ -5,13 +5,14 @@
    for the smallest value, so a signature costs one hash per shingle. Empty bins borrow
    from random others (optimal densification), which keeps the estimate unbiased.
 3. Signatures are cut into bands; sets that agree in a band share a bucket. Each bucket
-   links its members to its smallest one only, so a bucket of n sets gives n - 1
-   candidate edges, not n squared.
-4. Candidate edges are confirmed on the full sets: for each set the edge to the centre it
-   shares most buckets with, and if that fails to join them, the next best one.
-5. A star can miss a link between two members that both differ from its centre. So the
-   members of stars that fell into several groups are compared once more, by shared rare
-   shingles (two sets with the wanted similarity share one of their rarest ones).
+   links its members to one centre only, so a bucket of n sets gives n - 1 candidate
+   edges, not n squared. The centre is the member with the fullest buckets: among edited
+   copies that is the text they were made from, which is closer to each than they are
+   to each other.
+4. Candidate edges are confirmed on the full sets.
+5. A star can miss a link between two members when one of them is unlike its centre. They
+   then differ from the centre in some of the same shingles. So the members of stars that
+   fell into several groups are compared once more, by what sets them apart from the centre.
 """
 
 from __future__ import annotations
@@ -114,10 +115,16 @@ def shingled(docs: DataFrame, rules: NearRules) -> DataFrame:
 
 
 def star_edges(sets: DataFrame) -> DataFrame:
-    """Candidate edges from each bucket's smallest key ``a`` to its members ``b``, with the number of shared ``buckets``."""
+    """Candidate edges from each bucket's centre ``a`` to its other members ``b``.
+
+    The centre is the member that meets most others, counted over all its buckets.
+    """
     members = sets.select("key", "bands").where("n > 0").dropDuplicates(["key"]).select("key", F.explode("bands").alias("bucket"))
-    centres = members.groupBy("bucket").agg(F.min("key").alias("centre"), F.count("*").alias("size")).where("size > 1")
-    return members.join(centres, "bucket").where("key != centre").groupBy(F.col("centre").alias("a"), F.col("key").alias("b")).agg(F.count("*").alias("buckets"))
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    members = saved(members.join(sizes, "bucket"), "near_duplicates")
+    met = members.groupBy("key").agg(F.sum("size").alias("met"))
+    centres = members.join(met, "key").groupBy("bucket").agg(F.max_by("key", F.struct("met", "key")).alias("centre"))
+    return members.join(centres, "bucket").where("key != centre").select(F.col("centre").alias("a"), F.col("key").alias("b")).distinct()
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -134,60 +141,50 @@ def with_groups(edges: DataFrame, groups: DataFrame) -> DataFrame:
     return joined.withColumns({"a_group": F.coalesce("a_group", "a"), "b_group": F.coalesce("b_group", "b")})
 
 
-def split_stars(edges: DataFrame, untried: DataFrame) -> DataFrame:
-    """``key, group`` of the members of stars that lie in several groups, unless the star is one edge that was tried."""
-    cut = F.col("a_group") != F.col("b_group")
-    split = edges.groupBy("a").agg(F.count("*").alias("n"), F.count_if(cut).alias("cuts")).where("n > 1 and cuts > 0").select("a")
-    members = edges.join(split.union(untried.where(cut).select("a")), "a", "left_semi")
-    return members.select(F.col("a").alias("key"), F.col("a_group").alias("group")).union(members.select("b", "b_group")).distinct()
+def split_stars(edges: DataFrame) -> DataFrame:
+    """All edges of the stars with several members that do not all lie in one group."""
+    cuts = F.count_if(F.col("a_group") != F.col("b_group"))
+    split = edges.groupBy("a").agg(F.count("*").alias("n"), cuts.alias("cuts")).where("n > 1 and cuts > 0")
+    return edges.join(split.select("a"), "a", "left_semi")
 
 
-def pairs_across_groups(sets: DataFrame, members: DataFrame, percent: int, rare: int = 8) -> DataFrame:
-    """Pairs ``a, b`` of ``members`` (``key, group``) in different groups that could be similar enough.
+def pairs_in_stars(edges: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of members of one star that lie in different groups but could be similar enough.
 
-    Shingles are ordered from rare to common. Two sets with the wanted similarity share
-    one of the first ``n - ceil(percent * n) + 1`` of each.
+    ``edges`` are those of split stars, all of them tried. Take a member's difference from
+    the centre: what it has more and what it lacks.
 
-    - If they share a rare one, in at most ``rare`` sets, they are found by it. Each entry
-      meets fewer than ``rare`` others.
-    - Else all they share is common, so both must have enough common shingles. Sets that
-      chance edits have split from a large group do not, and never meet its members. For
-      each shingle, only sets outside its largest group are compared with the others.
+    - If two members are linked and one of them is not linked to the centre, their
+      differences overlap. Else the centre would lie between them and be linked to both.
+    - Linked sets differ from each other in at most ``room`` shingles. So all but ``room``
+      of a member's difference is shared with its partner, and of any order of the
+      difference they share one of the first ``room + 1``. Shingles in the difference of one
+      group only come first, then rare ones.
+    - For each shingle, only members outside its largest group are compared with the others.
     """
-    share = percent / 100
-    each = sets.join(members, "key", "left_semi").select("key", F.explode("shingles").alias("shingle"))
-    seen = each.groupBy("shingle").agg(F.count("*").alias("df")).where("df > 1")
-    ranked = (
-        each.join(seen, "shingle", "left")
-        .groupBy("key")
-        .agg(
-            F.count("*").alias("n"),
-            F.count("df").alias("known"),
-            F.count_if(F.col("df") > rare).alias("common"),
-            F.sort_array(F.collect_list(F.when(F.col("df") > 1, F.struct("df", "shingle")))).alias("s"),
-        )
-        .where(F.col("known") >= share * F.col("n"))
-        .join(members, "key")
+    hubs, members = sets.toDF("a", "a_set"), sets.toDF("b", "b_set")
+    apart = F.concat(F.array_except("b_set", "a_set"), F.array_except("a_set", "b_set"))
+    room = F.floor(F.size("b_set") * (100 - percent) / percent + 1e-9)
+    differing = edges.join(hubs, "a").join(members, "b").select("a", "b", F.col("b_group").alias("group"), room.alias("room"), apart.alias("apart"))
+    each = saved(differing.withColumn("size", F.size("apart")).select("a", "b", "group", "room", "size", F.explode("apart").alias("shingle")), "near_duplicates")
+    shared = each.groupBy("a", "shingle", "group").agg(F.count("*").alias("m")).groupBy("a", "shingle").agg(
+        F.sum("m").alias("df"), F.count("*").alias("groups"), F.max_by("group", F.struct("m", "group")).alias("main")
     )
-    # shingles of one set only come first and are not listed
-    length = F.col("n") - F.ceil(share * F.col("n") - 1e-9) + 1 - (F.col("n") - F.col("known"))
-    prefix = F.slice("s", 1, F.greatest(length, F.lit(0)).cast("int"))
-    entries = ranked.select("key", "group", "n", "known", "common", F.explode(prefix).alias("e")).select("*", "e.*").drop("e")
-
-    def reachable(overlap: Column, sizes: Column) -> Column:
-        return 100 * overlap >= percent * (sizes - overlap)
-
-    def other(side: DataFrame) -> DataFrame:
-        return side.select("shingle", *(F.col(c).alias(f"a_{c}") for c in ("key", "group", "n", "known", "common")))
-
-    def met(left: DataFrame, right: DataFrame, bound: str) -> DataFrame:
-        near = reachable(F.least(F.col(bound), F.col(f"a_{bound}")), F.col("n") + F.col("a_n"))
-        return other(left).join(right, "shingle").where((F.col("group") != F.col("a_group")) & near).select(F.col("a_key").alias("a"), F.col("key").alias("b"))
-
-    scarce, plenty = entries.where(F.col("df") <= rare), entries.where((F.col("df") > rare) & (F.col("common") >= share * F.col("n")))
-    largest = plenty.groupBy("shingle", "group").agg(F.count("*").alias("m")).groupBy("shingle").agg(F.max_by("group", F.struct("m", "group")).alias("main"))
-    outside = plenty.join(largest, "shingle").where("group != main")
-    return met(scarce, scarce, "known").where("a < b").union(met(outside, plenty, "common")).distinct()
+    known = each.join(shared.where("groups > 1"), ["a", "shingle"])
+    first = (
+        known.groupBy("a", "b", "group", "room", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("df", "shingle", "main"))).alias("s"))
+        .withColumn("length", F.least(F.col("room") + 1, F.col("size")) - (F.col("size") - F.size("s")))
+        .where("length > 0")
+    )
+    prefix = F.posexplode(F.slice("s", 1, F.col("length").cast("int"))).alias("at", "e")
+    entries = first.select("a", "b", "group", "room", "size", F.size("s").alias("known"), prefix).select(
+        "a", "b", "group", "room", "size", "e.shingle", "e.main", (F.col("known") - F.col("at")).alias("rest")
+    )
+    others = entries.select("a", "shingle", *(F.col(c).alias(f"{c}_2") for c in ("b", "group", "room", "size", "rest")))
+    near = 2 * F.least("rest", "rest_2") >= F.col("size") + F.col("size_2") - F.least("room", "room_2")
+    met = entries.where("group != main").join(others, ["a", "shingle"]).where((F.col("group") != F.col("group_2")) & near)
+    return met.select(F.least("b", "b_2").alias("a"), F.greatest("b", "b_2").alias("b")).distinct()
 
 
 def near_groups(docs: DataFrame, rules: NearRules = NearRules()) -> tuple[DataFrame, DataFrame]:
@@ -203,15 +200,9 @@ def near_groups(docs: DataFrame, rules: NearRules = NearRules()) -> tuple[DataFr
     candidates = edges.select(F.col("a").alias("key")).union(edges.select("b")).distinct()
     sets = stored.join(candidates, "key", "left_semi").groupBy("key").agg(F.first("shingles").alias("shingles"))
     sets = saved(sets, "near_duplicates")
-    links, untried = sets.sparkSession.createDataFrame([], "a long, b long"), edges.withColumns({"a_group": F.col("a"), "b_group": F.col("b")})
-    for _ in range(2):
-        open_edges = untried.where("a_group != b_group").groupBy("b")
-        best = saved(open_edges.agg(F.max_by("a", F.struct("buckets", "a")).alias("a")), "near_duplicates")
-        links = links.union(saved(confirmed(best, sets, rules.percent), "near_duplicates"))
-        groups = connected_components(links)
-        untried = with_groups(untried.select("a", "b", "buckets").join(best, ["a", "b"], "left_anti"), groups)
-    members = saved(split_stars(with_groups(edges, groups), untried), "near_duplicates")
-    across = saved(pairs_across_groups(sets, members, rules.percent), "near_duplicates")
+    links = saved(confirmed(edges, sets, rules.percent), "near_duplicates")
+    split = saved(split_stars(with_groups(edges, connected_components(links))), "near_duplicates")
+    across = saved(pairs_in_stars(split, sets, rules.percent), "near_duplicates")
     links = links.union(saved(confirmed(across, sets, rules.percent), "near_duplicates"))
     ids = stored.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("smallest"))
     named = ids.join(connected_components(links), F.col("key") == F.col("node"), "left").select("key", "smallest", F.coalesce("component", "key").alias("group"))
