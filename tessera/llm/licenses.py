@@ -3,12 +3,14 @@
 A notice with at most k errors, cut into k + 1 pieces, has at least one piece
 intact. So the pieces are searched exactly, which is fast, and only around their
 places a bounded-error match of the whole notice is tried; it gives the span and
-the number of errors.
+the number of errors. The words that tell one license from another, such as its code
+or version, have to stand there without errors.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import groupby
 
 import pyarrow as pa
 import regex
@@ -24,25 +26,34 @@ _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122
 
 @dataclass(frozen=True)
 class Notice:
-    """A phrase of lower-case words, the license it names, and the errors it may have."""
+    """A phrase of lower-case words, the license it names, the errors it may have, and its words that may have none."""
 
     phrase: str
     label: str
     max_errors: int
+    fixed: tuple[str, ...] = ()
+
+    def pattern(self) -> str:
+        """Matches the phrase between spaces; each run of other words may have ``max_errors`` errors."""
+        parts = []
+        for fixed, run in groupby(self.phrase.split(), lambda w: w in self.fixed):
+            part = regex.escape(" ".join(run), literal_spaces=True)
+            parts.append(part if fixed else f"(?:{part}){{e<={self.max_errors}}}")
+        return f"(?b) {' '.join(parts)} "
 
 
 # The close variants are there so that a notice of one license never passes for a
 # misspelt one of another: the match with fewer errors counts.
 NOTICES = (
-    Notice("under the mit license", "mit", 2),
-    Notice("apache license version 2", "apache-2", 2),
-    Notice("cc by nc", "cc-by-nc", 1),
+    Notice("under the mit license", "mit", 2, ("mit",)),
+    Notice("apache license version 2", "apache-2", 2, ("2",)),
+    Notice("cc by nc", "cc-by-nc", 1, ("cc", "nc")),
     Notice("cc by nd", "cc-by-nd", 0),
     Notice("cc by sa", "cc-by-sa", 0),
     Notice("under the mpl license", "mpl", 0),
-    Notice("under the bsd license", "bsd", 1),
-    Notice("gnu general public license", "gpl", 2),
-    Notice("gnu lesser general public license", "lgpl", 2),
+    Notice("under the bsd license", "bsd", 1, ("bsd",)),
+    Notice("gnu general public license", "gpl", 2, ("gnu",)),
+    Notice("gnu lesser general public license", "lgpl", 2, ("gnu",)),
 )
 BASE_LABELS = ("mit", "apache-2", "cc-by-nc")
 
@@ -63,8 +74,7 @@ class NoticeFinder:
         for n in notices:
             cuts = [len(n.phrase) * i // (n.max_errors + 1) for i in range(n.max_errors + 2)]
             pieces = [(n.phrase[a:b], a) for a, b in zip(cuts, cuts[1:], strict=False)]
-            pattern = regex.compile(rf"(?b) (?:{regex.escape(n.phrase, literal_spaces=True)}){{e<={n.max_errors}}} ")
-            self.searches.append((n, pieces, pattern))
+            self.searches.append((n, pieces, regex.compile(n.pattern())))
         self.seeds = list(dict.fromkeys(piece.encode() for _, pieces, _ in self.searches for piece, _ in pieces))
 
     def find(self, text: str) -> tuple[int, list[dict]]:
@@ -92,7 +102,7 @@ class NoticeFinder:
                     start = max(0, at - offset - 1 - notice.max_errors)
                     end = at - offset + len(notice.phrase) + 1 + notice.max_errors
                     if m := pattern.search(line, start, end):
-                        if m.span() not in tried:
+                        if m.span() not in tried and sum(m.fuzzy_counts) <= notice.max_errors:
                             tried.add(m.span())
                             found.append(Match(notice, m.start() + 1, m.end() - 1, sum(m.fuzzy_counts)))
                     at = line.find(piece, at + 1)

@@ -30,6 +30,10 @@ def found(text):
         ("GNU General Public Licens, cc bye nc", [("gpl", 0, 4, 1), ("cc-by-nc", 4, 3, 1)]),
         ("thunder the mit license", [("mit", 0, 4, 2)]),
         ("a permit licenses under the sea", []),
+        ("Apache License, Version 1.1; apache license version 20", []),
+        ("Apache Licence, Version 2.0", [("apache-2", 0, 4, 1)]),
+        ("cc by no means, cc by n", []),
+        ("under the bit license, undr teh mti license", []),
     ],
 )
 def test_notices(text, notices):
