@@ -44,11 +44,30 @@ APART_NAMES = set(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus footer login "
     "masthead menu modal nav navbar navigation newsletter notice popup promo related replies share sharing sidebar signup social sponsor sponsored subscribe widget".split()
 )
-_NAME = re.compile(r"[A-Za-z][a-z]*")
+COMMENT_NAMES = set("comment comments disqus replies".split())
+# Nouns that say nothing of the content: the word before them names the part, as in "comment-list".
+_HOLDERS = set(
+    "area article articles bar block bottom box button buttons container content entry form inner item items left link links list main outer panel posts right section slot stories thread top unit wrap wrapper".split()
+)
+_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Marked elements with fewer words than one in so many of the page's best run are teasers.
 _TEASER = 10
 
 
+def named_part(name: str) -> str:
+    """The word of a class, id or role name that says what the element is; empty if none does.
+
+    That is its last word: "main-menu" is a menu, but "share-price" a price. A name such as
+    "with-sidebar" tells of something inside the element.
+    """
+    words = [w.lower() for w in _WORD.findall(name)]
+    if words and words[0] in ("has", "no", "with", "without"):
+        return ""
+    while len(words) > 1 and words[-1] in _HOLDERS:
+        words.pop()
+    return words[-1] if words else ""
+
+
 @dataclass(frozen=True)
 class PageWeights:
     """Cost of each tag in words; ``other`` for tags not listed."""
@@ -73,9 +92,11 @@ class PageReader(HTMLParser):
         self.open: dict[str, list[int]] = {}  # first items of the open elements of each tag
         self.ends: dict[int, int] = {}  # last item of each element by its first
         self.apart: list[int] = []  # first items of elements that seem to hold no article text
+        self.comments: list[int] = []  # first items of reader comments
         self.feed(html)
         self.close()
         self.marked = [(tag, i, self.ends.get(i, len(self.items) - 1) + 1) for tag, i, _ in self.marked]
+        self.leave_out_comments()
         self.leave_out([i for i in self.apart if self.items[i][0] in WORDLESS])
         self.leave_out([i for i in self.apart if self.items[i][0] not in WORDLESS], wrappers=True)
 
@@ -83,21 +104,24 @@ class PageReader(HTMLParser):
         self.items.append((tag, text))
         self.inside.append(self.article > 0)
 
-    def stands_apart(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in VOID or tag in ("html", "body", "article", "main"):
-            return False
-        if tag in APART or (tag == "header" and not self.article):
-            return True
+    def part_names(self, tag: str, attrs: list[tuple[str, str | None]]) -> set[str]:
         # ids of headings, and of all in an article, are made from its text
         named = ("class", "role") if self.article or tag in HEADINGS else ("class", "id", "role")
-        names = " ".join(v for k, v in attrs if k in named and v)
-        return not APART_NAMES.isdisjoint(n.lower() for n in _NAME.findall(names))
+        return {named_part(name) for k, v in attrs if k in named and v for name in v.split()}
+
+    def stands_apart(self, tag: str, names: set[str]) -> bool:
+        if tag in VOID or tag in ("html", "body", "article", "main"):
+            return False
+        return tag in APART or (tag == "header" and not self.article) or not APART_NAMES.isdisjoint(names)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         here = len(self.items)
         if tag in ("p", "li") and self.open.get(tag):  # their end tags may be missing
             self.ends[self.open[tag].pop()] = here - 1
-        if self.stands_apart(tag, attrs):
+        names = self.part_names(tag, attrs)
+        if tag not in VOID and tag not in ("html", "body", "main") and not COMMENT_NAMES.isdisjoint(names):
+            self.comments.append(here)
+        elif self.stands_apart(tag, names):
             self.apart.append(here)
         if tag in ("article", "main"):
             self.article += 1
@@ -122,6 +146,21 @@ class PageReader(HTMLParser):
         if data:
             self.add("", data)
 
+    def leave_out_comments(self) -> None:
+        """Empties reader comments, however long; articles inside them are comments too.
+
+        An element around the main element is none.
+        """
+        mains = [i for tag, i, _ in self.marked if tag == "main"]
+        starts = [i for i in self.comments if bisect(mains, self.ends.get(i, i)) == bisect(mains, i)]
+        self.leave_out(starts)
+        done = 0
+        for i in starts:
+            if done <= i <= (end := self.ends.get(i, -1)):
+                self.inside[i:end] = [False] * (end - i)
+                done = end
+        self.marked = [m for m in self.marked if self.inside[m[1]]]
+
     def leave_out(self, starts: list[int], wrappers: bool = False) -> None:
         """Empties the texts of elements; with ``wrappers``, not of those around an article or most words of the page.
 

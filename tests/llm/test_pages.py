@@ -68,6 +68,31 @@ def test_wrappers_and_content_ids_stay(page, text):
     assert main_text(page, PLAIN) == text
 
 
+COMMENT = f"<article><p>reader {BODY}</p></article>"
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        (f"<article><p>{BODY}</p></article><section class=comments>{COMMENT * 4}</section>", BODY),
+        (f"<article><p>{BODY}</p><div id=x class='comment-list'>{COMMENT * 4}</div></article>", BODY),
+        (f"<main><p>{BODY}</p><article class=comment><p>{BODY}</p></article></main>", BODY),
+        (f"<div class=comments><main><p>{BODY}</p></main></div>", BODY),
+        (f"<div><p>{BODY}</p></div><div class=userComments><p>{BODY} {BODY} {BODY}</div>", BODY),
+    ],
+)
+def test_reader_comments_go(page, text):
+    """Pages made up for the test."""
+    assert main_text(page, PLAIN) == text
+
+
+def test_names_are_read_as_a_whole():
+    """A page made up for the test: only the noun of a class name says what the element is."""
+    parts = "<p class=share-price>The share price rose</p><section class=related-work><p>Related work</p></section>"
+    apart = "<div class='share-buttons'>Share</div><ul class='main-menu'><li>Menu</ul><div class=adSlot>Buy</div><p class='cookie-notice'>Cookies</p>"
+    assert main_text(f"<article><p>{BODY}</p>{parts}{apart}</article>", PLAIN) == f"{BODY}\nThe share price rose\nRelated work"
+
+
 def test_odd_rows(spark):
     schema = "page_id long, url string, html string, text int, page string"
     rows = [(1, None, None, 1, "x"), (1, None, None, 1, "x"), (None, "u", f"<p>{BODY}", None, None)]
