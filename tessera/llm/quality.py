@@ -13,6 +13,7 @@ compared with a reference pooled over all documents, so every text is judged.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,14 +23,13 @@ from tessera.llm.columns import let, packed, words
 from tessera.session import saved
 from tessera.sources.tables import read_table
 
-# Character classes; what matches none of them counts as "other".
-CHARACTER_CLASSES = {
-    "lower": r"[^\p{Ll}\p{Lo}\p{M}]+",
-    "upper": r"[^\p{Lu}\p{Lt}]+",
-    "digit": r"[^\p{N}]+",
-    "space": r"[^\s]+",
-    "mark": r"[^.,;:!?'\"()\-]+",
-}
+# Character classes; what matches none of them counts as "other". Letters in lower case and white
+# space make up most of a text, so they are removed first and the others counted in what is left.
+LOWER = r"[a-z\p{Ll}\p{Lo}\p{M}]+"
+SPACE = r"\s+"
+NOT_UPPER = r"[^\p{Lu}\p{Lt}]+"
+NOT_DIGIT = r"[^\p{N}]+"
+NOT_MARK = r"[^.,;:!?'\"()\-]+"
 SYMBOLS = r"[^#*$%&|<>]+"
 
 
@@ -41,9 +41,9 @@ class QualityRules:
     (0 to 1) that hold from ``min_class_words`` and ``min_word_words`` words on. The
     word histogram of ``n`` words strays from its language by chance alone, by about
     ``1 / sqrt(n)``; ``word_allowance / sqrt(n)`` is added to its limit.
-    ``common_words`` is the size of a language's word histogram, counted with
-    ``tracked_words`` counters; a language with fewer than ``min_language_words`` words is
-    compared with the pooled reference.
+    ``common_words`` is the size of a language's word histogram. Its words are looked up in a table
+    of ``slots`` places (a power of two) by their hash, so each has a place of its own. A language
+    with fewer than ``min_language_words`` words is compared with the pooled reference.
     """
 
     min_words: int = 10
@@ -55,7 +55,7 @@ class QualityRules:
     max_word_distance: float = 0.26
     word_allowance: float = 1.7
     common_words: int = 40
-    tracked_words: int = 8192
+    slots: int = 256
     min_language_words: int = 2000
 
 
@@ -78,13 +78,14 @@ def repeated_window_words(w: Column, width: int) -> Column:
 
         return let(let(by_hash, starts), union_length)
 
-    def hashes() -> Column:
+    def hashes(words: Column) -> Column:
         return F.transform(
             F.sequence(F.lit(0), F.size(w) - width),
-            lambda i: F.xxhash64(*(F.get(w, i + k) for k in range(width))),
+            lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(width))),
         )
 
-    repeats = let(hashes(), lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), 0).otherwise(covered(h)))
+    windows = let(F.transform(w, lambda x: F.xxhash64(x)), hashes)
+    repeats = let(windows, lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), 0).otherwise(covered(h)))
     return F.when(F.size(w) < width, 0).otherwise(repeats).cast("long")
 
 
@@ -95,12 +96,20 @@ def repeated_lines(text: Column) -> Column:
 
 
 def class_counts(text: Column) -> Column:
-    """Characters of each class, then of none, as an array."""
-    counts = [F.length(F.regexp_replace(text, other, "")).cast("double") for other in CHARACTER_CLASSES.values()]
-    return let(
-        F.array(*counts),
-        lambda c: F.concat(c, F.array(F.length(text) - F.aggregate(c, F.lit(0.0), lambda a, x: a + x))),
-    )
+    """Characters of each class (lower, white space, upper, digits, marks, others), as an array."""
+
+    def without(t: Column, pattern: str) -> Column:
+        return F.regexp_replace(t, pattern, "")
+
+    def counted(no_lower: Column, left: Column) -> Column:
+        few = [F.length(without(left, other)) for other in (NOT_UPPER, NOT_DIGIT, NOT_MARK)]
+        return let(
+            F.array(F.length(text) - F.length(no_lower), F.length(no_lower) - F.length(left), *few),
+            lambda c: F.concat(c, F.array(F.length(text) - F.aggregate(c, F.lit(0), lambda a, x: a + x))),
+        )
+
+    counts = let(without(text, LOWER), lambda x: let(without(x, SPACE), lambda y: counted(x, y)))
+    return counts.cast("array<double>")
 
 
 def js_distance(pairs: Column) -> Column:
@@ -109,66 +118,84 @@ def js_distance(pairs: Column) -> Column:
     def part(a: Column, b: Column) -> Column:
         return F.when(a > 0, a * F.log2(2 * a / (a + b))).otherwise(0.0)
 
-    total = F.aggregate(pairs, F.lit(0.0), lambda s, x: s + part(x["p"], x["q"]) + part(x["q"], x["p"]))
-    return F.sqrt(F.greatest(total / 2, F.lit(0.0)))
+    doubled = F.aggregate(pairs, F.lit(0.0), lambda s, x: s + part(x["p"], x["q"]) + part(x["q"], x["p"]))
+    return F.sqrt(F.greatest(doubled / 2, F.lit(0.0)))
+
+
+def total(values: Column | str) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda a, x: a + x)
+
+
+def slot(word_hash: Column, rules: QualityRules) -> Column:
+    return word_hash.bitwiseAND(F.lit(rules.slots - 1)).cast("int")
 
 
 def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> tuple[DataFrame, DataFrame]:
     """Shares of character classes and of the most common words, by language and pooled.
 
     Returns ``(own, pooled)``: ``ref_lang`` and ``own``, for each language with enough words, and
-    one row ``pooled`` over all documents. Both are structs of ``class_shares array<double>,
-    common array<string>, common_shares array<double>``.
+    one row ``pooled`` over all documents. Both are structs of ``class_shares array<double>``,
+    ``common array<long>`` (hashes of the common words, each in its slot, 0 in the others) and
+    ``common_shares array<double>`` (their shares, in the same slots).
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    sums = F.array(*(F.sum(F.col("c")[i]) for i in range(len(CHARACTER_CLASSES) + 1))).alias("c")
-    classes = docs.select(F.col("lang").alias("ref_lang"), class_counts(text).alias("c")).groupBy("ref_lang").agg(sums)
-    counted = (
-        docs.select(F.col("lang").alias("word_lang"), F.explode(words(F.lower("text"))).alias("word"))
-        .groupBy("word_lang")
-        .agg(F.count("word").alias("n"), F.expr(f"approx_top_k_accumulate(word, {rules.tracked_words})").alias("seen"))
+    classes = docs.select("lang", class_counts(text).alias("c")).groupBy("lang").agg(F.array(*(F.sum(F.col("c")[i]) for i in range(6))).alias("c"))
+    occurrences = docs.select("lang", F.explode(words(F.lower("text"))).alias("word"))
+    counted = saved(occurrences.groupBy("lang", F.xxhash64("word").alias("h")).agg(F.count("*").alias("n")), "quality_words")
+
+    def references(word_counts: DataFrame, class_sums: DataFrame, pooled: bool) -> DataFrame:
+        # The most frequent word of each slot, so at most `slots` rows a language; then the most frequent of these.
+        by_slot = word_counts.groupBy("lang", slot(F.col("h"), rules).alias("slot")).agg(F.sum("n").alias("all"), F.max(F.struct("n", "h")).alias("top"))
+        by_lang = by_slot.groupBy("lang").agg(F.sum("all").alias("n"), F.sort_array(F.collect_list("top"), asc=False).alias("top"))
+        common = F.slice("top", 1, rules.common_words).alias("top")
+        sums = class_sums.toDF("class_lang", "c")
+        return by_lang.join(sums, F.col("lang").eqNullSafe(F.col("class_lang"))).select("lang", F.lit(pooled).alias("is_pooled"), "n", common, F.transform("c", lambda x: x / total("c")).alias("class_shares"))
+
+    classes = saved(classes, "quality_classes")
+    everything = F.lit(None).cast("string").alias("lang")
+    all_words = counted.groupBy("h").agg(F.sum("n").alias("n")).select(everything, "h", "n")
+    all_classes = classes.groupBy().agg(F.array(*(F.sum(F.col("c")[i]) for i in range(6))).alias("c")).select(everything, "c")
+    stored = saved(references(counted, classes, False).unionByName(references(all_words, all_classes, True)), "quality")
+
+    def placed(value: Callable[[Column], Column], none: Column) -> Column:
+        places = F.transform("top", lambda x: slot(x["h"], rules).cast("long"))
+        return let(places, lambda p: F.transform(F.sequence(F.lit(0), F.lit(rules.slots - 1)), lambda i: F.coalesce(value(F.get("top", (F.array_position(p, i.cast("long")) - 1).cast("int"))), none)))
+
+    reference = F.struct(
+        "class_shares",
+        placed(lambda x: x["h"], F.lit(0).cast("long")).alias("common"),
+        placed(lambda x: x["n"] / F.col("n"), F.lit(0.0)).alias("common_shares"),
     )
-    stored = saved(counted.join(classes, F.col("word_lang").eqNullSafe(F.col("ref_lang"))).drop("word_lang"), "quality")
-
-    def reference(name: str) -> Column:
-        top = F.expr(f"approx_top_k_estimate(seen, {rules.common_words})")
-        return let(
-            top,
-            lambda t: F.struct(
-                let(F.aggregate("c", F.lit(0.0), lambda a, x: a + x), lambda s: F.transform("c", lambda x: x / s)).alias("class_shares"),
-                F.transform(t, lambda x: x["item"]).alias("common"),
-                F.transform(t, lambda x: x["count"] / F.col("n")).alias("common_shares"),
-            ),
-        ).alias(name)
+    own = stored.where(~F.col("is_pooled") & (F.col("n") >= rules.min_language_words)).select(F.col("lang").alias("ref_lang"), reference.alias("own"))
+    return own, stored.where("is_pooled").select(reference.alias("pooled"))
 
-    own = stored.where(F.col("n") >= rules.min_language_words).select("ref_lang", reference("own"))
-    everything = stored.groupBy(F.lit("all")).agg(F.sum("n").alias("n"), F.expr(f"approx_top_k_combine(seen, {rules.tracked_words})").alias("seen"), sums)
-    return own, everything.where("n > 0").select(reference("pooled"))
 
+def word_pairs(w: Column, common: Column, shares: Column, rules: QualityRules) -> Column:
+    """``(p, q)`` for each common word in a text, for all other common words, and for the rest,
+    of the text's words and the reference."""
+    n = F.size(w)
 
-def word_pairs(w: Column, common: Column, shares: Column) -> Column:
-    """``(p, q)`` for each common word and for the rest, of a text's words and the reference."""
+    def pairs(found: Column) -> Column:
+        # found: hashes of the common words in the text, equal ones side by side
+        def shared(starts: Column) -> Column:
+            return F.transform(
+                starts,
+                lambda at, k: F.struct(
+                    ((F.coalesce(F.get(starts, k + 1), F.size(found)) - at) / n).alias("p"),
+                    F.get(shares, slot(F.get(found, at), rules)).alias("q"),
+                ),
+            )
 
-    def pairs(places: Column) -> Column:
-        # places: for each common word in the text, its place in `common`, ascending
-        n = F.size(w)
-
-        def first(k: Column) -> Column:
-            return F.array_position(places, k)
+        def others(own: Column) -> Column:
+            absent = F.struct(F.lit(0.0).alias("p"), F.greatest(total(shares) - total(own["q"]), F.lit(0.0)).alias("q"))
+            rest = F.struct(((n - F.size(found)) / n).alias("p"), F.greatest(1 - total(shares), F.lit(0.0)).alias("q"))
+            return F.concat(own, F.array(absent, rest))
 
-        def counted(k: Column) -> Column:
-            end = F.coalesce(F.nullif(first(k + 1), F.lit(0)), F.size(F.filter(places, lambda x: x <= k)) + 1)
-            return F.when(first(k) == 0, 0).otherwise(end - first(k))
-
-        own = F.transform(shares, lambda q, i: F.struct((counted(i.cast("long") + 1) / n).alias("p"), q.alias("q")))
-        rest = F.struct(
-            ((n - F.size(places)) / n).alias("p"),
-            F.greatest(1 - F.aggregate(shares, F.lit(0.0), lambda a, x: a + x), F.lit(0.0)).alias("q"),
-        )
-        return F.concat(own, F.array(rest))
+        starts = F.filter(F.transform(found, lambda x, i: F.when((i == 0) | (F.get(found, i - 1) != x), i)), lambda i: i.isNotNull())
+        return let(let(starts, shared), others)
 
-    places = F.filter(F.transform(w, lambda x: F.array_position(common, F.lower(x))), lambda x: x > 0)
-    return let(F.sort_array(places), pairs)
+    hashes = F.transform(w, lambda x: F.xxhash64(F.lower(x)))
+    return let(F.sort_array(F.filter(hashes, lambda h: F.get(common, slot(h, rules)) == h)), pairs)
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -201,7 +228,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
         )
         common = F.when(
             (n >= rules.min_word_words) & F.col("common").isNotNull(),
-            js_distance(word_pairs(w, F.col("common"), F.col("common_shares"))),
+            js_distance(word_pairs(w, F.col("common"), F.col("common_shares"), rules)),
         )
         return F.struct(
             n.cast("long").alias("n_words"),
