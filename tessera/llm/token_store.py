@@ -4,9 +4,11 @@ Short documents compress badly on their own. Here all share a zstandard dictiona
 trained on the id arrays of some of them, and each document is still a frame of its
 own: a reader decompresses just the one it wants.
 
-The store is a Parquet table of blocks, in ascending ``doc_id`` order. A block holds
-the frames of many documents in one binary column, the offsets of the frames, and the
-hash of the dictionary they need, so a frame is never read with a wrong one:
+A store is a folder that any later process can read from its path alone. It holds two
+Parquet tables: ``dictionary``, one row with the ``content`` of the dictionary, and
+``blocks``, in ascending ``doc_id`` order. A block holds the frames of many documents in
+one binary column, the offsets of the frames, and the hash of the dictionary they need,
+so a frame is never read with a wrong one:
 
 ``part, block`` order of the block; ``doc_ids`` array<long>; ``n_tokens`` array<long>;
 ``offsets`` array<long>, one more than documents; ``frames`` binary; ``dictionary`` string
@@ -106,13 +108,14 @@ def train_dictionary(docs: DataFrame, tokenizer_json: str, end: bytes, max_docum
         return Dictionary(b"")
 
 
-def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int = 0) -> Dictionary:
+def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int = 0) -> None:
     """Encode ``docs`` (``doc_id, text``), append ``end_id`` to each, and write the store to ``path``.
 
     Null texts are empty documents. Null ids come first; repeated rows are all stored.
     """
     end = end_id.to_bytes(4, "little")
     dictionary = train_dictionary(docs, tokenizer_json, end)
+    docs.sparkSession.createDataFrame([(bytearray(dictionary.content),)], "content binary").write.parquet(f"{path}/dictionary")
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = last_used(TextEncoder, tokenizer_json)
@@ -144,8 +147,12 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int =
             yield finished()
 
     in_order = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
-    in_order.mapInArrow(blocks, _COLUMNS).write.parquet(path)
-    return dictionary
+    in_order.mapInArrow(blocks, _COLUMNS).write.parquet(f"{path}/blocks")
+
+
+def read_dictionary(spark: SparkSession, path: str) -> Dictionary:
+    """The dictionary of a store."""
+    return Dictionary(bytes(spark.read.schema("content binary").parquet(f"{path}/dictionary").first()["content"]))
 
 
 def block_starts(store: DataFrame) -> DataFrame:
@@ -164,20 +171,22 @@ def _open(dictionary: Dictionary, name: str) -> zstandard.ZstdDecompressor:
     return zstandard.ZstdDecompressor(dict_data=dictionary.shared())
 
 
-def read_document(spark: SparkSession, path: str, doc_id: int, dictionary: Dictionary) -> list[bytes]:
+def read_document(spark: SparkSession, path: str, doc_id: int) -> list[bytes]:
     """Ids of every document with this id. Only their frames are sent and decompressed."""
+    dictionary = read_dictionary(spark, path)
     place = F.explode(F.filter(F.transform("doc_ids", lambda x, i: F.when(x == doc_id, i)), lambda i: i.isNotNull()))
-    found = spark.read.parquet(path).select("*", place.alias("i"))
+    found = spark.read.schema(_COLUMNS).parquet(f"{path}/blocks").select("*", place.alias("i"))
     start, end = F.get("offsets", F.col("i")), F.get("offsets", F.col("i") + 1)
     frames = found.select("dictionary", F.substring("frames", (start + 1).cast("int"), (end - start).cast("int")).alias("frame"))
     return [_open(dictionary, r["dictionary"]).decompress(r["frame"]) for r in frames.collect()]
 
 
-def read_tokens(spark: SparkSession, path: str, dictionary: Dictionary) -> DataFrame:
+def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """All documents of a store in any order: ``doc_id, start, n_tokens, ids``.
 
     ``start`` is the number of ids of all documents before it.
     """
+    dictionary = read_dictionary(spark, path)
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -190,7 +199,7 @@ def read_tokens(spark: SparkSession, path: str, dictionary: Dictionary) -> DataF
                     columns = [pa.array([row["doc_ids"][i] for i in some], pa.int64()), pa.array(starts[some.start : some.stop], pa.int64()), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())]
                     yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids"])
 
-    store = spark.read.schema(_COLUMNS).parquet(path)
+    store = spark.read.schema(_COLUMNS).parquet(f"{path}/blocks")
     placed = store.join(block_starts(store), ["part", "block"]).select("doc_ids", "n_tokens", "offsets", "frames", "dictionary", "start")
     return placed.mapInArrow(documents, "doc_id long, start long, n_tokens long, ids binary")
 
@@ -199,5 +208,5 @@ def document_store(spark: SparkSession, source_dir: str, tokenizer_dir: str | No
     """Write the token ids of the ``documents`` table and read them back: place, length and checksum of each document."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
     path = run_dir(spark, "token_store")
-    dictionary = write_tokens(docs, path, read_tokenizer(BYTE_TOKENIZER, tokenizer_dir))
-    return read_tokens(spark, path, dictionary).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    write_tokens(docs, path, read_tokenizer(BYTE_TOKENIZER, tokenizer_dir))
+    return read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

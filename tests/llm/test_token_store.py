@@ -1,4 +1,7 @@
+import subprocess
+import sys
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -6,8 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+import tessera
 from tessera.llm.bpe import read_tokenizer
-from tessera.llm.token_store import BYTE_TOKENIZER, Dictionary, TextEncoder, document_store, read_document, read_tokens, write_tokens
+from tessera.llm.token_store import BYTE_TOKENIZER, TextEncoder, document_store, read_dictionary, read_document, read_tokens, write_tokens
 
 JSON = read_tokenizer(BYTE_TOKENIZER)
 LIBRARY = Tokenizer.from_str(JSON)
@@ -28,20 +32,40 @@ def test_round_trip(spark, out_dir):
     # Rows made up for the test: null and repeated ids, null, empty and long texts.
     rows = [(i, f"text number {i} of the store", 1) for i in range(300)] + [(None, "no id", 1), (5, None, 1), (5, "", 1), (7, "long " * 50_000, 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, start int")
-    dictionary = write_tokens(docs, f"{out_dir}/store", JSON)
-    got = sorted(read_tokens(spark, f"{out_dir}/store", dictionary).collect(), key=lambda r: r.start)
+    write_tokens(docs, f"{out_dir}/store", JSON)
+    got = sorted(read_tokens(spark, f"{out_dir}/store").collect(), key=lambda r: r.start)
     assert [r.doc_id for r in got] == sorted((r[0] for r in rows), key=lambda i: (i is not None, i))
     assert sorted((str(r.doc_id), bytes(r.ids)) for r in got) == sorted((str(i), ids_of(t) + bytes(4)) for i, t, _ in rows)
     assert [r.start for r in got] == np.cumsum([0, *(r.n_tokens for r in got)])[:-1].tolist()
-    assert sorted(map(len, read_document(spark, f"{out_dir}/store", 5, dictionary)))[:2] == [4, 4]
-    assert read_document(spark, f"{out_dir}/store", 12, dictionary) == [ids_of(rows[12][1]) + bytes(4)]
+    assert sorted(map(len, read_document(spark, f"{out_dir}/store", 5)))[:2] == [4, 4]
+    assert read_document(spark, f"{out_dir}/store", 12) == [ids_of(rows[12][1]) + bytes(4)]
+    assert read_dictionary(spark, f"{out_dir}/store").content
+    spark.createDataFrame([(bytearray(),)], "content binary").write.mode("overwrite").parquet(f"{out_dir}/store/dictionary")
     with pytest.raises(ValueError, match="dictionary"):
-        read_document(spark, f"{out_dir}/store", 12, Dictionary(b""))
+        read_document(spark, f"{out_dir}/store", 12)
+
+
+LATER_READER = """
+import sys
+from pyspark.sql import SparkSession
+from tessera.llm.token_store import read_document, read_tokens
+spark = SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false").config("spark.sql.shuffle.partitions", "1").getOrCreate()
+print(read_document(spark, sys.argv[1], 12)[0].hex(), read_tokens(spark, sys.argv[1]).count())
+"""
+
+
+def test_a_later_process_reads_the_store_from_its_path(spark, out_dir):
+    docs = spark.createDataFrame([(i, f"text number {i} of the store") for i in range(300)], "doc_id long, text string")
+    write_tokens(docs, f"{out_dir}/kept", JSON)
+    assert read_dictionary(spark, f"{out_dir}/kept").content
+    root = str(Path(tessera.__file__).parents[1])
+    found = subprocess.run([sys.executable, "-c", LATER_READER, f"{out_dir}/kept"], cwd=root, capture_output=True, text=True, check=True, timeout=300)
+    assert found.stdout.split() == [(ids_of("text number 12 of the store") + bytes(4)).hex(), "300"]
 
 
 def test_empty_table(spark, out_dir):
-    dictionary = write_tokens(spark.createDataFrame([], "doc_id long, text string"), f"{out_dir}/none", JSON)
-    assert read_tokens(spark, f"{out_dir}/none", dictionary).count() == 0
+    write_tokens(spark.createDataFrame([], "doc_id long, text string"), f"{out_dir}/none", JSON)
+    assert read_tokens(spark, f"{out_dir}/none").count() == 0
 
 
 def test_documents_table(spark, sf0001):
