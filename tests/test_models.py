@@ -3,8 +3,8 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from tessera.operators.classify import accuracy, logistic_regression
-from tessera.plans import points, respondents, species, topics
+from tessera.operators.classify import accuracy, logistic_regression, tree_classifier
+from tessera.plans import points, respondents, species, text_models, topics
 
 
 def test_accuracy_row_and_empty(spark):
@@ -156,3 +156,24 @@ def test_depth_report_matches_holdout_at_depth_five(spark, sf0001, out_dir):
     correct = holdout.filter(F.col("topic") == F.col("predicted_topic")).count()
     assert (report[5]["n"], report[5]["correct"]) == (n, correct)
     assert all(0.0 <= r["accuracy"] <= 1.0 for r in report.values())
+
+
+def test_depth_report_grows_one_tree_for_all_depths(spark, monkeypatch):
+    # made up for the test: topics that follow several words, so that deeper trees differ
+    rows = [(i, "abcd"[(i % 2) * 2 + (i // 2 % 3 == 0) if i % 7 else i % 3], f"w{i % 2} x{i // 2 % 3} y{i % 5} y{i % 11}") for i in range(400)]
+    docs = spark.createDataFrame(rows, "id long, topic string, body string")
+    grown = []
+
+    def counted(*args, **params):
+        grown.append(params["maxDepth"])
+        return tree_classifier(*args, **params)
+
+    monkeypatch.setattr(text_models, "tree_classifier", counted)
+
+    def report(depths):
+        return [tuple(r) for r in text_models.depth_report(spark, docs, "id", "topic", "body", (0.7, 0.3), 11, depths).collect()]
+
+    together = report([1, 2, 3, 6])
+    assert grown == [6]
+    assert together == [report([depth])[0] for depth in (1, 2, 3, 6)]
+    assert len({r[2] for r in together}) > 1
