@@ -32,6 +32,7 @@ from tessera.plans.text_models import depth_report, fit_text_classifier, hashed,
 from tessera.sources.tables import read_table
 
 SPLIT_SEED = 11
+POSTS_PER_TASK = 20_000
 
 
 def _posts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -290,14 +291,25 @@ def post_keywords_job(spark: SparkSession, source_dir: str, out_dir: str | None
     by word. Writes and returns the keywords table.
     """
     base = run_dir(spark, "post_keywords_job", out_dir)
-    words = tokenize_posts(spark, source_dir).select("post_id", F.explode("tokens").alias("term")).where("term != ''")
+    posts = _posts(spark, source_dir)
+    n_docs = count_posts(posts)
+    # Partitions of a bounded number of posts, so that a task needs as much memory for a large table as for a small one.
+    parts = max(spark.sparkContext.defaultParallelism, n_docs // POSTS_PER_TASK + 1)
+    bodies = current_bodies(posts.select("post_id", "ingested_at", "body").repartition(parts, "post_id"))
+    words = bodies.select("post_id", F.explode(tokens("body")).alias("term")).where("term != ''")
     words.groupBy("post_id", "term").agg(F.count("*").alias("tf")).write.parquet(f"{base}/term_counts")
     counts = spark.read.parquet(f"{base}/term_counts")
-    n_docs = count_posts(_posts(spark, source_dir))
     # counted on each partition first, so a word in every post is one row of it
-    df = counts.groupBy("term").agg(F.count("*").alias("df")).where("df >= 2")
+    counts.groupBy("term").agg(F.count("*").alias("df")).where("df >= 2").write.parquet(f"{base}/document_frequencies")
+    df = spark.read.parquet(f"{base}/document_frequencies")
+    # Words in more than a thousandth of the posts make up most of all text, but are at most a thousand
+    # times as many as a post has on average. Executors hold them; only rows of rarer words move to their word.
+    common = F.broadcast(df.where(F.col("df") > n_docs / 1000))
+    rare = df.where(F.col("df") <= n_docs / 1000).repartition(parts, "term")
+    rest = counts.join(common, "term", "left_anti").repartition(parts, "term")
+    with_df = counts.join(common, "term").unionByName(rest.join(rare, "term"))
     weight = F.col("tf") * F.log((n_docs + 1.0) / (F.col("df") + 1.0))
-    weighted = counts.join(df, "term").withColumn("weight", weight).where("weight > 0")
+    weighted = with_df.withColumn("weight", weight).where("weight > 0").repartition(parts, "post_id")
     order = Window.partitionBy("post_id").orderBy(F.desc(F.round("weight", 9)), "term")
     ranked = weighted.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
     ranked.select("post_id", "rank", "term", "tf", "df", "weight").write.parquet(f"{base}/keywords")

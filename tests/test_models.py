@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
@@ -177,3 +179,16 @@ def test_depth_report_grows_one_tree_for_all_depths(spark, monkeypatch):
     assert grown == [6]
     assert together == [report([depth])[0] for depth in (1, 2, 3, 6)]
     assert len({r[2] for r in together}) > 1
+
+
+def test_keyword_tasks_hold_a_bounded_number_of_posts(spark, out_dir, monkeypatch):
+    # made up for the test: one word in all posts but one, pairs of posts that share a rare word
+    rows = [(i, f"{'all' if i else 'none'} pair{i // 2}", "2026-01-01") for i in range(2000)]
+    posts = spark.createDataFrame(rows, "post_id long, body string, day string")
+    posts.selectExpr("post_id", "1L AS channel_id", "'a' AS topic", "body", "timestamp(day) AS posted_at", "timestamp(day) AS ingested_at").write.parquet(f"{out_dir}/in/posts.parquet")
+    parts = 5 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(topics, "POSTS_PER_TASK", 2000 // parts, raising=False)
+    found = topics.post_keywords_job(spark, f"{out_dir}/in", f"{out_dir}/out").where("rank = 1").collect()
+    assert {(r["post_id"], r["term"], r["df"]) for r in found} == {(i, f"pair{i // 2}", 2) for i in range(2000)}
+    [counts] = Path(out_dir, "out").glob("post_keywords_job/*/term_counts")
+    assert len(list(counts.glob("*.parquet"))) >= parts
