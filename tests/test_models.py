@@ -181,6 +181,19 @@ def test_depth_report_grows_one_tree_for_all_depths(spark, monkeypatch):
     assert len({r[2] for r in together}) > 1
 
 
+def test_word_vector_model_passes_over_narrow_rows_in_few_partitions(spark, sf0001, out_dir, monkeypatch):
+    seen = []
+
+    def recorded(estimator, rows):
+        seen.append((rows.columns, rows.rdd.getNumPartitions()))
+        return estimator.setMaxIter(3).fit(rows)
+
+    monkeypatch.setattr(topics, "fit_converged", recorded)
+    assert topics.topic_word2vec_logreg(spark, sf0001, out_dir).count() > 0
+    [(columns, partitions)] = seen
+    assert columns == ["features", "topic_index"] and partitions <= spark.sparkContext.defaultParallelism
+
+
 def test_keyword_tasks_hold_a_bounded_number_of_posts(spark, out_dir, monkeypatch):
     # made up for the test: one word in all posts but one, pairs of posts that share a rare word
     rows = [(i, f"{'all' if i else 'none'} pair{i // 2}", "2026-01-01") for i in range(2000)]
