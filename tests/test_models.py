@@ -181,6 +181,24 @@ def test_depth_report_grows_one_tree_for_all_depths(spark, monkeypatch):
     assert len({r[2] for r in together}) > 1
 
 
+def test_tree_is_fitted_without_another_copy_of_the_weighted_rows(spark, monkeypatch):
+    # made up for the test
+    docs = spark.createDataFrame([(i, "ab"[i % 2], f"w{i % 2} x{i % 5}") for i in range(60)], "id long, topic string, body string")
+    tf = text_models.hashed(docs, "body", ["id", "topic"]).persist()
+    seen = []
+
+    class Recorded:
+        def fit(self, rows):
+            seen.append((rows.columns, rows.storageLevel.useMemory))
+            return tree_classifier("features", "_label").fit(rows)
+
+    monkeypatch.setattr(text_models, "tree_classifier", lambda *args: Recorded())
+    model = text_models.fit_text_classifier(tf, tf, "body", "topic", "predicted")
+    tf.unpersist()
+    assert seen == [(["features", "_label"], False)]
+    assert all(r["topic"] == r["predicted"] for r in model.pipeline.transform(docs).collect())
+
+
 def test_word_vector_model_passes_over_narrow_rows_in_few_partitions(spark, sf0001, out_dir, monkeypatch):
     seen = []
 
