@@ -18,6 +18,7 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,7 +44,8 @@ class PrefixBpe:
         self.normalise, self.split_words = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
         self.suffix = model["end_of_word_suffix"]
         self.vocabulary = tokenizer.get_vocab()
-        self.token_of = {i: t for t, i in self.vocabulary.items()}
+        self.token_of = np.full(max(self.vocabulary.values()) + 1, "", object)
+        self.token_of[list(self.vocabulary.values())] = list(self.vocabulary)
         special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
         self.special = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
         # For each token: the tokens it merges with on its right, and the ranks of these merges.
@@ -123,8 +125,8 @@ class PrefixBpe:
             at -= length
         return ids[::-1]
 
-    def encode_pieces(self, pieces: list[str]) -> Iterator[tuple[bytes, str]]:
-        """Ids and decoded text of pieces between spaces, which may hold several words and special tokens."""
+    def encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
+        """Ids of pieces between spaces, which may hold several words and special tokens."""
         split: list[list[str | int]] = []
         for piece in pieces:
             found: list[str | int] = []
@@ -138,19 +140,18 @@ class PrefixBpe:
         for found in split:
             parts = [known[x] if isinstance(x, str) else self.packed([x]) for x in found]
             # a piece that is one word shares what is remembered for the word
-            yield parts[0] if len(parts) == 1 else (b"".join([ids for ids, _ in parts]), "".join([text for _, text in parts]))
+            yield parts[0] if len(parts) == 1 else b"".join(parts)
 
-    def packed(self, ids: list[int]) -> tuple[bytes, str]:
-        """Ids as little-endian unsigned 32-bit integers, and their tokens with a space before each."""
-        return struct.pack(f"<{len(ids)}I", *ids), "".join([" " + self.token_of[i] for i in ids])
+    @staticmethod
+    def packed(ids: list[int]) -> bytes:
+        """Ids as little-endian unsigned 32-bit integers."""
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> tuple[bytes, str]:
         """Ids of a text as little-endian unsigned 32-bit integers, and the text they decode to:
         the tokens, separated by spaces."""
-        pieces = text.replace("\n", " ").split(" ")
-        known = self.pieces.look_up(pieces)
-        found = [known[p] for p in pieces]
-        return b"".join([ids for ids, _ in found]), "".join([decoded for _, decoded in found])[1:]
+        ids = b"".join(self.pieces.results(text.replace("\n", " ").split(" ")))
+        return ids, " ".join(self.token_of[np.frombuffer(ids, "<u4")].tolist())
 
 
 def encode_bpe(text: Column, tokenizer_json: str) -> Column:

@@ -35,17 +35,32 @@ class PieceMemo(Generic[T]):
             self.held += sum(map(len, missing))
         return self.known
 
+    def results(self, pieces: list[str]) -> list[T]:
+        """The result of each of ``pieces``, in order. None of the results may be None."""
+        found = list(map(self.known.get, pieces))
+        if gaps := [i for i, result in enumerate(found) if result is None]:
+            known = self.look_up([pieces[i] for i in gaps])
+            for i in gaps:
+                found[i] = known[pieces[i]]
+        return found
+
 
 _LAST_USED: dict[tuple[Callable, Hashable], object] = {}
 
 
+def forget_last_used() -> None:
+    """Free what `last_used` keeps, for a task that needs the worker's memory for something else."""
+    if _LAST_USED:
+        _LAST_USED.clear()
+        gc.collect()
+
+
 def last_used(make: Callable[[Hashable], T], argument: Hashable) -> T:
     """``make(argument)``, kept for the next tasks of this worker until it needs another one.
 
     So a worker that turns from one operator to the next holds only one large memory.
     """
     if (make, argument) not in _LAST_USED:
-        _LAST_USED.clear()
-        gc.collect()
+        forget_last_used()
         _LAST_USED[make, argument] = make(argument)
     return _LAST_USED[make, argument]

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.columns import packed
-from tessera.llm.memo import PieceMemo, last_used
+from tessera.llm.memo import PieceMemo, forget_last_used, last_used
 from tessera.llm.near_duplicates import shingle_set
 from tessera.sources.tables import read_table
 
@@ -64,6 +64,7 @@ def letter_model(docs: DataFrame) -> np.ndarray:
     """Log-probabilities of a letter after the two before it, from the texts of all documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_last_used()
         for batch in batches:
             total = np.zeros(_LETTERS**3, np.int64)
             for k in range(0, len(batch), 64):
@@ -181,6 +182,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, rules: ToxicityRules = To
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").withColumn("same", same).dropDuplicates(["same"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_last_used()
         restorer, known = Restorer(letters), PieceMemo(lambda pieces: ([f for word in restorer.readings(p) for f, _ in word_features(word, rules.prefixes)] for p in pieces))
         for batch in batches:
             seen: tuple[Counter[str], Counter[str]] = (Counter(), Counter())
@@ -213,13 +215,13 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, rules: ToxicityRules = To
     return ToxicityModel(letters, shares, rules)
 
 
-def _judge(model: ToxicityModel) -> PieceMemo[list[tuple[float, str]]]:
+def _judge(model: ToxicityModel) -> PieceMemo[tuple[tuple[float, str], ...]]:
     """The telling words of a piece with their shares."""
     restorer, shares, prefixes = Restorer(model.letters), model.shares, model.rules.prefixes
 
-    def judge(piece: str) -> list[tuple[float, str]]:
+    def judge(piece: str) -> tuple[tuple[float, str], ...]:
         judged = (max(((shares.get(f, 0.0), w) for f, w in word_features(word, prefixes)), default=(0.0, "")) for word in restorer.readings(piece))
-        return [j for j in judged if j[0]]
+        return tuple([j for j in judged if j[0]])  # most are empty, and all empty tuples are one object
 
     return PieceMemo(lambda pieces: map(judge, pieces))
 
