@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.columns import WORD, ascii_lower, let, packed
 from tessera.llm.components import connected_components
+from tessera.llm.memo import forget_last_used
 from tessera.session import saved
 from tessera.sources.tables import read_table
 
@@ -85,6 +86,7 @@ def band_keys(shingles: Column, rules: NearRules) -> Column:
 
     @F.arrow_udf("array<long>")
     def keys(sets: pa.Array) -> pa.Array:
+        forget_last_used()
         lengths = sets.value_lengths().to_numpy(zero_copy_only=False)
         some = lengths > 0
         parts = signatures(sets.flatten().to_numpy(), lengths[some], rules.bins).reshape(int(some.sum()), rules.bins // rules.band, rules.band)
@@ -127,6 +129,18 @@ def star_edges(sets: DataFrame) -> DataFrame:
     return members.join(centres, "bucket").where("key != centre").select(F.col("centre").alias("a"), F.col("key").alias("b")).distinct()
 
 
+def likely_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is one of ``keys``, and a few others.
+
+    The last 26 bits of the keys go to every task as bitmaps, 8 MB at most for any number of keys.
+    So the other rows are left out where they are read and never shuffled.
+    """
+    place, group = F.col("key").bitwiseAND(F.lit(2**15 - 1)).cast("int"), F.shiftright("key", 15).bitwiseAND(F.lit(2**11 - 1))
+    bitmaps = keys.groupBy(group.alias("bitmap_group")).agg(F.bitmap_construct_agg(place.cast("long")).alias("bitmap"))
+    byte = F.conv(F.hex(F.substring("bitmap", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return rows.join(F.broadcast(bitmaps), group == F.col("bitmap_group")).where(F.getbit(byte, place % 8) == 1).select(rows.columns)
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose sets (``key, shingles``) are similar enough."""
     left, right = sets.toDF("a", "a_set"), sets.toDF("b", "b_set")
@@ -197,8 +211,8 @@ def near_groups(docs: DataFrame, rules: NearRules = NearRules()) -> tuple[DataFr
     """
     stored = saved(shingled(docs, rules), "near_duplicates")
     edges = saved(star_edges(stored), "near_duplicates")
-    candidates = edges.select(F.col("a").alias("key")).union(edges.select("b")).distinct()
-    sets = stored.join(candidates, "key", "left_semi").groupBy("key").agg(F.first("shingles").alias("shingles"))
+    candidates = edges.select(F.col("a").alias("key")).union(edges.select("b"))
+    sets = likely_among(stored.select("key", "shingles"), candidates).groupBy("key").agg(F.first("shingles").alias("shingles"))
     sets = saved(sets, "near_duplicates")
     links = saved(confirmed(edges, sets, rules.percent), "near_duplicates")
     split = saved(split_stars(with_groups(edges, connected_components(links))), "near_duplicates")
@@ -215,20 +229,16 @@ def first_of_each_group(docs: DataFrame, rules: NearRules = NearRules()) -> Data
 
     Of rows that share that id, one stays. An empty table gives no rows.
     """
-    _, groups = near_groups(docs, rules)
-    groups = saved(groups, "near_duplicates")
+    ids, groups = near_groups(docs, rules)
+    first = ids.join(groups, "key").where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("group").agg(F.min(F.struct("key", "doc_id")).alias("first"))
+    first = saved(first.select(F.xxhash64("first.key", "first.doc_id").alias("place")), "near_duplicates")
     text = F.col("doc.text")
     some_word = F.coalesce(text, F.lit("")).rlike(WORD)
     rows = packed(docs)
     shingles = shingle_set(text, rules.width)
     key = let(shingles, lambda s: F.xxhash64(F.aggregate(s, F.lit(0).cast("long"), lambda a, x: a.bitwiseXOR(x)), F.size(s)))
-    kept = (
-        rows.where(some_word)
-        .withColumn("set_key", key)
-        .join(groups, F.col("set_key") == F.col("key"))
-        .where(F.col("doc.doc_id").eqNullSafe(F.col("component_id")))
-        .dropDuplicates(["group"])
-    )
+    # texts are shuffled once, by the place that the join and the removal of repeated rows share
+    kept = rows.where(some_word).withColumn("place", F.xxhash64(key, "doc.doc_id")).join(first, "place", "left_semi").dropDuplicates(["place"])
     return kept.select("doc").union(rows.where(~some_word)).select("doc.*")
 
 

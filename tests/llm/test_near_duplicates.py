@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from tessera.llm.components import connected_components
-from tessera.llm.near_duplicates import NearRules, document_groups, first_of_each_group, near_groups, signatures
+from tessera.llm.near_duplicates import NearRules, document_groups, first_of_each_group, likely_among, near_groups, signatures
 
 SCHEMA = "doc_id long, text string, key int, group string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -77,6 +77,15 @@ def test_odd_rows(spark):
     assert first_of_each_group(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_other_sets_are_left_out_without_a_shuffle(spark):
+    rows = spark.range(100_000).selectExpr("xxhash64(id) as key", "id")
+    keys = rows.where("id % 100 = 0").select("key")
+    found = likely_among(rows, keys)
+    ids = {r.id for r in found.collect()}
+    assert ids >= set(range(0, 100_000, 100)) and len(ids) < 1_050
+    assert found.columns == ["key", "id"] and likely_among(rows, keys.limit(0)).count() == 0
+
+
 def test_components_of_a_long_path(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, 101), (103, 101), (7, 7)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
