@@ -18,8 +18,9 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -46,40 +47,53 @@ class TextEncoder:
     """Ids of texts by the tokenizers library, which sees each distinct piece of text once.
 
     A byte-level tokenizer always starts a new token at a space before a word and at a
-    single line break. Texts without other white space in a row can thus be cut there.
+    single line break. Texts without other white space in a row can thus be cut there, and
+    new pieces can be encoded together, as lines of one text.
     """
 
     _RUN = re.compile(r"\s\s|\x1f")
-    # Latin letters, then signs: two tokens at least, whatever they are.
-    _WORD = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ɏ]+)([!-/:-@\[-`{-~]+)")
+    _LINE = re.compile(r" ?\S+")
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.words = PieceMemo(self.encode_words)
-        self.pieces = PieceMemo(self.encode_pieces)
+        (self.line_break,) = self.tokenizer.encode("\n", add_special_tokens=False).ids
+        self.pieces = PieceMemo(self.encode_pieces, 9_000_000)
+
+    def encode_whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
-        """Ids of pieces, where a word and the signs after it are looked up apart."""
-        split = [m.groups() if (m := self._WORD.fullmatch(p)) else (p,) for p in pieces]
-        known = self.words.look_up(x for parts in split for x in parts)
-        return (b"".join([known[x] for x in parts]) for parts in split)
-
-    def encode_words(self, pieces: list[str]) -> Iterator[bytes]:
-        for k in range(0, len(pieces), 5000):
-            part = pieces[k : k + 5000]
-            found = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            ids, ends = np.array(found.ids, "<u4").tobytes(), np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(part) + 1)) * 4
-            yield from (ids[a:b] for a, b in zip(ends, ends[1:], strict=False))
+        for k in range(0, len(pieces), 1000):
+            part = pieces[k : k + 1000]
+            lines = [p for p in part if self._LINE.fullmatch(p)]
+            (found,) = self.tokenizer.encode_batch_fast(["\n".join([*lines, ""])], add_special_tokens=False)
+            ids = np.array(found.ids, "<u4")
+            ends, ids = (np.nonzero(ids == self.line_break)[0] * 4).tolist(), ids.tobytes()
+            of_lines = (ids[a:b] for a, b in zip([0, *(end + 4 for end in ends)], ends, strict=False))
+            known = dict(zip(lines, of_lines, strict=True))
+            yield from (known[p] if p in known else self.encode_whole(p) for p in part)
+
+    def encode_together(self, texts: list[str]) -> list[bytes]:
+        cut = [[] if self._RUN.search(t) else t.replace(" ", "\x1f ").replace("\n", "\x1f\n\x1f").split("\x1f") for t in texts]
+        found = iter(self.pieces.results(list(chain.from_iterable(cut))))
+        return [b"".join(islice(found, len(pieces))) if pieces else self.encode_whole(t) for t, pieces in zip(texts, cut, strict=True)]
+
+    def encode_all(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers. Short texts are looked up together."""
+        some: list[str] = []
+        size = 0
+        for text in texts:
+            some.append(text)
+            size += len(text)
+            if size > 100_000:
+                yield from self.encode_together(some)
+                some, size = [], 0
+        yield from self.encode_together(some)
 
     def encode(self, text: str) -> bytes:
-        """Ids as little-endian unsigned 32-bit integers."""
-        if self._RUN.search(text):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        pieces = text.replace(" ", "\x1f ").replace("\n", "\x1f\n\x1f").split("\x1f")
-        known = self.pieces.look_up(pieces)
-        return b"".join([known[p] for p in pieces])
+        return self.encode_together([text])[0]
 
 
 @dataclass(frozen=True)
@@ -103,7 +117,7 @@ def train_dictionary(docs: DataFrame, tokenizer_json: str, end: bytes, max_docum
     texts = docs.where(chosen).select("text").limit(max_documents).collect()
     encoder = TextEncoder(tokenizer_json)
     try:
-        return Dictionary(zstandard.train_dictionary(size, [encoder.encode(r["text"]) + end for r in texts]).as_bytes())
+        return Dictionary(zstandard.train_dictionary(size, [ids + end for ids in encoder.encode_all(r["text"] for r in texts)]).as_bytes())
     except zstandard.ZstdError:  # fewer or smaller samples than training needs
         return Dictionary(b"")
 
@@ -134,8 +148,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int =
 
         held = 0
         for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
-                tokens = encoder.encode(text.as_py() or "") + end
+            encoded = encoder.encode_all(text.as_py() or "" for text in batch.column(1))
+            for doc_id, text_ids in zip(batch.column(0), encoded, strict=True):
+                tokens = text_ids + end
                 ids.append(doc_id.as_py())
                 counts.append(len(tokens) // 4)
                 frames.append(compressor.compress(tokens))

@@ -28,6 +28,11 @@ def test_pieces_encode_like_the_whole_text(text):
     assert ENCODER.encode(text) == ids_of(text)
 
 
+def test_texts_encoded_together_stay_apart():
+    texts = ["", "One two", " \n", "two  three\n", "\tone\x1c two", "<|endoftext|>\nx", "é " * 60_000, "\n\nlast", "two\u2028"]
+    assert list(ENCODER.encode_all(texts)) == [ids_of(t) for t in texts]
+
+
 def test_round_trip(spark, out_dir):
     # Rows made up for the test: null and repeated ids, null, empty and long texts.
     rows = [(i, f"text number {i} of the store", 1) for i in range(300)] + [(None, "no id", 1), (5, None, 1), (5, "", 1), (7, "long " * 50_000, 1)]
