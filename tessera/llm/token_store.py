@@ -16,19 +16,22 @@ so a frame is never read with a wrong one:
 
 from __future__ import annotations
 
+import codecs
 import hashlib
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain, islice
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from tessera.llm.bpe import read_tokenizer
 from tessera.llm.memo import PieceMemo, last_used
@@ -43,57 +46,125 @@ _KIND = pa.schema(
 _COLUMNS = "part int, block int, doc_ids array<long>, n_tokens array<long>, offsets array<long>, frames binary, dictionary string"
 
 
+# White space as the tokenizer file sees it, and characters that are surely letters or signs to it.
+_BREAKS = "\t\x0b-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_SPACE = f"{_BREAKS} \n"
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁҊ-ԯぁ-ゖァ-ヺ一-龥가-힣"
+_SIGNS = r"!-&(-/:-@\[-`{-~"
+_MARK = "\x1f"
+
+
+def _byte_characters() -> str:
+    """The character by which byte-level vocabularies write each byte."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in shown]
+    return "".join(chr(b if b in shown else 256 + hidden.index(b)) for b in range(256))
+
+
+def _joined(texts: pa.Array, encode_distinct: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """Cut each text at its marks, encode each distinct piece once, and join the results of each text."""
+    cut = pc.split_pattern(texts, _MARK)
+    pieces = cut.flatten().dictionary_encode()
+    return pc.binary_join(pa.ListArray.from_arrays(cut.offsets, encode_distinct(pieces.dictionary).take(pieces.indices)), b"")
+
+
 class TextEncoder:
-    """Ids of texts by the tokenizers library, which sees each distinct piece of text once.
+    """Ids of texts by the tokenizers library, which sees each distinct word once.
 
-    A byte-level tokenizer always starts a new token at a space before a word and at a
-    single line break. Texts without other white space in a row can thus be cut there, and
-    new pieces can be encoded together, as lines of one text.
+    A byte-level tokenizer always starts a new token at a space before a word, after all but
+    the last of several white spaces, and between letters or digits and signs. Texts are cut
+    there. Texts with a special token are encoded whole.
     """
 
-    _RUN = re.compile(r"\s\s|\x1f")
+    _SEVERAL = f"[{_BREAKS}]|[ \n]{{2}}"
+    _PIECE = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
     _LINE = re.compile(r" ?\S+")
+    _ONE_KIND = re.compile(f" ?(?:[{_LETTERS}]+|[0-9]+|[{_SIGNS}]+)")
+    _BETWEEN_WORDS = re.compile("[A-Za-z](?= [A-Za-z])")
+    _BYTES = _byte_characters()
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, together: int = 4_000_000):
+        self.together = together
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         (self.line_break,) = self.tokenizer.encode("\n", add_special_tokens=False).ids
-        self.pieces = PieceMemo(self.encode_pieces, 9_000_000)
+        self.uncut = [_MARK, *(t.content for t in self.tokenizer.get_added_tokens_decoder().values())]
+        # The same model for words of one kind of character, already written as the vocabulary writes them.
+        self.model_only = Tokenizer.from_str(tokenizer_json)
+        self.model_only.no_truncation()
+        self.model_only.no_padding()
+        self.model_only.pre_tokenizer = CharDelimiterSplit(self._BYTES[10])
+        vocabulary = self.tokenizer.get_vocab()
+        self.n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.n_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self.words = PieceMemo(self.encode_words, 6_000_000)
 
     def encode_whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
-        for k in range(0, len(pieces), 1000):
-            part = pieces[k : k + 1000]
-            lines = [p for p in part if self._LINE.fullmatch(p)]
-            (found,) = self.tokenizer.encode_batch_fast(["\n".join([*lines, ""])], add_special_tokens=False)
+    def encode_lines(self, lines: list[str], one_kind: bool) -> Iterator[bytes]:
+        """Encode many words as lines of one text. The bytes that tokens stand for tell where each word ends."""
+        for k in range(0, len(lines), 100):
+            raw = "\n".join([*lines[k : k + 100], ""]).encode()
+            text = codecs.charmap_decode(raw, "strict", self._BYTES)[0] if one_kind else raw.decode()
+            (found,) = (self.model_only if one_kind else self.tokenizer).encode_batch_fast([text], add_special_tokens=False)
             ids = np.array(found.ids, "<u4")
-            ends, ids = (np.nonzero(ids == self.line_break)[0] * 4).tolist(), ids.tobytes()
-            of_lines = (ids[a:b] for a, b in zip([0, *(end + 4 for end in ends)], ends, strict=False))
-            known = dict(zip(lines, of_lines, strict=True))
-            yield from (known[p] if p in known else self.encode_whole(p) for p in part)
+            ids = ids[ids != self.line_break]
+            breaks = np.nonzero(np.frombuffer(raw, np.uint8) == 10)[0]
+            ends = np.searchsorted(np.cumsum(self.n_bytes[ids]), breaks - np.arange(len(breaks))) + 1
+            places, content = [0, *(4 * ends).tolist()], ids.tobytes()
+            yield from (content[a:b] for a, b in pairwise(places))
+
+    def encode_words(self, words: list[str]) -> Iterator[bytes]:
+        of_one_kind = [w for w in words if self._ONE_KIND.fullmatch(w)]
+        known = dict(zip(of_one_kind, self.encode_lines(of_one_kind, True), strict=True))
+        lines = [w for w in words if w not in known and self._LINE.fullmatch(w)]
+        known.update(zip(lines, self.encode_lines(lines, False), strict=True))
+        return (known[w] if w in known else self.encode_whole(w) for w in words)
+
+    def encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        for left, right in ((f"{_LETTERS}0-9", _SIGNS), (_SIGNS, f"{_LETTERS}0-9")):
+            pieces = pc.replace_substring_regex(pieces, f"([{left}])([{right}])", rf"\1{_MARK}\2")
+        return _joined(pieces, lambda words: pa.array(self.words.results(words.to_numpy(zero_copy_only=False).tolist()), pa.binary()))
 
     def encode_together(self, texts: list[str]) -> list[bytes]:
-        cut = [[] if self._RUN.search(t) else t.replace(" ", "\x1f ").replace("\n", "\x1f\n\x1f").split("\x1f") for t in texts]
-        found = iter(self.pieces.results(list(chain.from_iterable(cut))))
-        return [b"".join(islice(found, len(pieces))) if pieces else self.encode_whole(t) for t, pieces in zip(texts, cut, strict=True)]
+        whole = {i: self.encode_whole(t) for i, t in enumerate(texts) if any(u in t for u in self.uncut)}
+        several = pc.match_substring_regex(pa.array(texts, pa.string()), self._SEVERAL).to_pylist()
+        marked = [
+            "" if i in whole else _MARK.join(self._PIECE.findall(t)) if more else t.replace(" ", f"{_MARK} ").replace("\n", f"{_MARK}\n{_MARK}")
+            for i, (t, more) in enumerate(zip(texts, several, strict=True))
+        ]
+        found = _joined(pa.array(marked, pa.string()), self.encode_pieces).to_pylist()
+        return [whole.get(i, ids) for i, ids in enumerate(found)]
+
+    def parts(self, text: str) -> Iterator[str]:
+        """A long text in parts that end between two words, so that memory does not grow with it."""
+        start = 0
+        while len(text) - start > self.together and (place := self._BETWEEN_WORDS.search(text, start + self.together)):
+            yield text[start : place.end()]
+            start = place.end()
+        yield text[start:]
 
     def encode_all(self, texts: Iterable[str]) -> Iterator[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers. Short texts are looked up together."""
         some: list[str] = []
         size = 0
         for text in texts:
+            if len(text) > self.together:
+                yield from self.encode_together(some)
+                yield b"".join(self.encode_together([part])[0] for part in self.parts(text))
+                some, size = [], 0
+                continue
             some.append(text)
             size += len(text)
-            if size > 100_000:
+            if size > self.together:
                 yield from self.encode_together(some)
                 some, size = [], 0
         yield from self.encode_together(some)
 
     def encode(self, text: str) -> bytes:
-        return self.encode_together([text])[0]
+        return next(self.encode_all([text]))
 
 
 @dataclass(frozen=True)

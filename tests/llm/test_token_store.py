@@ -1,3 +1,4 @@
+import re
 import subprocess
 import sys
 import zlib
@@ -11,6 +12,7 @@ from tokenizers import Tokenizer
 
 import tessera
 from tessera.llm.bpe import read_tokenizer
+from tessera.llm import token_store
 from tessera.llm.token_store import BYTE_TOKENIZER, TextEncoder, document_store, read_dictionary, read_document, read_tokens, write_tokens
 
 JSON = read_tokenizer(BYTE_TOKENIZER)
@@ -33,6 +35,37 @@ def test_texts_encoded_together_stay_apart():
     assert list(ENCODER.encode_all(texts)) == [ids_of(t) for t in texts]
 
 
+def test_kinds_of_characters_are_those_of_the_tokenizer():
+    every = [chr(i) for i in range(0x10000) if not 0xD800 <= i < 0xE000]
+    for kind in (token_store._LETTERS, token_store._SIGNS, "0-9"):
+        run = "".join(c for c in every if re.fullmatch(f"[{kind}]", c))
+        assert len(LIBRARY.pre_tokenizer.pre_tokenize_str(" " + run)) == 1
+        assert len(LIBRARY.pre_tokenizer.pre_tokenize_str(f"a{run}1" if kind == token_store._SIGNS else f"!{run}!")) == 3
+
+
+@pytest.mark.parametrize("space", [c for c in map(chr, range(0x10000)) if c.isspace() or c in "\u180e\u200b\ufeff"])
+def test_white_space_encodes_like_the_whole_text(space):
+    text = f"{space}One{space}two {space}three{space} four{space}{space}{space}five\n{space}six{space}\n"
+    assert ENCODER.encode(text) == ids_of(text)
+
+
+def test_a_word_is_encoded_once_whatever_stands_around_it(monkeypatch):
+    texts = ["One two, one\n\ntwo; (two)\t two", "\n\n  one two!\n", " two: one-two/two"]
+    encoder, asked = TextEncoder(JSON), []
+    encode_lines = encoder.encode_lines
+    monkeypatch.setattr(encoder, "encode_lines", lambda lines, *more: asked.extend(lines) or encode_lines(lines, *more))
+    assert [encoder.encode(t) for t in texts] == [ids_of(t) for t in texts]
+    words = [w for w in asked if w.strip(" ").isalpha()]
+    assert sorted(words) == [" one", " two", "One", "two"]
+
+
+def test_long_texts_are_encoded_in_parts():
+    encoder = TextEncoder(JSON, together=50)
+    texts = ["It's a text of some length, 12 words\n\nor  more <|endoftext|> than that. " * 9, "short", "nospace" * 20, "a b " * 40]
+    assert len(list(encoder.parts(texts[0]))) > 5
+    assert list(encoder.encode_all(texts)) == [ids_of(t) for t in texts]
+
+
 def test_round_trip(spark, out_dir):
     # Rows made up for the test: null and repeated ids, null, empty and long texts.
     rows = [(i, f"text number {i} of the store", 1) for i in range(300)] + [(None, "no id", 1), (5, None, 1), (5, "", 1), (7, "long " * 50_000, 1)]
