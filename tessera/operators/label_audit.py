topic_label_audit_job: read topics once and keep products with their post

Symptom: The audit read the posts table five times and ran out of disk on 460,000 rows.
Evidence: On 46,000 rows it read 324,012 rows, shuffled 135 MB and took 3822 task seconds a GB; on 460,000 it was stopped beyond 2.3 GB of disk, with 647 MB spilled. The join of term weights with label vectors moved every post's terms to their slot and the products back.
Fix: The topics of current posts are kept and also give the number of posts. Executors hold the label vectors, so products are added up where their post is. The nearest label comes from a window instead of a list of all labels for each post.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1955 -> 1816 s, shuffle 3.16 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 4.70 -> 2.70 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 630 -> 442 MB; at 6 GB of input CPU 12057 -> 9710 s, shuffle 18.44 -> 9.09 GB, spill 76.34 -> 17.59 GB, read 32.00 -> 20.13 GB, longest task 79 -> 56 s, peak JVM execution memory of a task 2735 -> 2039 MB; with hot keys, at 1 GB of input CPU 2059 -> 1725 s, shuffle 3.16 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 5.38 -> 2.69 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 630 -> 442 MB.

@@ -8,7 +8,7 @@ nothing is computed twice.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Similarities below this are 0, and labels this close to the nearest one are as near.
@@ -29,12 +29,16 @@ def compared_with_labels(docs: DataFrame, weighted: DataFrame, key: str) -> Data
     labels the first by code points is named, and none if the highest similarity is 0.
     """
     w = F.col("weight")
-    terms = weighted.join(docs.select(key, F.col("label").alias("own")), key)
-    sums = terms.where("own is not null").groupBy(F.col("own").alias("label"), "slot").agg(F.sum(w).alias("total"), F.sum("tf").alias("tokens"))
+    owners = docs.select(key, F.col("label").alias("own"))
+    terms = weighted.join(owners.where("own is not null"), key)
+    sums = terms.groupBy(F.col("own").alias("label"), "slot").agg(F.sum(w).alias("total"), F.sum("tf").alias("tokens"))
     sums = sums.persist()
     labels = sums.groupBy("label").agg(F.sum(F.col("total") * F.col("total")).alias("label_squared"), F.sum("tokens").alias("label_tokens"))
-    own = terms.groupBy(key, "own").agg(F.sum(w * w).alias("squared"), F.sum("tf").alias("tokens"))
-    dots = weighted.join(sums.select("label", "slot", "total"), "slot").groupBy(key, "label").agg(F.sum(w * F.col("total")).alias("dot"))
+    own = weighted.groupBy(key).agg(F.sum(w * w).alias("squared"), F.sum("tf").alias("tokens")).join(owners, key)
+    # Executors hold the label vectors, at most one row for each label and slot. So the products,
+    # by far the most rows here, are added up where their document is and never shuffled.
+    vectors = F.broadcast(sums.select("label", "slot", "total"))
+    dots = weighted.join(vectors, "slot").groupBy(key, "label").agg(F.sum(w * F.col("total")).alias("dot"))
 
     dot, squared, label_squared = F.col("dot"), F.col("squared"), F.col("label_squared")
     others = _cosine(dot - squared, squared, label_squared - 2 * dot + squared)
@@ -42,18 +46,19 @@ def compared_with_labels(docs: DataFrame, weighted: DataFrame, key: str) -> Data
     alone = F.col("label_tokens") == F.col("tokens")
     is_own = F.col("label").eqNullSafe(F.col("own"))
     similarity = F.when(is_own & alone, 0.0).when(is_own, others).otherwise(_cosine(dot, squared, label_squared))
-    each = dots.join(own, key).join(labels, "label").select(key, F.struct(similarity.alias("s"), F.col("label").alias("l")).alias("e"), is_own.alias("is_own"))
-    found = each.groupBy(key).agg(
-        F.max("e.s").alias("best"),
-        F.max(F.when(F.col("is_own"), F.col("e.s"))).alias("own_similarity"),
-        F.collect_list("e").alias("all"),  # one entry for each label at most
+    each = dots.join(own, key).join(F.broadcast(labels), "label").select(key, F.col("label").alias("near"), is_own.alias("is_own"), similarity.alias("s"))
+    each = each.withColumn("best", F.max("s").over(Window.partitionBy(key)))
+    is_near = F.col("s") >= F.col("best") - CLOSE
+    found = each.where(F.col("is_own") | is_near).groupBy(key).agg(
+        F.max("best").alias("best"),
+        F.max(F.when(F.col("is_own"), F.col("s"))).alias("own_similarity"),
+        F.min(F.when(is_near, F.col("near"))).alias("near"),
     )
-    near = F.array_min(F.transform(F.filter("all", lambda e: e["s"] >= F.col("best") - CLOSE), lambda e: e["l"]))
     best = F.coalesce("best", F.lit(0.0))
     return docs.join(found, key, "left").select(
         key,
         "label",
         F.when(F.col("label").isNotNull(), F.coalesce("own_similarity", F.lit(0.0))).alias("label_similarity"),
-        F.when(best > 0, near).alias("nearest_label"),
+        F.when(best > 0, F.col("near")).alias("nearest_label"),
         best.alias("nearest_similarity"),
     )

@@ -90,15 +90,16 @@ def hashing_tf_posts(spark: SparkSession, source_dir: str) -> DataFrame:
     return hashing_tf_long(docs, "tokens", ["post_id"], NUM_SLOTS)
 
 
-def _slot_weights(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+def _slot_weights(spark: SparkSession, source_dir: str, posts: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Persisted long-form tf of current posts and the slot weight table.
 
-    The number of documents is counted from the ``post_id`` column alone;
+    The number of documents is counted from the ``post_id`` column alone, of ``posts``
+    where a caller keeps a table of them;
     the text is read, reduced, tokenised and hashed once, into the compact
     ``post_id, slot, tf`` table that both the weights and the weighting use.
     The caller unpersists ``tf``.
     """
-    n_docs = count_posts(_posts(spark, source_dir))
+    n_docs = count_posts(_posts(spark, source_dir) if posts is None else posts)
     docs = tokenize_posts(spark, source_dir)
     tf = hashing_tf_long(docs, "tokens", ["post_id"], NUM_SLOTS).persist()
     return tf, idf_table(spark, tf, n_docs, NUM_SLOTS)
@@ -241,11 +242,13 @@ def topic_label_audit_job(spark: SparkSession, source_dir: str, out_dir: str | N
     labelled posts lie nearest another label.
     """
     base = run_dir(spark, "topic_label_audit_job", out_dir)
-    tf, weights = _slot_weights(spark, source_dir)
     label = F.lower(F.trim("topic"))
-    docs = current_posts(_posts(spark, source_dir), ["topic"]).select("post_id", F.when(label != "", label).alias("label"))
+    docs = current_posts(_posts(spark, source_dir), ["topic"]).select("post_id", F.when(label != "", label).alias("label")).persist()
+    tf, weights = _slot_weights(spark, source_dir, docs)
+    weights = weights.persist()
     compared_with_labels(docs, tfidf_long(tf, weights), "post_id").write.parquet(f"{base}/audit")
-    tf.unpersist()
+    for kept in (weights, tf, docs):
+        kept.unpersist()
     audit = spark.read.parquet(f"{base}/audit")
     labelled = audit.where("label is not null")
     elsewhere = F.count_if(F.col("nearest_label") != F.col("label"))

@@ -1,3 +1,6 @@
+import re
+from datetime import datetime
+
 import numpy as np
 import pytest
 
@@ -52,3 +55,43 @@ def test_topic_audit(spark, sf0001):
     assert all(r["nearest_similarity"] >= (r["label_similarity"] or 0) for r in rows)
     labelled = [r for r in rows if r["label"]]
     assert sum(r["nearest_label"] == r["label"] for r in labelled) > len(labelled) / 2
+
+
+def test_products_stay_with_their_document(spark):
+    docs = spark.range(4).selectExpr("id", "if(id < 2, 'a', 'b') AS label").repartition(4, "id")
+    weighted = spark.range(4).selectExpr("id", "cast(id % 2 AS int) AS slot", "1L AS tf", "1.5D AS weight").repartition(4, "id")
+    plan = compared_with_labels(docs, weighted, "id")._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"Exchange hashpartitioning\(id#\d+L, label#", plan)
+
+
+def test_topic_audit_keeps_the_topics_it_read(spark, sf0001, out_dir, monkeypatch):
+    kept = []
+
+    def compared(docs, weighted, key):
+        kept.append(docs.is_cached)
+        return compared_with_labels(docs, weighted, key)
+
+    monkeypatch.setattr(topics, "compared_with_labels", compared)
+    topics.topic_label_audit_job(spark, sf0001, out_dir)
+    assert kept == [True]
+
+
+def test_topic_audit_of_odd_rows(spark, out_dir):
+    # Made-up posts: an edited one, one that came twice, and ones without id, topic, text or words.
+    old, new = datetime(2026, 1, 1), datetime(2026, 1, 2)
+    rows = [
+        (1, " Tea ", "green leaf", old), (1, "tea", "black leaf", new),
+        (2, "TEA", "black leaf", new), (2, "TEA", "black leaf", new),
+        (3, "wood", "oak", new), (4, None, "oak", new), (5, "wood", None, new), (6, " ", "  ", new), (None, "wood", "oak", new),
+    ]
+    spark.createDataFrame(rows, "post_id long, topic string, body string, ingested_at timestamp").write.parquet(f"{out_dir}/posts.parquet")
+    found = {r["post_id"]: tuple(r)[1:] for r in topics.topic_label_audit_job(spark, out_dir, out_dir).collect()}
+    assert found == {
+        1: ("tea", pytest.approx(1.0), "tea", pytest.approx(1.0)),
+        2: ("tea", pytest.approx(1.0), "tea", pytest.approx(1.0)),
+        3: ("wood", 0.0, None, 0.0),
+        4: (None, None, "wood", pytest.approx(1.0)),
+        5: ("wood", 0.0, None, 0.0),
+        6: (None, None, None, 0.0),
+        None: ("wood", 0.0, None, 0.0),
+    }
