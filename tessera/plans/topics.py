@@ -335,7 +335,7 @@ def term_chisq_topics(
         scores_from_values,
         zero_value_rows,
     )
-    from tessera.operators.text_features import term_stats
+    from tessera.operators.text_features import count_vectorize_long, term_stats, vocabulary_frame
 
     docs = _labelled_docs(spark, source_dir).select(
         "post_id", "topic", tokens("body").alias("tokens")).persist()
@@ -347,26 +347,22 @@ def term_chisq_topics(
         .limit(n_candidates)
         .collect()
     )
-    cand_rows = [(r["term"], i, int(r["doc_freq"])) for i, r in enumerate(cands)]
-    cand_df = spark.createDataFrame(cand_rows, "term string, cand_order int, doc_freq bigint")
-    per_doc = (
-        docs.select("post_id", "topic", F.explode("tokens").alias("term"))
-        .join(F.broadcast(cand_df.select("term")), "term", "left_semi")
-        .groupBy("post_id", "topic", "term")
-        .agg(F.count(F.lit(1)).cast("double").alias("value"))
-    )
-    cells = per_doc.groupBy(F.col("term").alias("slot"), "value", F.col("topic").alias("label")).agg(
-        F.count(F.lit(1)).alias("o"))
+    vocab = [(r["term"], int(r["doc_freq"]), int(r["total"])) for r in cands]
+    # A post's counts come from its own token list, so its terms are not grouped by post again.
+    per_doc = count_vectorize_long(docs, "tokens", ["topic"], vocab)
+    cells = per_doc.groupBy(
+        F.col("term_index").alias("slot"), F.col("count").cast("double").alias("value"), F.col("topic").alias("label")
+    ).agg(F.count(F.lit(1)).alias("o"))
     cells = cells.persist()
     seen = cells.groupBy("slot", "label").agg(F.sum("o").alias("s"))
     per_value = per_value_cells(cells).unionByName(zero_value_rows(seen, totals, n))
-    scores = scores_from_values(per_value, totals, n).withColumnRenamed("slot", "term")
+    scores = scores_from_values(per_value, totals, n).withColumnRenamed("slot", "term_index")
     ranked = (
-        scores.join(F.broadcast(cand_df), "term")
-        .orderBy(F.col("p_value").asc(), F.col("cand_order").asc())
+        scores.join(F.broadcast(vocabulary_frame(spark, vocab)), "term_index")
+        .orderBy(F.col("p_value").asc(), F.col("term_index").asc())
         .limit(keep)
     )
-    order = Window.orderBy(F.col("p_value").asc(), F.col("cand_order").asc())
+    order = Window.orderBy(F.col("p_value").asc(), F.col("term_index").asc())
     out = ranked.select(
         "term", "doc_freq", "statistic", "dof", "p_value",
         F.row_number().over(order).cast("int").alias("rank"),

@@ -1,5 +1,7 @@
 import math
+import re
 from collections import Counter
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from tessera.functions.stats import chi2_sf
 from tessera.operators.chisq import (
     chisq_scores,
+    per_value_cells,
     select_fdr,
     select_fpr,
     select_fwe,
@@ -160,6 +163,35 @@ def test_term_chisq_brute_force(spark, sf0001):
     assert ps == sorted(ps)
 
 
+def test_term_chisq_counts_terms_within_a_post(spark, sf0001, monkeypatch):
+    plans = []
+
+    def cells_seen(cells):
+        plans.append(cells._jdf.queryExecution().executedPlan().toString())
+        return per_value_cells(cells)
+
+    monkeypatch.setattr("tessera.operators.chisq.per_value_cells", cells_seen)
+    topics.term_chisq_topics(spark, sf0001)
+    assert len(plans) == 1 and not re.search(r"HashAggregate\(keys=\[post_id#\d+L, topic#", plans[0])
+
+
+def test_term_chisq_of_odd_rows(spark, out_dir):
+    # Made-up posts: an edited one, one that came twice, and ones without id, topic, text or words.
+    old, new = datetime(2026, 1, 1), datetime(2026, 1, 2)
+    rows = [
+        (1, "tea", "oak oak", old), (1, "tea", "leaf leaf", new), (2, "tea", "leaf", new), (2, "tea", "leaf", new),
+        (3, "wood", "oak", new), (None, "wood", "oak", new), (4, None, "leaf oak", new), (5, "wood", None, new), (6, "", "  ", new),
+    ]
+    schema = "post_id long, topic string, body string, ingested_at timestamp"
+    spark.createDataFrame(rows, schema).write.parquet(f"{out_dir}/posts.parquet")
+    found = [tuple(r) for r in topics.term_chisq_topics(spark, out_dir).collect()]
+    leaf, oak = _brute_chisq([(2.0, "tea"), (1.0, "tea"), *[(0.0, "wood")] * 3, (0.0, "")]), _brute_chisq([(0.0, "tea")] * 2 + [(1.0, "wood")] * 2 + [(0.0, "wood"), (0.0, "")])
+    want = sorted([(chi2_sf(*leaf), 0, "leaf", leaf), (chi2_sf(*oak), 1, "oak", oak)])
+    assert found == [(term, 2, pytest.approx(stat), dof, pytest.approx(p), i) for i, (p, _, term, (stat, dof)) in enumerate(want, 1)]
+    spark.createDataFrame(rows[:1], schema).write.parquet(f"{out_dir}/single/posts.parquet")
+    assert topics.term_chisq_topics(spark, f"{out_dir}/single").collect() == []
+
+
 def test_tail_expression_matches_python_helper(spark):
     import random
 
