op4_page_text: read plain tags directly and count words once

Symptom: Extracting page text took 601 task seconds a GB, nearly all of it Python CPU (535).
Evidence: The profile shows the HTML parser searching every tag for attributes and counting lines nobody reads. The words of each text were counted up to four times, also when only tags were being counted.
Fix: Tags without attributes skip the search, lines are not counted, and each page's words are counted once, only where its text is extracted.
Effect: at 0.6 GB of input CPU 191 -> 217 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1322 -> 1020 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 3.47 GB, longest task 51 -> 43 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 188 -> 133 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -38,6 +38,10 @@ BLOCKS = set("address article aside blockquote body dd details div dl dt fieldse
 APART = set("aside audio button canvas dialog fieldset footer form iframe label nav noscript object option script select style svg template textarea title video".split())
 # Those of them whose content is no running text at all.
 WORDLESS = set("audio button canvas iframe label noscript object option script select style svg template textarea title video".split())
+# Elements whose content is always read as tags and text.
+PLAIN = BLOCKS | INLINE
+# Elements that are counted by name.
+KNOWN = BLOCKS | INLINE | VOID | APART
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 # Names of page parts in class, id and role attributes that say the same.
 APART_NAMES = set(
@@ -49,6 +53,7 @@ COMMENT_NAMES = set("comment comments disqus replies".split())
 _HOLDERS = set(
     "area article articles bar block bottom box button buttons container content entry form inner item items left link links list main outer panel posts right section slot stories thread top unit wrap wrapper".split()
 )
+_PLAIN_TAG = re.compile("<([a-zA-Z][a-zA-Z0-9]*)>")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Marked elements with fewer words than one in so many of the page's best run are teasers.
 _TEASER = 10
@@ -93,12 +98,24 @@ class PageReader(HTMLParser):
         self.ends: dict[int, int] = {}  # last item of each element by its first
         self.apart: list[int] = []  # first items of elements that seem to hold no article text
         self.comments: list[int] = []  # first items of reader comments
+        self.words: list[int] = []  # number of words in each item, once the parts that stand apart are left out
         self.feed(html)
         self.close()
         self.marked = [(tag, i, self.ends.get(i, len(self.items) - 1) + 1) for tag, i, _ in self.marked]
         self.leave_out_comments()
-        self.leave_out([i for i in self.apart if self.items[i][0] in WORDLESS])
-        self.leave_out([i for i in self.apart if self.items[i][0] not in WORDLESS], wrappers=True)
+
+    def updatepos(self, i: int, j: int) -> int:
+        """Saves counting the lines of the page, which nothing here asks for."""
+        return j
+
+    def parse_starttag(self, i: int) -> int:
+        """Tags without attributes are most of a page and need no search for them."""
+        plain = _PLAIN_TAG.match(self.rawdata, i)
+        if not plain or (tag := plain[1].lower()) not in PLAIN:
+            return super().parse_starttag(i)
+        self.lasttag = tag
+        self.handle_starttag(tag, [])
+        return plain.end()
 
     def add(self, tag: str, text: str | None) -> None:
         self.items.append((tag, text))
@@ -161,6 +178,12 @@ class PageReader(HTMLParser):
                 done = end
         self.marked = [m for m in self.marked if self.inside[m[1]]]
 
+    def leave_out_apart(self) -> None:
+        """Empties the elements that hold no article text, and counts the words of what is left."""
+        self.leave_out([i for i in self.apart if self.items[i][0] in WORDLESS])
+        self.words = [len(text.split()) if text else 0 for _, text in self.items]
+        self.leave_out([i for i in self.apart if self.items[i][0] not in WORDLESS], wrappers=True)
+
     def leave_out(self, starts: list[int], wrappers: bool = False) -> None:
         """Empties the texts of elements; with ``wrappers``, not of those around an article or most words of the page.
 
@@ -168,7 +191,7 @@ class PageReader(HTMLParser):
         """
         if not starts:
             return
-        words = list(accumulate((len(text.split()) if text else 0 for _, text in self.items), initial=0))
+        words = list(accumulate(self.words, initial=0)) if wrappers else []
         marks = [i for _, i, _ in self.marked]
         done = 0
         for i in starts:
@@ -178,6 +201,8 @@ class PageReader(HTMLParser):
             if wrappers and (2 * (words[end] - words[i]) > words[-1] or bisect(marks, end) > bisect(marks, i)):
                 continue
             self.items[i:end] = [(tag, text and "") for tag, text in self.items[i:end]]
+            if wrappers:
+                self.words[i:end] = [0] * (end - i)
             done = end
 
 
@@ -193,11 +218,12 @@ def best_run(scores: list[float]) -> tuple[int, int]:
     return found
 
 
-def item_scores(items: list[tuple[str, str | None]], weights: PageWeights) -> list[float]:
+def item_scores(page: PageReader, weights: PageWeights) -> list[float]:
     """Words count 1 each, those of links nothing, and tags their cost."""
+    costs = {tag: weights.cost(tag) for tag in {tag for tag, _ in page.items}}
     scores, link = [], None
-    for i, (tag, text) in enumerate(items):
-        scores.append(float(len(text.split())) if text is not None else -weights.cost(tag))
+    for i, ((tag, text), words) in enumerate(zip(page.items, page.words, strict=True)):
+        scores.append(float(words) if text is not None else -costs[tag])
         if tag == "a":
             link = i
         elif tag == "/a" and link is not None:
@@ -213,14 +239,14 @@ def content_region(page: PageReader, weights: PageWeights) -> tuple[int, int, bo
     sought there and each article it touches is kept whole, or the main element if it touches none.
     Marked elements that the rest of the page outweighs by far are teasers, not the content.
     """
-    items, scores = page.items, item_scores(page.items, weights)
+    items, scores = page.items, item_scores(page, weights)
     start, end = best_run(scores)
     if page.marked:
         first, last = best_run([s if inside else min(s, 0.0) for s, inside in zip(scores, page.inside, strict=True)])
         touched = [m for m in page.marked if m[1] < last and first < m[2]] or page.marked
         kept = [m for m in touched if m[0] == "article"] or touched
         first, last = min([m[1] for m in kept] + [first] * (first < last)), max([m[2] for m in kept] + [last])
-        words = sum(len(text.split()) for (_, text), inside in zip(items[first:last], page.inside[first:last], strict=True) if text and inside)
+        words = sum(n for n, inside in zip(page.words[first:last], page.inside[first:last], strict=True) if inside)
         if words and _TEASER * words >= sum(scores[start:end]):
             return first, last, True
     if start < end:
@@ -239,6 +265,7 @@ def in_line(item: tuple[str, str | None]) -> bool:
 def main_text(html: str, weights: PageWeights) -> str:
     """The blocks of the content region, one on each line."""
     page = PageReader(html)
+    page.leave_out_apart()
     start, end, marked = content_region(page, weights)
     blocks, line = [], []
     for item, inside in [*zip(page.items[start:end], page.inside[start:end], strict=True), (("/p", None), True)]:
@@ -255,8 +282,7 @@ def tag_counts(html: str) -> Counter[tuple[str, bool]]:
     page = PageReader(html)
     if not any(page.inside):
         return Counter()
-    known = BLOCKS | INLINE | VOID | APART
-    return Counter((tag if tag in known else "other", i) for (tag, text), i in zip(page.items, page.inside, strict=True) if text is None and not tag.startswith("/"))
+    return Counter((tag if tag in KNOWN else "other", i) for (tag, text), i in zip(page.items, page.inside, strict=True) if text is None and not tag.startswith("/"))
 
 
 def learn_weights(pages: DataFrame, least_cost: float = 0.1, most_cost: float = 3.0) -> PageWeights:

@@ -1,9 +1,10 @@
 import html as h
 import re
+from html.parser import HTMLParser
 
 import pytest
 
-from tessera.llm.pages import PageWeights, best_run, extracted_pages, main_text, page_texts
+from tessera.llm.pages import PageReader, PageWeights, best_run, extracted_pages, main_text, page_texts, tag_counts
 
 PLAIN = PageWeights({"li": 6.0, "a": 6.0, "div": 4.0, "p": 0.1, "b": 0.1, "h1": 0.1, "header": 0.1})
 BODY = " ".join(f"word{i}" for i in range(40))
@@ -109,3 +110,23 @@ def test_pages_table(spark, sf001):
         lines = [" ".join(h.unescape(b).split()) for b in blocks]
         assert r.text == "\n".join(x for x in lines if x)
         assert r.n_chars == len(r.text)
+
+
+def test_only_tags_with_attributes_are_searched_for_them(monkeypatch):
+    searched = []
+    standard = HTMLParser.parse_starttag
+    monkeypatch.setattr(HTMLParser, "parse_starttag", lambda self, i: searched.append(self.rawdata[i : i + 4]) or standard(self, i))
+    assert main_text(f"<article><p>{BODY}</p><DIV id=x>More</DIV></article>", PLAIN) == f"{BODY}\nMore"
+    assert searched == ["<DIV"]
+
+
+# Made-up damaged markup.
+@pytest.mark.parametrize("html", [
+    "", "<", "<p", "<p>", "</p><p>a", "<P>a<Li>b<lI>c</UL>", "<p/><div/>a<br>b", "<script><p>a</p></script><p>b</p>", "<title><b>a</b></title>b",
+    "<textarea><p>a</textarea><p>b", "<!-- <p>a</p> --><p>b", "<p>a &lt;p> &amp b", "<x-y>a</x-y><p:q>b", "<article>a<div class=comments><p>b</p></div></article>",
+])
+def test_short_tags_read_as_the_standard_parser_does(monkeypatch, html):
+    found = PageReader(html), main_text(html, PLAIN), tag_counts(html)
+    monkeypatch.setattr("tessera.llm.pages._PLAIN_TAG", re.compile("(?!)"))
+    assert (found[0].items, found[0].inside) == (PageReader(html).items, PageReader(html).inside)
+    assert found[1:] == (main_text(html, PLAIN), tag_counts(html))
